@@ -1,0 +1,95 @@
+"""Parquet tables that are updated in place, by rewriting only the buckets a change touches."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tuneprep.arguments import require_positive
+from tuneprep.sources import filesystem
+
+
+@dataclass(frozen=True, eq=False)
+class BucketedTable:
+    """A table partitioned by ``placement`` modulo ``buckets``, with one writer at a time.
+
+    Spark's dynamic partition overwrite drops a partition before it moves the new one in. New
+    contents therefore go to ``_pending/`` first, and ``_state`` tells while they are being
+    published, so that the next writer can finish an update that stopped in between.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    placement: Column
+    buckets: int
+
+    def __post_init__(self):
+        require_positive(buckets=self.buckets)
+
+    def read(self) -> DataFrame:
+        """All stored rows."""
+        if self._note("_state") == "publishing":
+            raise RuntimeError(f"an update of {self.path} is unfinished; let its job run again")
+        return self._scan().drop("bucket")
+
+    def rows_near(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that ``changes`` fall in. No other bucket is read."""
+        self._open_for_update()
+        touched = changes.agg(F.collect_set(self._bucket())).first()[0]
+        return self._scan().where(F.col("bucket").isin(touched)).drop("bucket")
+
+    def replace_buckets(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of every bucket that they fall in."""
+        self._open_for_update()
+        placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        placed.write.mode("overwrite").parquet(self._pending())
+        self._write_note("_state", "publishing")
+        self._publish()
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
+        """Keep, for each key, the stored or new row with the greatest ``version``.
+
+        The outcome does not depend on the order of the changes or on how often one is applied.
+        """
+        others = [name for name in changes.columns if name not in (*keys, *version)]
+        changes = changes.persist()
+        try:
+            candidates = self.rows_near(changes).unionByName(changes)
+            newest = candidates.groupBy(*keys).agg(F.max(F.struct(*version, *others)).alias("row"))
+            self.replace_buckets(newest.select(*keys, "row.*"))
+        finally:
+            changes.unpersist()
+
+    def _open_for_update(self) -> None:
+        created_with = self._note("_buckets")
+        if not created_with:
+            self._write_note("_buckets", str(self.buckets))
+        elif int(created_with) != self.buckets:
+            raise ValueError(f"{self.path} has {created_with} buckets, not {self.buckets}")
+        if self._note("_state") == "publishing":
+            self._publish()
+
+    def _publish(self) -> None:
+        writer = self._scan(self._pending()).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy("bucket").parquet(self.path)
+        self._write_note("_state", "published")
+
+    def _bucket(self) -> Column:
+        return F.coalesce(F.pmod(self.placement, F.lit(self.buckets)), F.lit(0)).cast("int")
+
+    def _pending(self) -> str:
+        return filesystem.join(self.path, "_pending", "rows")
+
+    def _scan(self, path: str | None = None) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, bucket int").parquet(path or self.path)
+
+    def _note(self, name: str) -> str:
+        try:
+            return filesystem.read_bytes(self.spark, filesystem.join(self.path, name), 64).decode()
+        except FileNotFoundError:
+            return ""
+
+    def _write_note(self, name: str, text: str) -> None:
+        filesystem.write_bytes(self.spark, filesystem.join(self.path, name), text.encode())
