@@ -24,3 +24,6 @@ PREVIEW_CHARS = 300
 MAX_NEW_TOKENS = 200
 TEMPERATURE = 0.7
 STOP_TEXT = "<|eot_id|>"
+
+# Streaming: the most input files that one batch takes.
+FILES_PER_BATCH = 1000

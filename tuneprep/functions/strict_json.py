@@ -1,12 +1,15 @@
 """JSON parsing that says no. Left to itself, Spark accepts single quotes, NaN and trailing text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _ERROR = "_parse_error"
-_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_STRING = r'"((?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)"'
 _STARTS_WITH_SCALAR = rf"^[ \t\r\n]*+(?:-?[0-9]|true|false|null|{_STRING})"
 
 
@@ -36,9 +39,25 @@ def starts_with_value(text: Column) -> Column:
     )
 
 
-def only_if_typed(value: Column, data_type: str) -> Column:
-    """A variant as ``data_type`` if that is its own type, otherwise null: 7 is not ``"7"``."""
-    return F.when(F.schema_of_variant(value) == data_type.upper(), value.cast(data_type))
+def marked_values(text: Column, keys: Sequence[str]) -> Column:
+    """The values of a valid JSON object, for :func:`string_value` and :func:`boolean_value`.
+
+    Spark reads both ``7`` and ``"7"`` as the string 7. To keep them apart, every JSON string, keys
+    included, gets a leading apostrophe before the text is parsed.
+    """
+    marked = F.regexp_replace(text, _STRING, "\"'$1\"")
+    parsed = F.from_json(marked, ", ".join(f"`'{key}` string" for key in keys), STRICT_OPTIONS)
+    return parsed.cast(StructType([StructField(key, StringType()) for key in keys]))
+
+
+def string_value(marked: Column) -> Column:
+    """The value if it was a JSON string, otherwise null."""
+    return F.when(marked.startswith("'"), F.substr(marked, F.lit(2)))
+
+
+def boolean_value(marked: Column) -> Column:
+    """The value if it was a JSON boolean, otherwise null."""
+    return F.when(marked.isin("true", "false"), marked == "true")
 
 
 def _first_object(text: Column, fields: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tuneprep.arguments import require_non_negative
 from tuneprep.defaults import MAX_NEW_TOKENS, SEED
 from tuneprep.functions.draws import row_seed
-from tuneprep.functions.strict_json import STRICT_OPTIONS, only_if_typed, sole_value
+from tuneprep.functions.strict_json import boolean_value, marked_values, sole_value, string_value
 from tuneprep.functions.text import cut_at_stop, has_content
 from tuneprep.functions.tokens import continuation, decode, encode
 from tuneprep.models.sampling import NextTokenModel
@@ -38,14 +38,14 @@ def validate_requests(requests: DataFrame, served_models: DataFrame) -> DataFram
     """
     body, fields = F.col("body"), F.col("fields")
     is_object = sole_value(body, "struct<model string>").isNotNull()
-    any_typed = F.from_json(body, "model variant, prompt variant, stream variant", STRICT_OPTIONS)
+    values = marked_values(body, ["model", "prompt", "stream"])
     distinct = requests.select("request_id", "body").dropDuplicates(["request_id"])
-    parsed = with_column_once(distinct, "fields", F.when(is_object, any_typed)).select(
+    parsed = with_column_once(distinct, "fields", F.when(is_object, values)).select(
         "request_id",
         fields.isNull().alias("malformed"),
-        only_if_typed(fields["model"], "string").alias("model"),
-        only_if_typed(fields["prompt"], "string").alias("prompt"),
-        only_if_typed(fields["stream"], "boolean").alias("stream"),
+        string_value(fields["model"]).alias("model"),
+        string_value(fields["prompt"]).alias("prompt"),
+        boolean_value(fields["stream"]).alias("stream"),
     )
 
     settings = broadcast_if_small(served_models.withColumn("served", F.lit(True)))

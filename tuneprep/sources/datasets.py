@@ -20,7 +20,9 @@ def write_splits(df: DataFrame, root: str, mode: str = "overwrite") -> None:
     ``df`` is computed once, and completely, before any folder is touched. So a failing input
     leaves the old splits alone, and no row can land in two of them.
     """
-    with scratch.staged(df, "splits", partition_by=["split"]) as rows:
+    unknown = F.raise_error(F.concat_ws(" ", F.lit("unknown split"), "split"))
+    known = F.when(F.col("split").isin(*SPLITS), F.col("split")).otherwise(unknown)
+    with scratch.staged(df.withColumn("split", known), "splits", partition_by=["split"]) as rows:
         publish_splits(rows, root, mode)
 
 

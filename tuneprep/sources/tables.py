@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tuneprep.defaults import FILES_PER_BATCH
 from tuneprep.schemas import TABLES
 from tuneprep.sources import filesystem
 
@@ -19,7 +20,7 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, path: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow a folder in which Parquet files of the table ``name`` keep arriving."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
