@@ -1,3 +1,3 @@
-from tests.support.fixtures import spark, tables, vocabulary, word_vocabulary
+from tests.support.fixtures import spark, tables, vocabulary, word_file, word_vocabulary
 
-__all__ = ["spark", "tables", "vocabulary", "word_vocabulary"]
+__all__ = ["spark", "tables", "vocabulary", "word_file", "word_vocabulary"]

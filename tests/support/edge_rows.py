@@ -81,6 +81,10 @@ JSON_TEXTS = [
     '{"instruction": "a", "instruction": "b", "output": "c", "output": null}',
     '{"Instruction": "a", "output": "b", "meta": {"input": "]},{"}, "_parse_error": "x"}',
     '{"instruction": 5, "input": {"k":[1,true]}, "output": 2.5}',
+    '{"instruction": 3.10, "input" : -1e3, "output":12345678.5}',
+    '{"instruction": "say \\"output\\": 1.50", "output": 0.12345678901234567890}',
+    '{"instruction": "a", "output": 1.}',
+    '{"instruction": "a", "output": 01.5}',
     '{"instruction": "line\N{LINE SEPARATOR}next\x85", "output": "\\"q\\" \\\\ \\n"}',
     json.dumps({"instruction": "é 😀 \x00", "output": "escaped"}),
     '{"instruction": "a", "output": "b',

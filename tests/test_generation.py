@@ -139,7 +139,8 @@ def test_responses_end_before_the_stop_string(spark, tables):
 
 def test_each_prompt_gets_its_latest_usable_attempt(spark, tables):
     counts = Counter(row.prompt_id for row in plain.attempts(tables))
-    latest = {p: (a.output_id, a.model, a.response) for p, a in plain.latest_attempts(tables).items()}
+    winners = plain.latest_attempts(tables).values()
+    latest = {a.prompt_id: (a.output_id, a.model, a.response) for a in winners}
     expected = [
         (row.prompt_id, counts[row.prompt_id], *latest.get(row.prompt_id, [None] * 3))
         for row in tables["prompts"]

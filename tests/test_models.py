@@ -1,7 +1,6 @@
 """Fitting next-token models: counts against brute force, adapters by their held-out loss."""
 
 import logging
-import math
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
@@ -11,6 +10,7 @@ import pytest
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.factor_models import model_loss, random_model
 from tests.support.tables import frame
 from tuneprep.models import adapters
 from tuneprep.models.factor_model import FactorModel
@@ -41,23 +41,6 @@ def margins(pairs: Counter) -> tuple[np.ndarray, np.ndarray]:
     return starts, ends
 
 
-def model_loss(model: FactorModel, pairs: Counter) -> float:
-    normalizers = {
-        a: math.log(np.exp(model.bias + model.up @ model.down[a]).sum())
-        for a in {a for a, _ in pairs}
-    }
-    surprise = (
-        count * (normalizers[a] - model.bias[b] - model.down[a] @ model.up[b])
-        for (a, b), count in pairs.items()
-    )
-    return sum(surprise) / pairs.total()
-
-
-def random_model(size: int, width: int) -> FactorModel:
-    rng = np.random.default_rng(0)
-    return FactorModel(rng.normal(size=size), *rng.normal(0, 0.3, (2, size, width)), size - 1)
-
-
 def test_pairs_never_span_sequences(spark):
     sequences = frame(spark, [([1, 2, 1, 2],), ([3],), ([],), (None,)], "input_ids array<int>")
     assert_same_rows(count_pairs(sequences), [(1, 2, 2), (2, 1, 1)])
@@ -97,7 +80,8 @@ def test_the_distributed_gradient_is_the_slope_of_the_loss(spark):
     predicted = (gradient.down * along_down).sum() + (gradient.up * along_up).sum()
     assert gradient.pairs == pairs.total()
     assert gradient.loss == pytest.approx(model_loss(model, pairs), rel=1e-6)
-    assert 2 * predicted == pytest.approx(model_loss(ahead, pairs) - model_loss(behind, pairs), 1e-4)
+    measured = (model_loss(ahead, pairs) - model_loss(behind, pairs)) / 2
+    assert predicted == pytest.approx(measured, rel=1e-4)
 
 
 def test_the_adapter_beats_its_frozen_base_on_unseen_records(spark, tables, caplog):

@@ -27,7 +27,7 @@ _OPTIONS = {
     "split-by": {"choices": _SPLITTERS, "help": "what decides a record's split"},
     "max-words": {"type": int, "default": defaults.MAX_OUTPUT_WORDS, "help": "longest output kept"},
     "strict": {"action": "store_true", "help": "fail on a malformed file"},
-    "buckets": {"type": int, "default": uploads.PATH_BUCKETS, "help": "partitions of the table"},
+    "shards": {"type": int, "default": 1, "help": "stored partitions per day of uploads"},
     "split": {"choices": defaults.SPLITS, "default": "train", "help": "split to read"},
     "vocabulary": {"required": True, "help": "tokenizer.json or .tiktoken file"},
     "eos-token": {"default": defaults.EOS_TOKEN, "help": "the vocabulary's end marker"},
@@ -75,7 +75,7 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge new and changed JSON array files into stored splits."""
     load = read_uploads(spark, args.input)
-    uploads.refresh_splits(load, args.output, args.buckets, args.max_words)
+    uploads.refresh_splits(load, args.output, args.shards, args.max_words)
 
 
 def _training_set(spark: SparkSession, args: Namespace) -> None:
@@ -164,7 +164,7 @@ _COMMANDS = {
     "prepare-lines": (_prepare_lines, ["split-by", "max-words"]),
     "validate": (_validate, ["strict"]),
     "convert": (_convert, []),
-    "refresh": (_refresh, ["buckets", "max-words"]),
+    "refresh": (_refresh, ["shards", "max-words"]),
     "training-set": (_training_set, [*_VOCABULARY, "split", "context-length"]),
     "finetune": (_finetune, [*_VOCABULARY, "weights"]),
     "generate": (_generate, _GENERATION),
@@ -180,22 +180,29 @@ _COMMANDS = {
 }
 
 
-def build_parser() -> ArgumentParser:
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tuneprep", description="Instruction-tuning data jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+    for name, (job, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
         for option in ("input", "output", *options):
             command.add_argument(f"--{option}", **_OPTIONS[option])
     return parser
 
 
+def run(spark: SparkSession, argv: Sequence[str]) -> None:
+    """Run a command in a session that exists already, such as a notebook's."""
+    args = _parser().parse_args(argv)
+    args.job(spark, args)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    """Run a command in a session of its own, logging its progress."""
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tuneprep").setLevel(logging.INFO)
-    args.run(create_session(f"tuneprep {args.command}"), args)
+    args.job(create_session(f"tuneprep {args.command}"), args)
 
 
 def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:

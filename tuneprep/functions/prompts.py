@@ -62,6 +62,11 @@ def format_inference_prompt(
     return format_prompt(instruction, nothing if context is None else context, nothing, open_ended)
 
 
+def with_system_prompt(system: Column, prompt: Column) -> Column:
+    """The system prompt, a blank line and the prompt; only the prompt if ``system`` is null."""
+    return F.when(system.isNull(), prompt).otherwise(F.concat(system, F.lit("\n\n"), prompt))
+
+
 def _render(pattern: str, values: Mapping[str, Column]) -> Column:
     pieces = []
     for literal, placeholder, _, _ in Formatter().parse(pattern):

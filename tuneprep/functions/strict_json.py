@@ -1,5 +1,6 @@
 """JSON parsing that says no. Left to itself, Spark accepts single quotes, NaN and trailing text."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,6 +11,7 @@ STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 _ERROR = "_parse_error"
 _STRING = r'"((?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)"'
+_DECIMAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _STARTS_WITH_SCALAR = rf"^[ \t\r\n]*+(?:-?[0-9]|true|false|null|{_STRING})"
 
 
@@ -39,6 +41,16 @@ def starts_with_value(text: Column) -> Column:
     )
 
 
+def quote_decimals(text: Column, keys: Sequence[str]) -> Column:
+    """Put decimal numbers under these keys in quotes, so that they are read as they were written.
+
+    Otherwise ``from_json`` passes them through a double: 3.10 becomes 3.1, 12345678.5 becomes
+    1.23456785E7.
+    """
+    names = "|".join(map(re.escape, keys))
+    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_DECIMAL})', '$1"$2"')
+
+
 def marked_values(text: Column, keys: Sequence[str]) -> Column:
     """The values of a valid JSON object, for :func:`string_value` and :func:`boolean_value`.
 

@@ -110,7 +110,8 @@ class _Adapter:
         rows, width = frozen.shape
         self.factors = (np.zeros((rows, rank)), rng.normal(size=(rank, width)))
         self._frozen = frozen
-        self._scale = alpha / rank / np.sqrt(width)
+        # The root makes an optimizer step move a row equally far in a narrow and in a wide model.
+        self._scale = alpha / rank / np.sqrt(width + rank)
 
     def merged(self) -> np.ndarray:
         left, right = self.factors

@@ -41,8 +41,9 @@ def heldout_loss(sequences: DataFrame, vocabulary_size: int) -> DataFrame:
     model counts pairs and adds the base model as one pseudo-observation, so no pair is impossible.
     Losses are computed once per distinct pair and weighted by its counts.
     """
-    by_split = [F.count_if(F.col("split") == split).alias(split) for split in SPLITS]
-    counts = token_pairs(sequences, ["split"]).groupBy("token", "next_token").agg(*by_split)
+    flagged = sequences.withColumns({split: F.col("split") == split for split in SPLITS})
+    by_split = [F.count_if(split).alias(split) for split in SPLITS]
+    counts = token_pairs(flagged, SPLITS).groupBy("token", "next_token").agg(*by_split)
     counts = scratch.materialize(counts, "pair-counts")
 
     def margin(key, name):

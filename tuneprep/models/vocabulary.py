@@ -17,10 +17,11 @@ from tuneprep.sources import filesystem
 
 MAX_FILE_BYTES = 128 * 2**20
 
-# How byte-level BPE divides text before merging. White space is matched in bounded strides, with
-# the same result as the usual \s+(?!\S), which overflows the matcher's stack on very long runs.
+# How byte-level BPE divides text before merging. The branches without a look-ahead are grouped so
+# that they run as one automaton. White space is matched in bounded strides, with the same result
+# as the usual \s+(?!\S), which overflows the matcher's stack on very long runs.
 BYTE_LEVEL_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,256}(?!\S))+|\s+"
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|(?>\s{1,256}(?!\S))+|\s+"
 )
 
 

@@ -22,7 +22,7 @@ def drop_blank_required(df: DataFrame, cols: Sequence[str] = REQUIRED_FIELDS) ->
 
 
 def trim_fields(df: DataFrame, cols: Sequence[str] = FIELDS) -> DataFrame:
-    """Remove plain spaces from both ends. Tabs and line feeds may be meant, as in code, and stay."""
+    """Remove plain spaces from both ends. Tabs and line feeds matter in code, and stay."""
     return df.withColumns({name: F.trim(name) for name in cols})
 
 

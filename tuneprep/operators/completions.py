@@ -12,6 +12,7 @@ from tuneprep.defaults import MAX_NEW_TOKENS, STOP_TEXT
 from tuneprep.functions.text import cut_at_stop, word_count
 from tuneprep.functions.tokens import decode, ids_after_prompt
 from tuneprep.models.vocabulary import Vocabulary
+from tuneprep.operators.layout import drop_copies
 
 
 def strip_prompt(outputs: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def decode_completion(
 
 def decoded_attempts(outputs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each attempt once, with ``new_ids``, ``new_tokens`` and ``completion``."""
-    return decode_completion(strip_prompt(outputs).dropDuplicates(["output_id"]), vocabulary)
+    return decode_completion(drop_copies(strip_prompt(outputs), "output_id"), vocabulary)
 
 
 def add_response(df: DataFrame, stop: str = STOP_TEXT) -> DataFrame:

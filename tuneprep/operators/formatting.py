@@ -42,7 +42,7 @@ def add_inference_prompt(
 
 
 def select_training_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns in ``keep``, then the seven columns of a prepared record in their stored order."""
+    """The columns in ``keep``, then the seven columns of a prepared record, in order."""
     return df.select(*keep, *PREPARED_COLUMNS)
 
 
@@ -50,4 +50,4 @@ def preview_text(df: DataFrame, order_by: str, n: int = 1, chars: int = PREVIEW_
     """The beginning of the first ``n`` texts as ``preview``, for a look before training."""
     require_positive(n=n, chars=chars)
     previews = df.select(order_by, F.substring("text", 1, chars).alias("preview"))
-    return previews.where(F.col("preview").isNotNull()).orderBy(order_by).limit(n)
+    return previews.orderBy(F.isnull("preview"), order_by).limit(n).dropna(subset="preview")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tuneprep.defaults import CONTEXT_LENGTH, MAX_NEW_TOKENS
 from tuneprep.functions.draws import row_seed
-from tuneprep.functions.prompts import DEFAULT_TEMPLATE, PromptTemplate
+from tuneprep.functions.prompts import DEFAULT_TEMPLATE, PromptTemplate, with_system_prompt
 from tuneprep.functions.text import word_count
 from tuneprep.functions.tokens import continuation, decode, shared_prefix_length
 from tuneprep.models.sampling import GREEDY, SAMPLED, NextTokenModel, Sampling
 from tuneprep.models.vocabulary import Vocabulary
 from tuneprep.operators.formatting import add_inference_prompt
+from tuneprep.operators.layout import with_column_once
 from tuneprep.operators.tokens import tokenize, truncate_tokens
 from tuneprep.session import ship_package
 
@@ -20,9 +21,11 @@ def encode_prompts(
     vocabulary: Vocabulary,
     max_len: int = CONTEXT_LENGTH,
     template: PromptTemplate = DEFAULT_TEMPLATE,
+    system: str | None = None,
 ) -> DataFrame:
     """Add the ``input_ids`` that a model starts from. Rows without an instruction are dropped."""
     rendered = add_inference_prompt(prompts.where(F.col("instruction").isNotNull()), template)
+    rendered = rendered.withColumn("prompt", with_system_prompt(F.lit(system), F.col("prompt")))
     return truncate_tokens(tokenize(rendered, vocabulary, "prompt"), max_len=max_len)
 
 
@@ -33,14 +36,14 @@ def batch_generate(
     sampling: Sampling = SAMPLED,
     col: str = "input_ids",
 ) -> DataFrame:
-    """Continue each sequence: add its ``new_ids``, and ``output_ids``, the old and the new together.
+    """Continue each sequence: add its ``new_ids`` and, with the old ones first, ``output_ids``.
 
     A row's draws follow from the seed and its ``key``. So a retried task repeats its output, and
     equal prompts under different keys are sampled independently.
     """
     ship_package(df.sparkSession)
     seed = row_seed(sampling.seed, "generate", key)
-    continued = df.withColumn("new_ids", _new_ids(F.col(col), model, sampling, seed))
+    continued = with_column_once(df, "new_ids", _new_ids(F.col(col), model, sampling, seed))
     return continued.withColumn("output_ids", F.concat(col, "new_ids"))
 
 
@@ -66,11 +69,11 @@ def compare_models(
 ) -> DataFrame:
     """Both models' completions side by side, unsampled so that only the weights differ."""
     greedy, prompt = Sampling(max_new_tokens, temperature=0.0), F.col("input_ids")
-    generated = encoded.select(
-        key,
+    both = F.struct(
         _new_ids(prompt, base, greedy, F.lit(0)).alias("base"),
         _new_ids(prompt, tuned, greedy, F.lit(0)).alias("tuned"),
     )
+    generated = with_column_once(encoded, "both", both).select(key, "both.*")
     return generated.select(
         key,
         decode("base", vocabulary).alias("base_completion"),

@@ -1,5 +1,9 @@
 """Small tools that decide where and how often Spark does a piece of work."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +14,12 @@ MAX_BROADCAST_ROWS = 2**20
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Share the rows evenly among all cores, by a key that is (nearly) unique.
 
-    Spark sizes partitions by bytes, which starves work that is costly per byte, such as generation.
+    Spark sizes partitions by bytes, which starves work that is costly per byte, like generation.
+    The key is hashed anew, or an earlier shuffle by the same key would be reused and coalesced.
     """
     spark = df.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), key)
+    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), F.xxhash64(key))
 
 
 def spread_narrow_scan(scan: DataFrame, key: str) -> DataFrame:
@@ -23,6 +28,20 @@ def spread_narrow_scan(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
+def drop_copies(df: DataFrame, key: str) -> DataFrame:
+    """Keep one of the rows that share a non-null ``key``, without sending all of them to one task.
+
+    Spark thins out a table's copies before the shuffle, but not a stream's, so that is done here.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    thinned = df.mapInArrow(thin_out, df.schema) if df.isStreaming else df
+    return thinned.dropDuplicates([key])
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a join side and broadcast it if it is small; otherwise the join shuffles it."""
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
@@ -35,5 +54,9 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly expression, which later filters would otherwise compute again."""
+    """``withColumn`` for a costly expression.
+
+    The optimizer copies a column's expression into later filters and Python functions, where it is
+    computed again. It does not look through a generator, even one that yields a single row.
+    """
     return df.withColumn(name, F.explode(F.array(value)))

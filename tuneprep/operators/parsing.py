@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tuneprep.functions.strict_json import (
     STRICT_OPTIONS,
     first_character,
+    quote_decimals,
     sole_value,
     starts_with_value,
 )
 from tuneprep.operators.layout import with_column_once
-from tuneprep.schemas import RECORD
+from tuneprep.schemas import FIELDS, RECORD
 
 # The statuses of uploads that can be read without losing anything.
 SOUND_STATUSES = ("ok", "single_object")
@@ -19,15 +20,15 @@ _RECORD = f"struct<{RECORD}>"
 _RECORDS = f"array<{_RECORD}>"
 
 
-def parse_lines(lines: DataFrame, col: str = "line", schema: str = RECORD) -> DataFrame:
-    """Replace a column of JSON Lines by the fields of ``schema`` and ``corrupt_line``.
+def parse_lines(lines: DataFrame, col: str = "line") -> DataFrame:
+    """Replace a column of JSON Lines by the three fields of a record and ``corrupt_line``.
 
     Blank lines are skipped. A line that is not exactly one JSON object keeps its row, with null
     fields and its text in ``corrupt_line``. Works on streams too.
     """
     line = F.col(col)
     filled = lines.where(line.rlike(r"[^ \t]"))
-    parsed = with_column_once(filled, "_record", sole_value(line, f"struct<{schema}>"))
+    parsed = with_column_once(filled, "_record", sole_value(quote_decimals(line, FIELDS), _RECORD))
     corrupt_line = F.when(F.col("_record").isNull(), line).alias("corrupt_line")
     return parsed.select(*lines.drop(col).columns, "_record.*", corrupt_line)
 
@@ -52,7 +53,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     whole_file = F.when(opening == "{", F.array(sole_value(content, _RECORD))).otherwise(
         sole_value(content, _RECORDS)
     )
-    parsed = with_column_once(uploads, "_whole", whole_file)
+    quoted = uploads.withColumn("content", quote_decimals(content, FIELDS))
+    parsed = with_column_once(quoted, "_whole", whole_file)
 
     sound = _only_objects(F.col("_whole"))
     first_value = F.from_json(content, _RECORDS, STRICT_OPTIONS)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tuneprep.arguments import require_non_negative
 from tuneprep.defaults import MAX_NEW_TOKENS, SEED
 from tuneprep.functions.draws import row_seed
+from tuneprep.functions.prompts import with_system_prompt
 from tuneprep.functions.strict_json import boolean_value, marked_values, sole_value, string_value
 from tuneprep.functions.text import cut_at_stop, has_content
 from tuneprep.functions.tokens import continuation, decode, encode
 from tuneprep.models.sampling import NextTokenModel
 from tuneprep.models.vocabulary import Vocabulary
-from tuneprep.operators.layout import broadcast_if_small, spread, with_column_once
+from tuneprep.operators.layout import broadcast_if_small, drop_copies, spread, with_column_once
 from tuneprep.operators.tokens import count_tokens
 
 
@@ -39,7 +40,7 @@ def validate_requests(requests: DataFrame, served_models: DataFrame) -> DataFram
     body, fields = F.col("body"), F.col("fields")
     is_object = sole_value(body, "struct<model string>").isNotNull()
     values = marked_values(body, ["model", "prompt", "stream"])
-    distinct = requests.select("request_id", "body").dropDuplicates(["request_id"])
+    distinct = drop_copies(requests.select("request_id", "body"), "request_id")
     parsed = with_column_once(distinct, "fields", F.when(is_object, values)).select(
         "request_id",
         fields.isNull().alias("malformed"),
@@ -55,9 +56,13 @@ def validate_requests(requests: DataFrame, served_models: DataFrame) -> DataFram
         .when(~has_content("prompt"), "no_prompt")
         .otherwise("ok")
     )
-    text = F.when(F.col("status") == "ok", F.concat_ws("\n\n", "system_prompt", "prompt"))
-    judged = parsed.join(settings, "model", "left").withColumn("status", status)
-    return judged.withColumn("text", text).drop("malformed", "served")
+    text = with_system_prompt(F.col("system_prompt"), F.col("prompt"))
+    return (
+        parsed.join(settings, "model", "left")
+        .withColumn("status", status)
+        .withColumn("text", F.when(F.col("status") == "ok", text))
+        .drop("malformed", "served")
+    )
 
 
 def answer_requests(
@@ -84,7 +89,7 @@ def answer_requests(
     return (
         spread(validated, "request_id")
         .withColumn("input_ids", F.slice(encode("text", vocabulary), 1, F.col("num_ctx")))
-        .withColumn("new_ids", new_ids)
+        .transform(with_column_once, "new_ids", new_ids)
         .select(
             "request_id",
             "status",

@@ -87,13 +87,14 @@ def length_quantiles(df: DataFrame, by: str = "source", cols: Sequence[str] = LE
     Each task sends one small sketch per group, so a dominant group is no burden.
     """
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    estimates = F.percentile_approx("length", list(levels.values()), QUANTILE_ACCURACY)
+    sketches = [F.percentile_approx(c, list(levels.values()), QUANTILE_ACCURACY) for c in cols]
     return (
-        df.unpivot(by, list(cols), "field", "length")
-        .groupBy(by, "field")
-        .agg(F.count("*").alias("records"), estimates.alias("quantiles"))
+        df.groupBy(by)
+        .agg(F.count("*"), *sketches)
+        .toDF(by, "records", *cols)
+        .unpivot([by, "records"], list(cols), "field", "quantiles")
         .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(levels)})
-        .drop("quantiles")
+        .select(by, "field", "records", *levels)
     )
 
 

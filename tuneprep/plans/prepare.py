@@ -3,10 +3,12 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneprep.concurrency import run_together
 from tuneprep.defaults import MAX_OUTPUT_WORDS, SPLITS
 from tuneprep.operators import cleaning
 from tuneprep.operators.formatting import add_prompt_text, select_training_columns
@@ -45,8 +47,16 @@ def prepare_dataset(
     splitter: Splitter = random_split,
     max_words: int = MAX_OUTPUT_WORDS,
 ) -> PreparationCounts:
-    """Prepare JSON array files, replacing the splits and the report under ``output``."""
-    return _prepare(read_json_records(spark, source), output, splitter, max_words)
+    """Prepare JSON array files, replacing the splits and the report under ``output``.
+
+    Such files are read whole, so they make countless tiny tasks and a few huge ones. The records
+    are rebalanced, but only after the draw, which must see them in the order of their files.
+    """
+
+    def split_and_rebalance(records: DataFrame) -> DataFrame:
+        return splitter(records).hint("rebalance")
+
+    return _prepare(read_json_records(spark, source), output, split_and_rebalance, max_words)
 
 
 def prepare_dataset_from_lines(
@@ -100,14 +110,15 @@ def _prepare(raw: DataFrame, output: str, splitter: Splitter, max_words: int) ->
             raise NoRecordsError(f"none of {counts.loaded} records is kept; {output} is unchanged")
 
         prepared = prepared_rows(rows)
-        datasets.write_eda_report(eda_report(prepared), output)
-        _log_length_summary(raw.sparkSession, output)
-        datasets.publish_splits(prepared, output)
-        log.info("Split sizes: %s", counts.splits)
+        writes = [
+            partial(datasets.publish_splits, prepared, output),
+            partial(_write_report, prepared, output),
+        ]
         if "corrupt_line" in raw.columns:
-            folder = filesystem.join(output, datasets.CORRUPT_LINES_FOLDER)
-            corrupt_rows(rows).write.mode("overwrite").text(folder)
-            log.info("Set %d corrupt lines aside in %s", counts.corrupt, folder)
+            log.info("Setting %d corrupt lines aside", counts.corrupt)
+            writes.append(partial(_write_corrupt_lines, rows, output))
+        run_together(raw.sparkSession, writes)
+    log.info("Split sizes: %s", counts.splits)
     return counts
 
 
@@ -120,8 +131,15 @@ def _count(routed: DataFrame) -> PreparationCounts:
     return PreparationCounts(corrupt, sum(sizes.values()), cleaned, kept, splits)
 
 
-def _log_length_summary(spark: SparkSession, output: str) -> None:
-    summary = datasets.read_eda_report(spark, output).first()[SUMMARY]
+def _write_corrupt_lines(routed: DataFrame, output: str) -> None:
+    folder = filesystem.join(output, datasets.CORRUPT_LINES_FOLDER)
+    corrupt_rows(routed).write.mode("overwrite").text(folder)
+
+
+def _write_report(prepared: DataFrame, output: str) -> None:
+    """Write the report and log its length summary."""
+    datasets.write_eda_report(eda_report(prepared), output)
+    summary = datasets.read_eda_report(prepared.sparkSession, output).first()[SUMMARY]
     for name in LENGTHS:
         values = (f"{kind} {summary[name][row]}" for row, kind in sorted(summary.summary.items()))
         log.info("%s: %s", name, ", ".join(values))

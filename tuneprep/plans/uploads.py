@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneprep.defaults import MAX_OUTPUT_WORDS
+from tuneprep.functions.times import utc_day_number
 from tuneprep.operators.cleaning import kept_records
 from tuneprep.operators.formatting import add_prompt_text, select_training_columns
 from tuneprep.operators.parsing import explode_records, is_sound, parse_uploads
@@ -19,8 +20,8 @@ from tuneprep.sources.tables import not_yet_stored
 LINES_FOLDER = "lines"
 RECORDS_FOLDER = "records"
 REJECTED_FOLDER = "rejected_uploads"
-PATH_BUCKETS = 16
 
+_DAYS_IN_A_CENTURY = 36_525
 _UPLOAD = ("path", "file_id", "uploaded_at")
 _STORED_SCHEMA = f"path string, file_id bigint, uploaded_at timestamp, split string, {PREPARED}"
 
@@ -40,59 +41,73 @@ def convert_arrays_to_lines(uploads: DataFrame, output: str) -> DataFrame:
 
 
 def refresh_splits(
-    load: DataFrame, root: str, buckets: int = PATH_BUCKETS, max_words: int = MAX_OUTPUT_WORDS
+    load: DataFrame, root: str, shards: int = 1, max_words: int = MAX_OUTPUT_WORDS
 ) -> int:
     """Merge a load of uploads into the splits stored under ``root``; returns the paths changed.
 
     A path's newest sound upload replaces all its records, so loads may come in any order and any
     number of times. Broken uploads displace nothing and are listed in ``rejected_uploads/``.
 
-    Stored records are never prepared again, but those that share a bucket with a changed path are
-    copied. ``buckets`` is fixed by the first load: choose it well above the number of paths that a
-    usual load changes.
+    Records are stored by the day of their upload. A load rewrites only its own days and those of
+    the uploads it displaces, and prepares no stored record again. ``shards`` divides each day by
+    path, so that one new upload of an old file rewrites less; the first load fixes it.
     """
-    table = _stored_table(load.sparkSession, root, buckets)
+    table = _stored_table(load.sparkSession, root, shards)
+    table.open_for_update()
     with scratch.staged(parse_uploads(load), "uploads") as parsed:
         folder = filesystem.join(root, REJECTED_FOLDER)
         not_yet_stored(_rejected(parsed), folder, "file_id").write.mode("append").parquet(folder)
 
         sound = parsed.where(is_sound()).select(*_UPLOAD, "records")
-        with scratch.staged(_newer_than(table.rows_near(sound), sound), "winners") as winners:
+        with scratch.staged(_winners(sound, table.read()), "winners") as winners:
             changed = winners.count()
             if changed:
-                untouched = table.rows_near(winners).join(winners, "path", "left_anti")
                 records = explode_records(sound.join(winners, "file_id", "left_semi"))
                 prepared = add_prompt_text(stable_split(kept_records(records, max_words)))
                 fresh = select_training_columns(prepared, keep=[*_UPLOAD, "split"])
-                # A row without a split remembers each winner, even one with no kept record.
-                rows = untouched.unionByName(fresh).unionByName(winners, allowMissingColumns=True)
-                table.replace_buckets(rows)
+                _replace_paths(table, winners, fresh)
     log.info("Replaced the records of %d paths in %s", changed, root)
     return changed
 
 
 def read_refreshed_splits(spark: SparkSession, root: str) -> DataFrame:
     """What :func:`refresh_splits` has stored: ``path, file_id, split`` and the seven columns."""
-    rows = _stored_table(spark, root, PATH_BUCKETS).read()
-    return rows.where(F.col("split").isNotNull()).drop("uploaded_at")
+    return _stored_table(spark, root).read().where(F.col("split").isNotNull()).drop("uploaded_at")
 
 
-def _stored_table(spark: SparkSession, root: str, buckets: int) -> BucketedTable:
+def _stored_table(spark: SparkSession, root: str, shards: int = 1) -> BucketedTable:
+    """The records, and a *receipt* for every upload that has ever won: a row without a split.
+
+    Receipts let an upload outrank older ones even if none of its records was kept.
+    """
+    place = utc_day_number("uploaded_at") * shards + F.pmod(F.xxhash64("path"), F.lit(shards))
     folder = filesystem.join(root, RECORDS_FOLDER)
-    return BucketedTable(spark, folder, _STORED_SCHEMA, F.xxhash64("path"), buckets)
+    return BucketedTable(spark, folder, _STORED_SCHEMA, place, _DAYS_IN_A_CENTURY * shards)
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_sound()).select(*_UPLOAD, "status")
 
 
-def _newer_than(stored: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Each path's newest upload, unless the stored one is as new. Higher ids break ties."""
-    known = stored.where(F.col("split").isNull()).select(*_UPLOAD, F.lit(True).alias("known"))
+def _winners(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each path's newest upload if it is newer than the stored one, whose time is ``displaces``.
+
+    Of two uploads at the same time, the one with the higher id is the newer.
+    """
+    version = F.struct("uploaded_at", "file_id")
+    offered = uploads.groupBy("path").agg(F.max(version).alias("new"))
+    receipts = stored.where(F.col("split").isNull()).join(offered, "path", "left_semi")
     return (
-        known.unionByName(uploads.select(*_UPLOAD, F.lit(False).alias("known")))
-        .groupBy("path")
-        .agg(F.max(F.struct("uploaded_at", "file_id", "known")).alias("newest"))
-        .where(~F.col("newest.known"))
-        .select("path", "newest.file_id", "newest.uploaded_at")
+        offered.join(receipts.groupBy("path").agg(F.max(version).alias("old")), "path", "left")
+        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        .select("path", "new.*", F.col("old.uploaded_at").alias("displaces"))
     )
+
+
+def _replace_paths(table: BucketedTable, winners: DataFrame, records: DataFrame) -> None:
+    receipts = winners.select(*_UPLOAD)
+    displaced = winners.select("path", F.col("displaces").alias("uploaded_at")).dropna()
+    nearby = table.rows_near(receipts.drop("file_id").unionByName(displaced))
+    outdated = (nearby["path"] == displaced["path"]) & nearby["split"].isNotNull()
+    remaining = nearby.join(displaced, outdated, "left_anti").unionByName(records)
+    table.replace_buckets(remaining.unionByName(receipts, allowMissingColumns=True))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tuneprep.operators import split_audits, splits
 from tuneprep.operators.cleaning import kept_records
 from tuneprep.operators.formatting import select_training_columns
-from tuneprep.queries.inputs import STAGES_SQL, prepared, split_sql
+from tuneprep.queries.inputs import STAGES_SQL, prepared, split_sql, wide_table
 from tuneprep.sources import datasets, scratch
 from tuneprep.sources.tables import load_table
 
@@ -118,8 +118,8 @@ def split_length_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
 def written_splits(spark: SparkSession, sf_dir: str, *keep: str) -> str:
     """Write the prepared records, with the columns ``keep``, as splits and return their root."""
     root = scratch.new_folder(spark, "dataset")
-    rows = select_training_columns(_prepared(spark, sf_dir), keep=["split", *keep])
-    datasets.write_splits(rows, root)
+    records = prepared(wide_table(spark, sf_dir, "instruction_records"))
+    datasets.write_splits(select_training_columns(records, keep=["split", *keep]), root)
     return root
 
 

@@ -34,15 +34,23 @@ class BucketedTable:
             raise RuntimeError(f"an update of {self.path} is unfinished; let its job run again")
         return self._scan().drop("bucket")
 
+    def open_for_update(self) -> None:
+        """Create the table or check its layout, and finish any update that was stopped."""
+        created_with = self._note("_buckets")
+        if not created_with:
+            self._write_note("_buckets", str(self.buckets))
+        elif int(created_with) != self.buckets:
+            raise ValueError(f"{self.path} has {created_with} buckets, not {self.buckets}")
+        if self._note("_state") == "publishing":
+            self._publish()
+
     def rows_near(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the buckets that ``changes`` fall in. No other bucket is read."""
-        self._open_for_update()
         touched = changes.agg(F.collect_set(self._bucket())).first()[0]
         return self._scan().where(F.col("bucket").isin(touched)).drop("bucket")
 
     def replace_buckets(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of every bucket that they fall in."""
-        self._open_for_update()
         placed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
         placed.write.mode("overwrite").parquet(self._pending())
         self._write_note("_state", "publishing")
@@ -53,6 +61,7 @@ class BucketedTable:
 
         The outcome does not depend on the order of the changes or on how often one is applied.
         """
+        self.open_for_update()
         others = [name for name in changes.columns if name not in (*keys, *version)]
         changes = changes.persist()
         try:
@@ -62,15 +71,6 @@ class BucketedTable:
         finally:
             changes.unpersist()
 
-    def _open_for_update(self) -> None:
-        created_with = self._note("_buckets")
-        if not created_with:
-            self._write_note("_buckets", str(self.buckets))
-        elif int(created_with) != self.buckets:
-            raise ValueError(f"{self.path} has {created_with} buckets, not {self.buckets}")
-        if self._note("_state") == "publishing":
-            self._publish()
-
     def _publish(self) -> None:
         writer = self._scan(self._pending()).write.option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").partitionBy("bucket").parquet(self.path)

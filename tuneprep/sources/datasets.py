@@ -1,11 +1,12 @@
 """The layout of a prepared data set: one Parquet folder per split, and the statistics report."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneprep.concurrency import run_together
 from tuneprep.defaults import SPLITS
 from tuneprep.operators.report import REPORT_SCHEMA
 from tuneprep.sources import filesystem, scratch
@@ -28,27 +29,29 @@ def write_splits(df: DataFrame, root: str, mode: str = "overwrite") -> None:
 
 def publish_splits(stored: DataFrame, root: str, mode: str = "overwrite") -> None:
     """:func:`write_splits` for rows that are stored already. Empty splits get a folder too."""
-    for name in SPLITS:
+
+    def write(name: str) -> None:
         rows = stored.where(F.col("split") == name).drop("split")
         rows.write.mode(mode).parquet(filesystem.join(root, name))
 
+    run_together(stored.sparkSession, [partial(write, name) for name in SPLITS])
+
 
 def read_split(
     spark: SparkSession, root: str, split: str = "train", columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Load one split by name, reading only its folder and only the given columns."""
-    if split not in SPLITS:
-        raise ValueError(f"unknown split {split!r}; choose from {', '.join(SPLITS)}")
-    folder = filesystem.join(root, split)
-    if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(f"split {split!r} has not been written: there is no {folder}")
-    rows = spark.read.parquet(folder, recursiveFileLookup=True)
+    rows = spark.read.parquet(_split_folder(spark, root, split), recursiveFileLookup=True)
     return rows.select(*columns) if columns else rows
 
 
 def read_splits(spark: SparkSession, root: str) -> DataFrame:
     """Load all splits as one table whose first column, ``split``, names each row's folder."""
-    tagged = (read_split(spark, root, n).select(F.lit(n).alias("split"), "*") for n in SPLITS)
+    reader = spark.read.schema(read_split(spark, root).schema).option("recursiveFileLookup", True)
+    tagged = [
+        reader.parquet(_split_folder(spark, root, name)).select(F.lit(name).alias("split"), "*")
+        for name in SPLITS
+    ]
     return reduce(DataFrame.unionByName, tagged)
 
 
@@ -62,3 +65,12 @@ def read_eda_report(spark: SparkSession, root: str) -> DataFrame:
     """Load the report that :func:`write_eda_report` wrote."""
     folder = filesystem.join(root, REPORT_FOLDER)
     return spark.read.schema(REPORT_SCHEMA).json(folder, mode="FAILFAST")
+
+
+def _split_folder(spark: SparkSession, root: str, split: str) -> str:
+    if split not in SPLITS:
+        raise ValueError(f"unknown split {split!r}; choose from {', '.join(SPLITS)}")
+    folder = filesystem.join(root, split)
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"split {split!r} has not been written: there is no {folder}")
+    return folder

@@ -27,14 +27,13 @@ def read_json_records(
     return records.withColumn(file_column, F.col("_metadata.file_path")) if file_column else records
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str = RECORD) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines files of any size in parallel; broken lines show in ``corrupt_line``.
 
     The lines are read as text because Spark's JSON reader accepts arrays as lines and silently
     ignores whatever follows a line's first value.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return parse_lines(lines, col="value", schema=schema)
+    return parse_lines(spark.read.text(path, recursiveFileLookup=True), col="value")
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:

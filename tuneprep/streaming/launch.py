@@ -1,4 +1,4 @@
-"""Starting a stream. Every job resumes from its checkpoint folder without losing or repeating rows."""
+"""Starting a stream. Every job resumes from its checkpoint without losing or repeating rows."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,14 +16,14 @@ _STATE_ON_DISK = {
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Run a batch every ``interval``, like "1 minute"; with None, work off what is there and end."""
+    """Run a batch every ``interval``, like "1 minute". With None, end once caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session says otherwise."""
+    """Streams started in this block keep state in RocksDB, unless the session says otherwise."""
     unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _STATE_ON_DISK[key])

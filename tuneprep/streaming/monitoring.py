@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tuneprep.defaults import MAX_OUTPUT_WORDS
+from tuneprep.functions.times import utc_date
 from tuneprep.operators.cleaning import kept_records
 from tuneprep.operators.report import length_profile, report_from_profile
 from tuneprep.operators.statistics import stage_counts
@@ -18,7 +19,6 @@ from tuneprep.streaming.launch import start
 
 _COUNTS_SCHEMA = "day date, source string, loaded bigint, cleaned bigint, kept bigint"
 _MONTHS_IN_A_CENTURY = 1200
-_SECONDS_PER_DAY = 86_400
 
 
 def stream_eda_report(
@@ -50,8 +50,7 @@ def stream_stage_counts(
         # Counts only grow, so of two rows for one key the larger is the newer.
         daily_counts(changed.sparkSession, output).upsert(changed, ["day", "source"], ["loaded"])
 
-    days = F.floor(F.unix_seconds("created_at") / _SECONDS_PER_DAY).cast("int")
-    dated = records.withColumn("day", F.date_from_unix_date(days))
+    dated = records.withColumn("day", utc_date("created_at"))
     writer = stage_counts(dated, ["day", "source"], max_words).writeStream.outputMode("update")
     return start(writer.foreachBatch(store), checkpoint, interval)
 

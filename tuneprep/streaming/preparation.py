@@ -3,9 +3,12 @@
 Splits are decided by content, so neither job has state and no earlier record ever moves.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tuneprep.concurrency import run_together
 from tuneprep.defaults import CONTEXT_LENGTH, MAX_OUTPUT_WORDS, SPLITS
 from tuneprep.models.vocabulary import Vocabulary
 from tuneprep.operators.cleaning import kept_records
@@ -35,14 +38,14 @@ def stream_prepare_dataset(
     """
 
     def write_batch(routed: DataFrame, batch_id: int) -> None:
-        routed.persist()
+        def write(name: str, rows: DataFrame) -> None:
+            rows.write.mode("overwrite").parquet(filesystem.join(output, name, f"batch={batch_id}"))
+
+        prepared = prepared_rows(routed.persist(), "line_id")
+        writes = [partial(write, name, only_split(prepared, name).drop("split")) for name in SPLITS]
+        writes.append(partial(write, CORRUPT_LINES_FOLDER, corrupt_rows(routed, "line_id")))
         try:
-            prepared = prepared_rows(routed, "line_id")
-            parts = {name: only_split(prepared, name).drop("split") for name in SPLITS}
-            parts[CORRUPT_LINES_FOLDER] = corrupt_rows(routed, "line_id")
-            for name, rows in parts.items():
-                folder = filesystem.join(output, name, f"batch={batch_id}")
-                rows.hint("rebalance").write.mode("overwrite").parquet(folder)
+            run_together(routed.sparkSession, writes)
         finally:
             routed.unpersist()
 
