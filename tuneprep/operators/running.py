@@ -11,7 +11,7 @@ def running_totals(
     order_by: str,
     totals: Mapping[str, str],
     partition_by: Sequence[str] = (),
-    block_bits: int = 18,
+    block_bits: int = 14,
 ) -> DataFrame:
     """Add, for each ``name: column`` of ``totals``, the column's sum over this and earlier rows.
 

@@ -36,4 +36,4 @@ def ship_package(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = filesystem.join(scratch.new_folder(spark, "package"), _ARCHIVE)
     filesystem.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(filesystem.as_uri(spark, path))

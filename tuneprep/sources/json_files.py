@@ -37,13 +37,16 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Present the files under ``path`` as uploads: ``file_id, path, uploaded_at, content``."""
+    """Present the files under ``path`` as uploads: ``file_id, path, uploaded_at, content``.
+
+    A byte order mark is not part of the content, as for the other readers.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("file_id"),
         "path",
         F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").cast("string").alias("content"),
+        F.ltrim(F.col("content").cast("string"), F.lit("\N{BYTE ORDER MARK}")).alias("content"),
     )
 
 
