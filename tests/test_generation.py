@@ -12,7 +12,7 @@ from tests.support.edge_rows import EDGE_ROWS
 from tests.support.tables import frame
 from tuneprep.models import slot_model
 from tuneprep.models.sampling import Sampling, continue_prompts
-from tuneprep.operators.generation import batch_generate, complete
+from tuneprep.operators.generation import batch_generate, complete, encode_prompts
 from tuneprep.operators.tokens import tokenize
 from tuneprep.plans import generation as jobs
 from tuneprep.queries import generation as queries
@@ -95,6 +95,12 @@ def test_the_caller_supplies_model_vocabulary_and_limit(spark, word_vocabulary):
     )
 
 
+def test_a_system_prompt_goes_before_the_template(spark, vocabulary):
+    prompts = frame(spark, [("Greet", None)], "instruction string, input string")
+    ids = encode_prompts(prompts, vocabulary, system="Be kind.").first().input_ids
+    assert ids == plain.encode("Be kind.\n\n" + plain.open_prompt("Greet", None))
+
+
 def test_too_many_weights_and_negative_settings_are_refused(spark, monkeypatch):
     monkeypatch.setattr(slot_model, "MAX_WEIGHT_ROWS", 10)
     with pytest.raises(ValueError, match="more than 10 weight rows"):

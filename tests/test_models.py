@@ -131,3 +131,9 @@ def test_oversized_and_incomplete_models_are_refused(spark, word_vocabulary):
         adapters.train_low_rank_adapter(spark.range(1), word_vocabulary, rank=10**8)
     with pytest.raises(ValueError, match="one row for each id"):
         FactorModel.from_table(random_model(9, 2).to_table(spark, np.array([0, 2])), eos_id=8)
+
+
+def test_sequences_from_a_larger_vocabulary_are_refused(spark):
+    training_set = frame(spark, [([1, 9], 0)], "input_ids array<int>, step int")
+    with pytest.raises(ValueError, match="vocabulary of 9"):
+        adapters.finetune(training_set, random_model(9, 2))

@@ -78,6 +78,8 @@ class TrainingPairs:
         """The gradient over all pairs, or over those that meet a condition."""
         size, width = model.down.shape
         require_shareable(size, width)
+        if self.ids.max(initial=0) >= size:
+            raise ValueError(f"the pairs hold ids beyond the model's vocabulary of {size}")
         counts = self._counts if where is None else self._counts.where(where)
         sums = ", ".join(f"sum(values[{place}])" for place in range(2 + 2 * width))
         shared = self._context.broadcast(_active_part(model, self.ids))

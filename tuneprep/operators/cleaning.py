@@ -53,18 +53,17 @@ def kept_records(records: DataFrame, max_words: int = MAX_OUTPUT_WORDS) -> DataF
     return add_length_features(filter_max_length(clean_records(records), max_words=max_words))
 
 
-def rejection_reason(max_words: int = MAX_OUTPUT_WORDS) -> Column:
+def rejection_reason(too_long: Column) -> Column:
     """The first reason for which :func:`kept_records` drops a record; null if it is kept."""
     return (
         F.when(~has_content("instruction"), BLANK_INSTRUCTION)
         .when(~has_content("output"), BLANK_OUTPUT)
-        .when(exceeds_words("output", max_words), TOO_LONG)
+        .when(too_long, TOO_LONG)
     )
 
 
 def rejected_records(records: DataFrame, max_words: int = MAX_OUTPUT_WORDS) -> DataFrame:
     """The records that are not kept, unchanged, with ``reason`` and ``output_len``."""
-    explained = records.withColumns(
-        {"reason": rejection_reason(max_words), "output_len": word_count("output")}
-    )
+    reason = rejection_reason(too_long=exceeds_words("output", max_words))
+    explained = records.withColumns({"reason": reason, "output_len": word_count("output")})
     return explained.where(F.col("reason").isNotNull())

@@ -16,20 +16,19 @@ _OVERLAPS = ("same_instruction", "same_prompt", "same_example")
 
 
 def split_leakage_audit(records: DataFrame) -> DataFrame:
-    """Count the held-out records whose instruction, prompt or whole example is also in train.
+    """Count the cleaned held-out records whose instruction, prompt or whole example is in train.
 
     There is no join: records are counted by SHA-256 digest and split, and a digest's held-out
     count is a leak if its train count is not 0. An instruction that is repeated a billion times
     leaves each task as one row.
     """
-    digests = F.concat(*(F.unhex(F.sha2(name, 256)) for name in FIELDS))
-    prefixes = [F.substring("digests", 1, 32 * (level + 1)) for level in range(len(_OVERLAPS))]
-    groups = _count_by_split(
-        records.select("split", digests.alias("digests")).select(
-            "split", F.posexplode(F.array(*prefixes)).alias("level", "digest")
-        ),
-        ["level", "digest"],
-    )
+    # Each field is replaced by a digest of itself and the fields before it.
+    earlier = F.lit(b"")
+    for name in FIELDS:
+        digest = F.sha2(F.concat(earlier, F.col(name).cast("binary")), 256)
+        records, earlier = records.withColumn(name, F.unhex(digest)), F.col(name)
+    digests = records.select("split", F.posexplode(F.array(*FIELDS)).alias("level", "digest"))
+    groups = _count_by_split(digests, ["level", "digest"])
 
     def total(split, condition):
         return F.coalesce(F.sum(F.when(condition, F.col(split))), F.lit(0))

@@ -72,7 +72,8 @@ def prepare_dataset_from_lines(
 
 def route_records(raw: DataFrame, splitter: Splitter, max_words: int) -> DataFrame:
     """Clean and measure every row, and add its ``destination``: a split, or why it has none."""
-    destination = F.coalesce(cleaning.rejection_reason(max_words), "split")
+    reason = cleaning.rejection_reason(too_long=F.col("output_len") > max_words)
+    destination = F.coalesce(reason, datasets.checked_split())
     if "corrupt_line" in raw.columns:
         destination = F.when(F.col("corrupt_line").isNotNull(), CORRUPT).otherwise(destination)
     return (

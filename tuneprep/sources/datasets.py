@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneprep.concurrency import run_together
@@ -15,15 +15,19 @@ REPORT_FOLDER = "eda_stats"
 CORRUPT_LINES_FOLDER = "corrupt_lines"
 
 
+def checked_split() -> Column:
+    """The column ``split``. A name that has no folder raises an error instead of losing its row."""
+    unknown = F.raise_error(F.concat_ws(" ", F.lit("unknown split"), "split"))
+    return F.when(F.col("split").isin(*SPLITS), F.col("split")).otherwise(unknown)
+
+
 def write_splits(df: DataFrame, root: str, mode: str = "overwrite") -> None:
     """Write each row to the folder that its ``split`` column names; the column is not stored.
 
     ``df`` is computed once, and completely, before any folder is touched. So a failing input
     leaves the old splits alone, and no row can land in two of them.
     """
-    unknown = F.raise_error(F.concat_ws(" ", F.lit("unknown split"), "split"))
-    known = F.when(F.col("split").isin(*SPLITS), F.col("split")).otherwise(unknown)
-    with scratch.staged(df.withColumn("split", known), "splits", partition_by=["split"]) as rows:
+    with scratch.staged(df.withColumn("split", checked_split()), "splits", ["split"]) as rows:
         publish_splits(rows, root, mode)
 
 
