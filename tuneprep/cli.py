@@ -1,6 +1,7 @@
 """The command line: ``python -m tuneprep COMMAND --input URI --output URI``."""
 
 import logging
+import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -40,6 +41,7 @@ _OPTIONS = {
     "delivered": {"required": True, "help": "Parquet table of the stopped run's outputs"},
     "model": {"required": True, "help": "model name to put in the requests"},
     "served-models": {"required": True, "help": "Parquet table of model settings"},
+    "name": {"required": True, "help": "a function in tuneprep.queries, like splits.split_profile"},
     "checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
     "interval": {"help": 'keep running, with a batch every e.g. "1 minute"'},
     "files-per-batch": {"type": int, "default": defaults.FILES_PER_BATCH, "help": "at most"},
@@ -119,6 +121,12 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
     generation.answer_requests(requests, *_server(spark, args), args.output)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query on a folder of tables, save its result and show the first rows."""
+    query = pkgutil.resolve_name(f"tuneprep.queries.{args.name}")
+    save_table(query(spark, args.input), args.output).show()
+
+
 def _stream_prepare(spark: SparkSession, args: Namespace) -> None:
     """Add arriving lines to the split folders."""
     preparation.stream_prepare_dataset(
@@ -171,6 +179,7 @@ _COMMANDS = {
     "resume": (_resume, [*_GENERATION, "delivered"]),
     "export-requests": (_export_requests, ["model"]),
     "answer": (_answer, _SERVING),
+    "query": (_query, ["name"]),
     "stream-prepare": (_stream_prepare, [*_STREAM, "max-words"]),
     "stream-tokenize": (_stream_tokenize, [*_STREAM, *_VOCABULARY, "max-words", "context-length"]),
     "stream-report": (_stream_report, [*_STREAM, "max-words"]),

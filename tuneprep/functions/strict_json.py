@@ -1,4 +1,4 @@
-"""JSON parsing that says no. Left to itself, Spark accepts single quotes, NaN and trailing text."""
+"""Strict JSON parsing. Left to itself, Spark accepts single quotes, NaN and trailing text."""
 
 import re
 from collections.abc import Sequence
@@ -50,7 +50,7 @@ def quote_decimals(text: Column, keys: Sequence[str]) -> Column:
     """Put decimal numbers under these keys in quotes, so that they are read as they were written.
 
     Otherwise ``from_json`` passes them through a double: 3.10 becomes 3.1, 12345678.5 becomes
-    1.23456785E7.
+    1.23456785E7. The keys are matched at any depth, so also inside a nested value.
     """
     names = "|".join(map(re.escape, keys))
     return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_DECIMAL})', '$1"$2"')

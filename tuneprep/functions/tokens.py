@@ -28,7 +28,7 @@ def encode(text: Column | str, vocabulary: Vocabulary, parse_special: bool = Tru
 
     @F.arrow_udf(_IDS)
     def encode_text(texts: pa.Array) -> pa.Array:
-        return pa.array(vocabulary.encode(texts.to_pylist(), parse_special), _ARROW_IDS)
+        return _encode_batch(texts, vocabulary, parse_special)
 
     return encode_text(text)
 
@@ -38,8 +38,7 @@ def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf(IntegerType())
     def count_ids(texts: pa.Array) -> pa.Array:
-        sequences = vocabulary.encode(texts.to_pylist())
-        return pa.array([None if ids is None else len(ids) for ids in sequences], pa.int32())
+        return _encode_batch(texts, vocabulary, parse_special=True).value_lengths()
 
     return count_ids(text)
 
@@ -100,3 +99,10 @@ def shared_prefix_length(left: Column | str, right: Column | str) -> Column:
     """The number of leading ids on which two sequences agree."""
     agreement = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
     return (F.array_position(F.array_append(agreement, False), False) - 1).cast("int")
+
+
+def _encode_batch(texts: pa.Array, vocabulary: Vocabulary, parse_special: bool) -> pa.ListArray:
+    """Repeated texts, such as a health check's prompt, are encoded once per batch."""
+    distinct = texts.dictionary_encode()
+    ids = vocabulary.encode(distinct.dictionary.to_pylist(), parse_special)
+    return pa.array(ids, _ARROW_IDS).take(distinct.indices)

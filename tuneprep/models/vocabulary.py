@@ -93,15 +93,15 @@ class Vocabulary:
         shared = spark.sparkContext.broadcast(content)
         return cls(shared, eos_token, tokenizer.eos_id, tokenizer.size)
 
-    def encode(
-        self, texts: Iterable[str | None], parse_special: bool = True
-    ) -> list[Sequence[int] | None]:
+    def encode(self, texts: Iterable[str], parse_special: bool = True) -> list[Sequence[int]]:
+        """The ids of each text."""
         tokenizer = _open(self.content.value, self.eos_token)
-        return [None if text is None else tokenizer.encode(text, parse_special) for text in texts]
+        return [tokenizer.encode(text, parse_special) for text in texts]
 
     def decode(
         self, sequences: Iterable[np.ndarray | None], skip_special: bool = True
     ) -> list[str | None]:
+        """The text of each sequence, leaving out ids that the vocabulary lacks."""
         tokenizer = _open(self.content.value, self.eos_token)
         return [
             None if ids is None else tokenizer.decode(self._known(ids), skip_special)

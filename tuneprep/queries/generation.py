@@ -8,7 +8,8 @@ from tuneprep.operators import completions, generation
 from tuneprep.operators.formatting import add_inference_prompt
 from tuneprep.operators.splits import only_split
 from tuneprep.plans import generation as jobs
-from tuneprep.queries.inputs import OPEN_PROMPT_SQL, prepared, slot_model, vocabulary, wide_table
+from tuneprep.queries.inputs import prepared, slot_model, vocabulary, wide_table
+from tuneprep.queries.sql import OPEN_PROMPT_SQL
 from tuneprep.sources import scratch
 from tuneprep.sources.tables import load_table
 

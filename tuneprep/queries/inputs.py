@@ -1,4 +1,4 @@
-"""The starting points that the queries share, as DataFrames and as SQL."""
+"""The starting points that the queries share."""
 
 from functools import lru_cache
 
@@ -8,66 +8,18 @@ from tuneprep.defaults import EOS_TOKEN
 from tuneprep.models.slot_model import SlotModel, load_slot_model
 from tuneprep.models.vocabulary import Vocabulary
 from tuneprep.operators.cleaning import kept_records
-from tuneprep.operators.formatting import add_prompt_text, append_end_marker
+from tuneprep.operators.formatting import (
+    add_prompt_text,
+    append_end_marker,
+    select_training_columns,
+)
 from tuneprep.operators.layout import spread_narrow_scan
 from tuneprep.operators.splits import stable_split
+from tuneprep.sources import datasets, scratch
 from tuneprep.sources.tables import load_table
 
 VOCABULARY_SETTING = "spark.tuneprep.vocabulary"
 
-_WORD = (
-    r"'[^\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'"
-)
-
-
-def words_sql(text: str) -> str:
-    return f"CAST(coalesce(len(regexp_extract_all({text}, {_WORD})), 0) AS INTEGER)"
-
-
-LENGTHS_SQL = f"""
-    {words_sql("instruction")} AS instruction_len,
-    {words_sql("input")} AS input_len,
-    {words_sql("output")} AS output_len"""
-
-OPEN_PROMPT_SQL = f"""
-    CASE WHEN {words_sql("input")} > 0
-    THEN 'Below is an instruction that describes a task, paired with an input that provides further'
-        || ' context. Write a response that appropriately completes the request.\n\n'
-        || '### Instruction:\n' || instruction || '\n\n### Input:\n' || input
-    ELSE 'Below is an instruction that describes a task.'
-        || ' Write a response that appropriately completes the request.\n\n'
-        || '### Instruction:\n' || instruction
-    END || '\n\n### Response:\n'"""
-
-
-def split_sql(digests: str) -> str:
-    draw = f"CAST('0x' || left(md5('42:' || {digests}), 8) AS BIGINT)"
-    return f"""CASE WHEN {draw} < 3435973836 THEN 'train'
-        WHEN {draw} < 3865470566 THEN 'validation' ELSE 'test' END"""
-
-
-def preparation_sql(raw: str) -> str:
-    """A ``WITH`` clause for the stages ``cleaned``, ``measured``, ``kept`` and ``prepared``."""
-    return f"""
-WITH cleaned AS (
-    SELECT * REPLACE (trim(instruction, ' ') AS instruction,
-                      coalesce(trim(input, ' '), '') AS input,
-                      trim(output, ' ') AS output)
-    FROM {raw}
-    WHERE trim(instruction, ' ') <> '' AND trim(output, ' ') <> ''),
-measured AS (SELECT *, {LENGTHS_SQL} FROM cleaned),
-kept AS (SELECT * FROM measured WHERE output_len <= 400),
-prepared AS (
-    SELECT *, {OPEN_PROMPT_SQL} || output AS text,
-           {split_sql("md5(instruction) || md5(input) || md5(output)")} AS split
-    FROM kept),
-splits(split) AS (VALUES ('train'), ('validation'), ('test'))
-"""
-
-
-STAGES_SQL = preparation_sql("instruction_records")
-
 
 def wide_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """A table for costly work per row: all cores get a share, even if it is one small file."""
@@ -85,6 +37,14 @@ def training_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return append_end_marker(prepared(wide_table(spark, sf_dir, "instruction_records")), EOS_TOKEN)
 
 
+def written_splits(spark: SparkSession, sf_dir: str, *keep: str) -> str:
+    """Write the prepared records, with the columns ``keep``, as splits and return their root."""
+    root = scratch.new_folder(spark, "dataset")
+    records = prepared(wide_table(spark, sf_dir, "instruction_records"))
+    datasets.write_splits(select_training_columns(records, keep=["split", *keep]), root)
+    return root
+
+
 def vocabulary(spark: SparkSession) -> Vocabulary:
     """The file that ``spark.tuneprep.vocabulary`` names, or else the installed byte-level BPE."""
     return _load_vocabulary(spark, spark.conf.get(VOCABULARY_SETTING, None) or _installed_file())

@@ -6,12 +6,12 @@ from tuneprep.defaults import EOS_TOKEN
 from tuneprep.functions import text
 from tuneprep.operators import cleaning, formatting
 from tuneprep.operators.conversations import conversation_records
-from tuneprep.queries.inputs import (
+from tuneprep.queries.inputs import prepared
+from tuneprep.queries.sql import (
     LENGTHS_SQL,
     OPEN_PROMPT_SQL,
     STAGES_SQL,
     preparation_sql,
-    prepared,
     words_sql,
 )
 from tuneprep.schemas import FIELDS, LENGTHS

@@ -7,7 +7,8 @@ from tuneprep.models.slot_model import load_slot_models
 from tuneprep.operators import requests
 from tuneprep.operators.formatting import add_inference_prompt
 from tuneprep.plans import generation as jobs
-from tuneprep.queries.inputs import OPEN_PROMPT_SQL, vocabulary
+from tuneprep.queries.inputs import vocabulary
+from tuneprep.queries.sql import OPEN_PROMPT_SQL
 from tuneprep.sources import scratch
 from tuneprep.sources.tables import load_table
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tuneprep.operators import split_audits, splits
 from tuneprep.operators.cleaning import kept_records
-from tuneprep.operators.formatting import select_training_columns
-from tuneprep.queries.inputs import STAGES_SQL, prepared, split_sql, wide_table
-from tuneprep.sources import datasets, scratch
+from tuneprep.queries.inputs import prepared, written_splits
+from tuneprep.queries.sql import STAGES_SQL, split_sql
+from tuneprep.sources import datasets
 from tuneprep.sources.tables import load_table
 
 
@@ -115,14 +115,6 @@ def split_length_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return split_audits.split_length_balance(_prepared(spark, sf_dir))
 
 
-def written_splits(spark: SparkSession, sf_dir: str, *keep: str) -> str:
-    """Write the prepared records, with the columns ``keep``, as splits and return their root."""
-    root = scratch.new_folder(spark, "dataset")
-    records = prepared(wide_table(spark, sf_dir, "instruction_records"))
-    datasets.write_splits(select_training_columns(records, keep=["split", *keep]), root)
-    return root
-
-
 def _kept(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kept_records(load_table(spark, sf_dir, "instruction_records"))
 

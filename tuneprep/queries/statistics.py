@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneprep.operators import cleaning, report, statistics
-from tuneprep.queries.inputs import STAGES_SQL
+from tuneprep.queries.sql import STAGES_SQL
 from tuneprep.sources import datasets, filesystem, scratch
 from tuneprep.sources.tables import load_table
 

@@ -6,7 +6,8 @@ from tuneprep.defaults import EOS_TOKEN
 from tuneprep.models import token_estimator
 from tuneprep.operators import cleaning, formatting, token_statistics, tokens
 from tuneprep.operators.splits import only_split
-from tuneprep.queries.inputs import training_texts, vocabulary, wide_table
+from tuneprep.queries.inputs import prepared, training_texts, vocabulary, wide_table
+from tuneprep.sources.tables import load_table
 
 
 def tokenize(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,8 +65,9 @@ def approx_token_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def estimate_token_budget(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tokens of one training epoch, estimated by tokenizing one record in twenty."""
-    train = only_split(training_texts(spark, sf_dir), "train")
-    return token_statistics.estimate_token_budget(train, vocabulary(spark), "record_id")
+    train = only_split(prepared(load_table(spark, sf_dir, "instruction_records")), "train")
+    texts = formatting.append_end_marker(train, EOS_TOKEN)
+    return token_statistics.estimate_token_budget(texts, vocabulary(spark), "record_id")
 
 
 def fit_token_estimator(spark: SparkSession, sf_dir: str) -> DataFrame:

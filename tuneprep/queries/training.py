@@ -9,8 +9,8 @@ from tuneprep.operators import batches
 from tuneprep.operators.splits import only_split
 from tuneprep.operators.tokens import count_tokens, tokenize, truncate_tokens
 from tuneprep.plans import training
-from tuneprep.queries.inputs import STAGES_SQL, prepared, training_texts, vocabulary
-from tuneprep.queries.splits import written_splits
+from tuneprep.queries.inputs import prepared, training_texts, vocabulary, written_splits
+from tuneprep.queries.sql import STAGES_SQL
 from tuneprep.sources import scratch
 from tuneprep.sources.tables import load_table
 

@@ -3,6 +3,7 @@
 Splits are decided by content, so neither job has state and no earlier record ever moves.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from tuneprep.streaming.launch import start
 
 _SEQUENCES_SCHEMA = "record_id bigint, split string, input_ids array<int>, truncated boolean"
 
+log = logging.getLogger(__name__)
+
 
 def stream_prepare_dataset(
     lines: DataFrame,
@@ -36,21 +39,9 @@ def stream_prepare_dataset(
     Broken lines go to ``corrupt_lines/``. A batch owns one subfolder in each of the four, and
     overwrites it if it runs again.
     """
-
-    def write_batch(routed: DataFrame, batch_id: int) -> None:
-        def write(name: str, rows: DataFrame) -> None:
-            rows.write.mode("overwrite").parquet(filesystem.join(output, name, f"batch={batch_id}"))
-
-        prepared = prepared_rows(routed.persist(), "line_id")
-        writes = [partial(write, name, only_split(prepared, name).drop("split")) for name in SPLITS]
-        writes.append(partial(write, CORRUPT_LINES_FOLDER, corrupt_rows(routed, "line_id")))
-        try:
-            run_together(routed.sparkSession, writes)
-        finally:
-            routed.unpersist()
-
-    stream = route_records(parse_lines(lines.select("line_id", "line")), stable_split, max_words)
-    return start(stream.writeStream.foreachBatch(write_batch), checkpoint, interval)
+    routed = route_records(parse_lines(lines.select("line_id", "line")), stable_split, max_words)
+    writer = routed.writeStream.foreachBatch(partial(_write_routed_batch, output))
+    return start(writer, checkpoint, interval)
 
 
 def stream_tokenize_records(
@@ -78,3 +69,19 @@ def stream_tokenize_records(
 def read_token_sequences(spark: SparkSession, path: str) -> DataFrame:
     """The rows that :func:`stream_tokenize_records` has committed."""
     return spark.read.schema(_SEQUENCES_SCHEMA).parquet(path)
+
+
+def _write_routed_batch(output: str, routed: DataFrame, batch_id: int) -> None:
+    def write(name: str, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(filesystem.join(output, name, f"batch={batch_id}"))
+
+    routed.persist()
+    try:
+        # Counting fills the cache, so the four writes do not each parse the lines.
+        log.info("Batch %d has %d lines", batch_id, routed.count())
+        prepared = prepared_rows(routed, "line_id")
+        writes = [partial(write, name, only_split(prepared, name).drop("split")) for name in SPLITS]
+        writes.append(partial(write, CORRUPT_LINES_FOLDER, corrupt_rows(routed, "line_id")))
+        run_together(routed.sparkSession, writes)
+    finally:
+        routed.unpersist()
