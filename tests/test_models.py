@@ -2,7 +2,6 @@
 
 import logging
 from collections import Counter
-from dataclasses import replace
 from itertools import pairwise
 
 import numpy as np
@@ -71,12 +70,11 @@ def test_the_distributed_gradient_is_the_slope_of_the_loss(spark):
     model.up[800:] = 0
     table = frame(spark, [(ids,) for ids in sequences], "input_ids array<int>")
     with TrainingPairs(count_pairs(table)) as stored:
-        gradient = stored.gradient(model)
+        part = model.part(stored.ids)
+        gradient = stored.gradient(part)
 
-    pairs, (along_down, along_up) = pairs_of(sequences), rng.normal(0, 1e-4, (2, 900, 3))
-    ahead = replace(model, down=model.down + along_down, up=model.up + along_up)
-    behind = replace(model, down=model.down - along_down, up=model.up - along_up)
-    ahead.up[800:] = behind.up[800:] = 0
+    pairs, (along_down, along_up) = pairs_of(sequences), rng.normal(0, 1e-4, (2, 800, 3))
+    ahead, behind = (model.plus(part.ids, sign * along_down, sign * along_up) for sign in (1, -1))
     predicted = (gradient.down * along_down).sum() + (gradient.up * along_up).sum()
     assert gradient.pairs == pairs.total()
     assert gradient.loss == pytest.approx(model_loss(model, pairs), rel=1e-6)

@@ -30,7 +30,7 @@ def encode(text: Column | str, vocabulary: Vocabulary, parse_special: bool = Tru
     def encode_text(texts: pa.Array) -> pa.Array:
         return _encode_batch(texts, vocabulary, parse_special)
 
-    return encode_text(text)
+    return encode_text(F.make_valid_utf8(text))
 
 
 def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -40,7 +40,7 @@ def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
     def count_ids(texts: pa.Array) -> pa.Array:
         return _encode_batch(texts, vocabulary, parse_special=True).value_lengths()
 
-    return count_ids(text)
+    return count_ids(F.make_valid_utf8(text))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary, skip_special: bool = True) -> Column:

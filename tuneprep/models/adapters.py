@@ -53,17 +53,17 @@ def train_low_rank_adapter(
     with TrainingPairs(count_pairs(sequences)) as pairs:
         frequency = np.ones(vocabulary.size)
         frequency[pairs.ids] += pairs.ends
-        down, up = np.zeros((2, vocabulary.size, rank))
-        rng = np.random.default_rng(seed)
-        down[pairs.ids] = rng.normal(0, _INITIAL_SPREAD, (len(pairs.ids), rank))
-        model = FactorModel(np.log(frequency / frequency.sum()), down, up, vocabulary.eos_id)
+        factors = np.zeros((2, vocabulary.size, rank))
+        base = FactorModel(np.log(frequency / frequency.sum()), *factors, vocabulary.eos_id)
 
-        optimizer = AdamW([down, up], schedule.weight_decay)
+        adapter = base.part(pairs.ids)
+        adapter.down[:] = np.random.default_rng(seed).normal(0, _INITIAL_SPREAD, adapter.down.shape)
+        optimizer = AdamW([adapter.down, adapter.up], schedule.weight_decay)
         for update in range(schedule.updates if len(pairs.ids) else 0):
-            gradient = pairs.gradient(model)
+            gradient = pairs.gradient(adapter)
             log.info("Pass %d of %d: loss %.4f", update + 1, schedule.updates, gradient.loss)
             optimizer.step([gradient.down, gradient.up], schedule.rate(update))
-    return model, pairs.ids
+    return base.plus(adapter.ids, adapter.down, adapter.up), adapter.ids
 
 
 def finetune(
@@ -80,27 +80,28 @@ def finetune(
     order, an equal run of them per update. Returns the merged model and the loss curve.
     """
     require_positive(rank=rank, alpha=alpha)
-    rng = np.random.default_rng(seed)
-    down, up = (_Adapter(frozen, rank, alpha, rng) for frozen in (base.down, base.up))
-    parameters = [*down.factors, *up.factors]
-    optimizer = AdamW(parameters, schedule.weight_decay)
-    trainable, frozen = sum(p.size for p in parameters), base.bias.size + 2 * base.down.size
-    log.info("Tuning %d parameters on top of %d frozen ones", trainable, frozen)
-
     steps = batched.agg(F.max("step") + 1).first()[0]
     if not steps:
         return base, []
     schedule = replace(schedule, updates=min(schedule.updates, steps))
     sliced = batched.withColumn("update", F.expr(f"step * {schedule.updates} div {steps}"))
+
     curve = []
     with TrainingPairs(count_pairs(sliced, by=["update"])) as pairs:
+        frozen, rng = base.part(pairs.ids), np.random.default_rng(seed)
+        down, up = (_Adapter(matrix, rank, alpha, rng) for matrix in (frozen.down, frozen.up))
+        parameters = [*down.factors, *up.factors]
+        trainable, size = sum(p.size for p in parameters), base.bias.size + 2 * base.down.size
+        log.info("Tuning %d parameters on top of %d frozen ones", trainable, size)
+
+        optimizer = AdamW(parameters, schedule.weight_decay)
         for update in range(schedule.updates):
-            model = replace(base, down=down.merged(), up=up.merged())
+            model = replace(frozen, down=down.merged(), up=up.merged())
             gradient, rate = pairs.gradient(model, F.col("update") == update), schedule.rate(update)
             optimizer.step([*down.gradients(gradient.down), *up.gradients(gradient.up)], rate)
             curve.append(Update(update, gradient.pairs, rate, gradient.loss))
             log.info("Update %d of %d: loss %.4f", update + 1, schedule.updates, gradient.loss)
-    return replace(base, down=down.merged(), up=up.merged()), curve
+    return base.plus(frozen.ids, down.change(), up.change()), curve
 
 
 class _Adapter:
@@ -113,9 +114,12 @@ class _Adapter:
         # The root makes an optimizer step move a row equally far in a narrow and in a wide model.
         self._scale = alpha / rank / np.sqrt(width + rank)
 
-    def merged(self) -> np.ndarray:
+    def change(self) -> np.ndarray:
         left, right = self.factors
-        return self._frozen + left @ (self._scale * right)
+        return left @ (self._scale * right)
+
+    def merged(self) -> np.ndarray:
+        return self._frozen + self.change().astype(self._frozen.dtype)
 
     def gradients(self, by_merged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         left, right = self.factors

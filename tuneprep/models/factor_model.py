@@ -1,7 +1,7 @@
 """A neural next-token model in its smallest form: an embedding, an output layer and a bias."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 MAX_PARAMETERS = 2**26
 
 
+@dataclass(frozen=True, eq=False)
+class ModelPart:
+    """The rows of a factor model for the rising ``ids``, which is all that training has to handle.
+
+    No other id's logit depends on the context, so together they act as one with the logit ``rest``.
+    """
+
+    ids: np.ndarray
+    bias: np.ndarray
+    down: np.ndarray
+    up: np.ndarray
+    rest: float
+
+
 @dataclass(frozen=True, eq=False)
 class FactorModel:
     """Gives id ``b`` after id ``a`` the logit ``bias[b] + down[a] @ up[b]``.
@@ -38,6 +52,25 @@ class FactorModel:
     def advance(self, state: np.ndarray, ids: np.ndarray) -> np.ndarray:
         return ids
 
+    def part(self, seen: np.ndarray) -> ModelPart:
+        """A single-precision copy of the rows that matter for text made of the ``seen`` ids."""
+        size, width = self.down.shape
+        require_shareable(size, width)
+        if seen.max(initial=0) >= size:
+            raise ValueError(f"the text holds ids beyond the model's vocabulary of {size}")
+        active = self.up.any(axis=1)
+        active[seen] = True
+        rows = (values[active].astype(np.float32) for values in (self.bias, self.down, self.up))
+        rest = float(np.logaddexp.reduce(self.bias[~active]))
+        return ModelPart(np.flatnonzero(active), *rows, rest)
+
+    def plus(self, ids: np.ndarray, down: np.ndarray, up: np.ndarray) -> "FactorModel":
+        """A copy of the model with these changes added to the rows of ``ids``."""
+        changed = replace(self, down=self.down.copy(), up=self.up.copy())
+        changed.down[ids] += down
+        changed.up[ids] += up
+        return changed
+
     def to_table(self, spark: SparkSession, ids: np.ndarray | None = None) -> DataFrame:
         """``token, bias, down, up`` for the given ids, by default for all."""
         ids = np.arange(len(self.bias)) if ids is None else ids

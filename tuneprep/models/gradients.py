@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneprep.models.factor_model import FactorModel, as_list_array, as_matrix, require_shareable
+from tuneprep.models.factor_model import ModelPart, as_list_array, as_matrix
 from tuneprep.session import ship_package
 from tuneprep.sources import scratch
 
@@ -32,17 +32,6 @@ class Gradient:
     up: np.ndarray
 
 
-@dataclass(frozen=True, eq=False)
-class _ActiveModel:
-    """The rows of a model that can matter. All other ids act as one, with the logit ``rest``."""
-
-    ids: np.ndarray
-    bias: np.ndarray
-    down: np.ndarray
-    up: np.ndarray
-    rest: float
-
-
 class TrainingPairs:
     """Pair counts, ``token, next_token, pairs``, kept ready for many gradient computations.
 
@@ -74,44 +63,36 @@ class TrainingPairs:
     def __exit__(self, *failure) -> None:
         self._counts.unpersist()
 
-    def gradient(self, model: FactorModel, where: Column | None = None) -> Gradient:
+    def gradient(self, model: ModelPart, where: Column | None = None) -> Gradient:
         """The gradient over all pairs, or over those that meet a condition."""
-        size, width = model.down.shape
-        require_shareable(size, width)
-        if self.ids.max(initial=0) >= size:
-            raise ValueError(f"the pairs hold ids beyond the model's vocabulary of {size}")
         counts = self._counts if where is None else self._counts.where(where)
-        sums = ", ".join(f"sum(values[{place}])" for place in range(2 + 2 * width))
-        shared = self._context.broadcast(_active_part(model, self.ids))
+        totals = _zero_sums(model)
+        sums = ", ".join(f"sum(values[{place}])" for place in range(totals.shape[1]))
+        shared = self._context.broadcast(model)
         try:
             summed = (
                 counts.select("token", "next_token", "pairs")
-                .mapInArrow(partial(_task_sums, shared), "id int, values array<double>")
-                .groupBy("id")
+                .mapInArrow(partial(_task_sums, shared), "row bigint, values array<double>")
+                .groupBy("row")
                 .agg(F.expr(f"array({sums})").alias("values"))
                 .toArrow()
             )
         finally:
             shared.destroy()
-        totals = np.zeros((size, 2 + 2 * width))
-        totals[summed["id"].to_numpy()] = as_matrix(summed["values"], totals.shape[1])
+        totals[summed["row"].to_numpy()] = as_matrix(summed["values"], totals.shape[1])
         pairs = int(totals[:, 0].sum())
         totals /= max(pairs, 1)
         return Gradient(pairs, float(totals[:, 1].sum()), *np.hsplit(totals[:, 2:], 2))
 
 
-def _active_part(model: FactorModel, seen: np.ndarray) -> _ActiveModel:
-    active = model.up.any(axis=1)
-    active[seen] = True
-    weights = (part[active].astype(np.float32) for part in (model.bias, model.down, model.up))
-    rest = float(np.logaddexp.reduce(model.bias[~active]))
-    return _ActiveModel(np.flatnonzero(active).astype(np.int32), *weights, rest)
+def _zero_sums(model: ModelPart) -> np.ndarray:
+    """A row of sums for each id: pairs, loss, then the derivatives by ``down`` and by ``up``."""
+    return np.zeros((len(model.ids), 2 + 2 * model.down.shape[1]))
 
 
 def _task_sums(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each id, this task's sums: pairs, loss, then the derivatives by ``down`` and ``up``."""
     model = shared.value
-    sums = np.zeros((len(model.ids), 2 + 2 * model.down.shape[1]))
+    sums = _zero_sums(model)
     for batch in batches:
         tokens, successors = (np.searchsorted(model.ids, batch[n]) for n in ("token", "next_token"))
         contexts, rows = np.unique(tokens, return_inverse=True)
@@ -120,12 +101,12 @@ def _task_sums(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator
             block = contexts[first : first + _CONTEXTS_PER_BLOCK]
             inside = (rows >= first) & (rows < first + len(block))
             _add_block(sums, model, block, rows[inside] - first, successors[inside], pairs[inside])
-    yield pa.record_batch({"id": model.ids, "values": as_list_array(sums)})
+    yield pa.record_batch({"row": np.arange(len(sums)), "values": as_list_array(sums)})
 
 
 def _add_block(
     sums: np.ndarray,
-    model: _ActiveModel,
+    model: ModelPart,
     contexts: np.ndarray,
     rows: np.ndarray,
     successors: np.ndarray,
