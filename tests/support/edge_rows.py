@@ -83,6 +83,7 @@ JSON_TEXTS = [
     '{"instruction": 5, "input": {"k":[1,true]}, "output": 2.5}',
     '{"instruction": 3.10, "input" : -1e3, "output":12345678.5}',
     '{"instruction": "say \\"output\\": 1.50", "output": 0.12345678901234567890}',
+    '{"instruction": "2.50", "input": {"output":1.5}, "output": -1e999}',
     '{"instruction": "a", "output": 1.}',
     '{"instruction": "a", "output": 01.5}',
     '{"instruction": "line\N{LINE SEPARATOR}next\x85", "output": "\\"q\\" \\\\ \\n"}',

@@ -46,12 +46,13 @@ def starts_with_value(text: Column) -> Column:
     )
 
 
-def quote_decimals(text: Column, keys: Sequence[str]) -> Column:
-    """Put decimal numbers under these keys in quotes, so that they are read as they were written.
+def looks_like_double(value: Column) -> Column:
+    """Whether ``from_json`` may have made this string from a decimal number, by way of a double."""
+    return (F.octet_length(value) <= 32) & value.rlike(r'^"?-?(?:\d+\.\d|Infinity)')
 
-    Otherwise ``from_json`` passes them through a double: 3.10 becomes 3.1, 12345678.5 becomes
-    1.23456785E7. The keys are matched at any depth, so also inside a nested value.
-    """
+
+def quote_decimals(text: Column, keys: Sequence[str]) -> Column:
+    """Put the decimal numbers under these keys, at any depth, in quotes."""
     names = "|".join(map(re.escape, keys))
     return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_DECIMAL})', '$1"$2"')
 

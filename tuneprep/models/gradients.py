@@ -43,6 +43,7 @@ class TrainingPairs:
         self._context = counts.sparkSession.sparkContext
         ship_package(counts.sparkSession)
         stored = scratch.materialize(counts, "training-pairs")
+        # At most one row per id of the vocabulary, however many pairs there are.
         margins = (
             stored.unpivot("pairs", ["token", "next_token"], "side", "id")
             .groupBy("id")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 251
+# A weight set has at most one row per slot and id: 12.6 million for a vocabulary of 50,257.
 MAX_WEIGHT_ROWS = 20_000_000
 _LOGITS_PER_BATCH = 2**22
 

@@ -1,11 +1,15 @@
 """Instruction records out of JSON text that is held in a column: single lines or whole uploads."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.functions.strict_json import (
     STRICT_OPTIONS,
     first_character,
+    looks_like_double,
     quote_decimals,
     sole_value,
     starts_with_value,
@@ -27,10 +31,10 @@ def parse_lines(lines: DataFrame, col: str = "line") -> DataFrame:
     fields and its text in ``corrupt_line``. Works on streams too.
     """
     line = F.col(col)
-    filled = lines.where(line.rlike(r"[^ \t]"))
-    parsed = with_column_once(filled, "_record", sole_value(quote_decimals(line, FIELDS), _RECORD))
-    corrupt_line = F.when(F.col("_record").isNull(), line).alias("corrupt_line")
-    return parsed.select(*lines.drop(col).columns, "_record.*", corrupt_line)
+    parsed = with_column_once(lines.where(line.rlike(r"[^ \t]")), "_raw", sole_value(line, _RECORD))
+    record = F.inline(_with_decimals_as_written(F.array("_raw"), line))
+    corrupt_line = F.when(F.col("_raw").isNull(), line).alias("corrupt_line")
+    return parsed.select(*lines.drop(col).columns, record, corrupt_line)
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -53,8 +57,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     whole_file = F.when(opening == "{", F.array(sole_value(content, _RECORD))).otherwise(
         sole_value(content, _RECORDS)
     )
-    quoted = uploads.withColumn("content", quote_decimals(content, FIELDS))
-    parsed = with_column_once(quoted, "_whole", whole_file)
+    parsed = with_column_once(uploads, "_whole", whole_file)
 
     sound = _only_objects(F.col("_whole"))
     first_value = F.from_json(content, _RECORDS, STRICT_OPTIONS)
@@ -70,8 +73,12 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .when(F.col("status") == "trailing", first_value)
         .otherwise(F.array())
     )
-    judged = with_column_once(parsed, "status", status)
-    return judged.withColumn("records", records).drop("content", "_whole")
+    return (
+        with_column_once(parsed, "status", status)
+        .withColumn("records", records)
+        .withColumn("records", _with_decimals_as_written(F.col("records"), content))
+        .drop("content", "_whole")
+    )
 
 
 def is_sound() -> Column:
@@ -106,3 +113,24 @@ def explode_records(parsed: DataFrame) -> DataFrame:
 
 def _only_objects(records: Column) -> Column:
     return F.forall(records, lambda record: record.isNotNull())
+
+
+def _with_decimals_as_written(records: Column, text: Column) -> Column:
+    """Undo how ``from_json`` respells numbers: 3.10 as 3.1, or 12345678.5 as 1.23456785E7.
+
+    The few texts with such a field are parsed once more, with their numbers in quotes.
+    """
+
+    def mend(record: Column, quoted: Column) -> Column:
+        fields = [
+            F.when(looks_like_double(record[name]), quoted[name]).otherwise(record[name])
+            for name in FIELDS
+        ]
+        return F.struct(*fields).cast(_RECORD)
+
+    def has_double(record: Column) -> Column:
+        return reduce(or_, (looks_like_double(record[name]) for name in FIELDS))
+
+    parsed_again = F.from_json(quote_decimals(text, FIELDS), _RECORDS, STRICT_OPTIONS)
+    mended = F.zip_with(records, parsed_again, mend)
+    return F.when(F.exists(records, has_double), mended).otherwise(records)

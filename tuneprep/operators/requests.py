@@ -87,8 +87,7 @@ def answer_requests(
         max_new_tokens,
     )
     return (
-        spread(validated, "request_id")
-        .withColumn("input_ids", F.slice(encode("text", vocabulary), 1, F.col("num_ctx")))
+        validated.withColumn("input_ids", F.slice(encode("text", vocabulary), 1, F.col("num_ctx")))
         .transform(with_column_once, "new_ids", new_ids)
         .select(
             "request_id",

@@ -83,5 +83,5 @@ def answer_requests(
     output: str,
 ) -> DataFrame:
     """Answer each logged request once; replace and return the table at ``output``."""
-    validated = requests.validate_requests(request_log, served_models)
+    validated = spread(requests.validate_requests(request_log, served_models), "request_id")
     return save_table(requests.answer_requests(validated, models, vocabulary), output)
