@@ -21,13 +21,13 @@ class PromptTemplate:
 # The customary instruction-tuning prompts. A model expects the exact wording it was tuned on.
 DEFAULT_TEMPLATE = PromptTemplate(
     with_input=(
-        "Below is an instruction that describes a task, paired with an input that provides further"
-        " context. Write a response that appropriately completes the request.\n\n"
+        "Below is an instruction that describes a task, paired with an input that provides "
+        "further context. Write a response that appropriately completes the request.\n\n"
         "### Instruction:\n{instruction}\n\n### Input:\n{input}\n\n### Response:\n{output}"
     ),
     without_input=(
-        "Below is an instruction that describes a task."
-        " Write a response that appropriately completes the request.\n\n"
+        "Below is an instruction that describes a task. "
+        "Write a response that appropriately completes the request.\n\n"
         "### Instruction:\n{instruction}\n\n### Response:\n{output}"
     ),
 )

@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tuneprep.cluster import shuffle_partitions
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_ROWS = 2**20
 
@@ -18,8 +20,8 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     The key is hashed anew, or an earlier shuffle by the same key would be reused and coalesced.
     """
     spark = df.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(configured, spark.sparkContext.defaultParallelism), F.xxhash64(key))
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return df.repartition(tasks, F.xxhash64(key))
 
 
 def spread_narrow_scan(scan: DataFrame, key: str) -> DataFrame:

@@ -51,6 +51,7 @@ def vocabulary(spark: SparkSession) -> Vocabulary:
 
 
 def slot_model(spark: SparkSession, sf_dir: str, weight_set: str) -> SlotModel:
+    """One of the models in the table ``model_weights``."""
     weights = load_table(spark, sf_dir, "model_weights")
     return load_slot_model(weights, weight_set, vocabulary(spark).eos_id)
 

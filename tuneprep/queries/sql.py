@@ -7,6 +7,7 @@ _WORD = (
 
 
 def words_sql(text: str) -> str:
+    """The number of words in a text expression."""
     return f"CAST(coalesce(len(regexp_extract_all({text}, {_WORD})), 0) AS INTEGER)"
 
 
@@ -15,18 +16,21 @@ LENGTHS_SQL = f"""
     {words_sql("input")} AS input_len,
     {words_sql("output")} AS output_len"""
 
+# The two prompt templates, up to where the response begins.
 OPEN_PROMPT_SQL = f"""
     CASE WHEN {words_sql("input")} > 0
-    THEN 'Below is an instruction that describes a task, paired with an input that provides further'
-        || ' context. Write a response that appropriately completes the request.\n\n'
+    THEN 'Below is an instruction that describes a task, paired with an input that provides '
+        || 'further context. Write a response that appropriately completes the request.\n\n'
         || '### Instruction:\n' || instruction || '\n\n### Input:\n' || input
-    ELSE 'Below is an instruction that describes a task.'
-        || ' Write a response that appropriately completes the request.\n\n'
-        || '### Instruction:\n' || instruction
-    END || '\n\n### Response:\n'"""
+        || '\n\n### Response:\n'
+    ELSE 'Below is an instruction that describes a task. '
+        || 'Write a response that appropriately completes the request.\n\n'
+        || '### Instruction:\n' || instruction || '\n\n### Response:\n'
+    END"""
 
 
 def split_sql(digests: str) -> str:
+    """The 80/10/10 split for an expression that joins the MD5 digests of a record's key."""
     draw = f"CAST('0x' || left(md5('42:' || {digests}), 8) AS BIGINT)"
     return f"""CASE WHEN {draw} < 3435973836 THEN 'train'
         WHEN {draw} < 3865470566 THEN 'validation' ELSE 'test' END"""

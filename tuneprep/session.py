@@ -1,6 +1,7 @@
 """Session set-up for the command line, and delivery of this package to Python workers."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from tuneprep.sources import filesystem, scratch
 
 _ARCHIVE = "tuneprep-workers.zip"
+_SHIPPING = threading.Lock()
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,12 +34,17 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     package = Path(__file__).parent
     submitted_as_archive = not package.is_dir()
-    if submitted_as_archive or any(f.endswith(_ARCHIVE) for f in spark.sparkContext.listFiles):
-        return
+    with _SHIPPING:
+        if submitted_as_archive or any(f.endswith(_ARCHIVE) for f in spark.sparkContext.listFiles):
+            return
+        path = filesystem.join(scratch.new_folder(spark, "package"), _ARCHIVE)
+        filesystem.write_bytes(spark, path, _zipped(package))
+        spark.sparkContext.addPyFile(filesystem.as_uri(spark, path))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = filesystem.join(scratch.new_folder(spark, "package"), _ARCHIVE)
-    filesystem.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(filesystem.as_uri(spark, path))
+    return content.getvalue()

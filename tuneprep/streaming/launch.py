@@ -1,34 +1,39 @@
 """Starting a stream. Every job resumes from its checkpoint without losing or repeating rows."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
+from tuneprep.cluster import SHUFFLE_PARTITIONS, shuffle_partitions
+
 _STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": (
+    "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Run a batch every ``interval``, like "1 minute". With None, end once caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    interval: str | None,
+    state_on_disk: bool = False,
+) -> StreamingQuery:
+    """Run a batch every ``interval``, like "1 minute". With None, end once caught up.
 
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep state in RocksDB, unless the session says otherwise."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+    A stream copies the session's settings when it starts. Those that the session leaves open are
+    filled in for that moment only.
+    """
+    defaults = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    if state_on_disk:
+        defaults |= _STATE_ON_DISK
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     try:
-        yield
+        for key in left_open:
+            spark.conf.set(key, defaults[key])
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
-        for key in unset:
+        for key in left_open:
             spark.conf.unset(key)

@@ -34,7 +34,7 @@ def stream_eda_report(
         write_eda_report(report_from_profile(profile), output)
 
     writer = length_profile(kept_records(records, max_words)).writeStream.outputMode("complete")
-    return start(writer.foreachBatch(write_report), checkpoint, interval)
+    return start(records.sparkSession, writer.foreachBatch(write_report), checkpoint, interval)
 
 
 def stream_stage_counts(
@@ -52,7 +52,7 @@ def stream_stage_counts(
 
     dated = records.withColumn("day", utc_date("created_at"))
     writer = stage_counts(dated, ["day", "source"], max_words).writeStream.outputMode("update")
-    return start(writer.foreachBatch(store), checkpoint, interval)
+    return start(records.sparkSession, writer.foreachBatch(store), checkpoint, interval)
 
 
 def daily_counts(spark: SparkSession, path: str) -> BucketedTable:

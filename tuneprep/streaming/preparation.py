@@ -41,7 +41,7 @@ def stream_prepare_dataset(
     """
     routed = route_records(parse_lines(lines.select("line_id", "line")), stable_split, max_words)
     writer = routed.writeStream.foreachBatch(partial(_write_routed_batch, output))
-    return start(writer, checkpoint, interval)
+    return start(lines.sparkSession, writer, checkpoint, interval)
 
 
 def stream_tokenize_records(
@@ -63,7 +63,7 @@ def stream_tokenize_records(
         .select("record_id", "split", "input_ids", "truncated")
     )
     writer = sequences.writeStream.format("parquet").option("path", output)
-    return start(writer, checkpoint, interval)
+    return start(records.sparkSession, writer, checkpoint, interval)
 
 
 def read_token_sequences(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tuneprep.models.vocabulary import Vocabulary
 from tuneprep.operators.completions import latest_responses
 from tuneprep.operators.requests import answer_requests, validate_requests
 from tuneprep.sources.bucketed import BucketedTable
-from tuneprep.streaming.launch import start, state_on_disk
+from tuneprep.streaming.launch import start
 
 _ANSWERS_SCHEMA = (
     "request_id bigint, status string, prompt_tokens int, new_ids array<int>, response string"
@@ -38,8 +38,7 @@ def stream_answer_requests(
     """
     responses = answer_requests(validate_requests(requests, served_models), models, vocabulary)
     writer = responses.writeStream.format("parquet").partitionBy("status").option("path", output)
-    with state_on_disk(requests.sparkSession):
-        return start(writer, checkpoint, interval)
+    return start(requests.sparkSession, writer, checkpoint, interval, state_on_disk=True)
 
 
 def read_answers(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +67,8 @@ def stream_latest_completions(
             version=["finished_at", "output_id"],
         )
 
-    return start(outputs.writeStream.foreachBatch(store), checkpoint, interval)
+    writer = outputs.writeStream.foreachBatch(store)
+    return start(outputs.sparkSession, writer, checkpoint, interval)
 
 
 def latest_completions(spark: SparkSession, path: str) -> BucketedTable:
