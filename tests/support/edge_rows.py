@@ -21,6 +21,20 @@ def record_json(number: int) -> str:
     return json.dumps({"instruction": f"Task {number}", "input": "", "output": words(number % 7)})
 
 
+def damaged(texts, count: int) -> list[str]:
+    """Copies of the texts with one or two random cuts or insertions of JSON punctuation.
+
+    Texts with an escaped surrogate pair are left out, because half of one is no text at all.
+    """
+    rng, copies = random.Random(0), []
+    for text in rng.choices([text for text in texts if text and "ud83d" not in text], k=count):
+        for _ in range(rng.randint(1, 2)):
+            cut = rng.randrange(len(text) + 1)
+            text = text[:cut] + rng.choice(["", *'[]{}",:\\ 1e']) + text[cut + rng.randint(0, 2) :]
+        copies.append(text)
+    return copies
+
+
 EXAMPLES = [
     (None, "x", "y"),
     ("Name a color", "", "Red"),
@@ -128,7 +142,7 @@ _UPLOADS = [
     ("broken-later.json", 2, "[{"),
 ]
 
-_BODIES = [
+REQUEST_BODIES = [
     *JSON_TEXTS[:12],
     '{"model": "steady", "prompt": "a"} x',
     '{"model": "steady", "prompt": "a"',
@@ -185,7 +199,7 @@ def _weights(weight_set: str) -> list[tuple]:
     return rows
 
 
-_REQUESTS = [(2**40 + n, at(n), body) for n, body in enumerate(_BODIES)]
+_REQUESTS = [(2**40 + n, at(n), body) for n, body in enumerate(REQUEST_BODIES)]
 _OUTPUTS = [
     (n, prompt, ("steady", "Steady")[n % 2], at(hours), input_ids, output_ids)
     for n, (prompt, hours, input_ids, output_ids) in enumerate(_ATTEMPTS)
