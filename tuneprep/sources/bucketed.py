@@ -17,6 +17,9 @@ class BucketedTable:
     Spark's dynamic partition overwrite drops a partition before it moves the new one in. New
     contents therefore go to ``_pending/`` first, and ``_state`` tells while they are being
     published, so that the next writer can finish an update that stopped in between.
+
+    Use :meth:`upsert`, or for another kind of merge :meth:`open_for_update`, :meth:`rows_near` and
+    :meth:`replace_buckets`, in that order.
     """
 
     spark: SparkSession
