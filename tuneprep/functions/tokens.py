@@ -33,12 +33,12 @@ def encode(text: Column | str, vocabulary: Vocabulary, parse_special: bool = Tru
     return encode_text(F.make_valid_utf8(text))
 
 
-def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
+def token_count(text: Column | str, vocabulary: Vocabulary, parse_special: bool = True) -> Column:
     """``size(encode(text))``, without carrying the ids back from Python."""
 
     @F.arrow_udf(IntegerType())
     def count_ids(texts: pa.Array) -> pa.Array:
-        return _encode_batch(texts, vocabulary, parse_special=True).value_lengths()
+        return _encode_batch(texts, vocabulary, parse_special).value_lengths()
 
     return count_ids(F.make_valid_utf8(text))
 

@@ -2,13 +2,14 @@
 
 import base64
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, replace
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tuneprep.defaults import EOS_TOKEN
@@ -26,18 +27,19 @@ BYTE_LEVEL_PATTERN = (
 
 
 class _RankFile:
-    """Byte-level BPE from a ``.tiktoken`` file. The end marker takes the first free id."""
+    """Byte-level BPE from a ``.tiktoken`` file. Special tokens take the first free ids."""
 
-    def __init__(self, content: bytes, eos_token: str):
+    def __init__(self, content: bytes, special_tokens: tuple[str, ...], pattern: str):
         entries = (line.split() for line in content.splitlines() if line)
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
-        self.eos_id = max(ranks.values()) + 1
-        self.size = self.eos_id + 1
+        self._ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
+        self._first_special = max(self._ranks.values()) + 1
+        self.special_ids = {t: i for i, t in enumerate(special_tokens, self._first_special)}
+        self.size = self._first_special + len(special_tokens)
         self._encoding = tiktoken.Encoding(
             "vocabulary",
-            pat_str=BYTE_LEVEL_PATTERN,
-            mergeable_ranks=ranks,
-            special_tokens={eos_token: self.eos_id},
+            pat_str=pattern,
+            mergeable_ranks=self._ranks,
+            special_tokens=self.special_ids,
         )
 
     def encode(self, text: str, parse_special: bool) -> Sequence[int]:
@@ -45,34 +47,82 @@ class _RankFile:
         ids = self._encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
         return ids.view(np.int32)
 
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        ids = self.encode(text, parse_special=True)
+        begun, continued = self._characters[ids].T
+        ends = np.cumsum(begun)
+        return ids, np.column_stack([ends - begun - continued, ends])
+
     def decode(self, ids: np.ndarray, skip_special: bool) -> str:
-        return self._encoding.decode((ids[ids != self.eos_id] if skip_special else ids).tolist())
+        wanted = ids[ids < self._first_special] if skip_special else ids
+        return self._encoding.decode(wanted.tolist())
+
+    @cached_property
+    def _characters(self) -> np.ndarray:
+        """For each id, how many characters begin in it and whether it starts inside of one."""
+        table = np.zeros((self.size, 2), np.int32)
+        specials = {token.encode(): i for token, i in self.special_ids.items()}
+        for piece, i in [*self._ranks.items(), *specials.items()]:
+            inside = [0x80 <= byte < 0xC0 for byte in piece]
+            table[i] = inside.count(False), any(inside[:1])
+        return table
 
 
 class _TokenizerFile:
     """Any tokenizer that the ``tokenizers`` library has saved as JSON."""
 
-    def __init__(self, content: bytes, eos_token: str):
+    def __init__(self, content: bytes, added_tokens: tuple[str, ...]):
         self._tokenizer = Tokenizer.from_buffer(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.post_processor = None
+        self._tokenizer.add_special_tokens(list(added_tokens))
+        added = self._tokenizer.get_added_tokens_decoder()
+        self.special_ids = {token.content: i for i, token in added.items() if token.special}
         self.size = self._tokenizer.get_vocab_size()
-        self.eos_id = self._tokenizer.token_to_id(eos_token)
-        if self.eos_id is None:
-            raise ValueError(f"the vocabulary has no end marker {eos_token!r}")
 
     def encode(self, text: str, parse_special: bool) -> Sequence[int]:
         self._tokenizer.encode_special_tokens = not parse_special
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        self._tokenizer.encode_special_tokens = False
+        encoded = self._tokenizer.encode(text, add_special_tokens=False)
+        return np.array(encoded.ids, np.int32), np.array(encoded.offsets, np.int64).reshape(-1, 2)
+
     def decode(self, ids: np.ndarray, skip_special: bool) -> str:
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=skip_special)
 
 
+class _PieceFile:
+    """A SentencePiece model. By its own rules, no text is ever encoded as a special token."""
+
+    def __init__(self, content: bytes):
+        self._model = SentencePieceProcessor(model_proto=content)
+        self.size = self._model.vocab_size()
+        controls = filter(self._model.is_control, range(self.size))
+        self.special_ids = {self._model.id_to_piece(i): i for i in controls}
+
+    def encode(self, text: str, parse_special: bool) -> Sequence[int]:
+        return self._model.encode(text)
+
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        raise ValueError("offsets need a rank file or a tokenizer.json")
+
+    def decode(self, ids: np.ndarray, skip_special: bool) -> str:
+        return self._model.decode(ids.tolist())
+
+
+_File = _RankFile | _TokenizerFile | _PieceFile
+
+
 @lru_cache(maxsize=4)
-def _open(content: bytes, eos_token: str) -> _RankFile | _TokenizerFile:
-    file_type = _TokenizerFile if content.lstrip().startswith(b"{") else _RankFile
-    return file_type(content, eos_token)
+def _open(content: bytes, special_tokens: tuple[str, ...], pattern: str) -> _File:
+    if content.lstrip().startswith(b"{"):
+        return _TokenizerFile(content, special_tokens[1:])
+    if content.isascii():
+        return _RankFile(content, special_tokens, pattern)
+    return _PieceFile(content)
 
 
 @dataclass(frozen=True)
@@ -80,33 +130,75 @@ class Vocabulary:
     """A tokenizer that can be used inside Spark tasks. Get one from :meth:`load`."""
 
     content: Broadcast
-    eos_token: str
-    eos_id: int
-    size: int
+    special_tokens: tuple[str, ...]
+    pattern: str
+
+    def __post_init__(self):
+        for token in self.special_tokens:
+            if token not in self.special_ids:
+                kind = "end marker" if token == self.eos_token else "special token"
+                raise ValueError(f"the vocabulary has no {kind} {token!r}")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, eos_token: str = EOS_TOKEN) -> "Vocabulary":
-        """Load a ``tokenizer.json`` or a ``.tiktoken`` rank file, which encodes much faster."""
-        content = filesystem.read_bytes(spark, path, MAX_FILE_BYTES)
-        tokenizer = _open(content, eos_token)
+    def load(
+        cls,
+        spark: SparkSession,
+        path: str,
+        eos_token: str = EOS_TOKEN,
+        special_tokens: Sequence[str] = (),
+        pattern: str = BYTE_LEVEL_PATTERN,
+        max_bytes: int = MAX_FILE_BYTES,
+    ) -> "Vocabulary":
+        """Load a ``tokenizer.json``, a SentencePiece model or a ``.tiktoken`` rank file.
+
+        A rank file, the fastest of the three, holds only the merges. ``pattern`` says how it
+        divides text, and ``eos_token`` and then ``special_tokens`` get the ids after its last.
+        """
+        content = filesystem.read_bytes(spark, path, max_bytes)
         ship_package(spark)
-        shared = spark.sparkContext.broadcast(content)
-        return cls(shared, eos_token, tokenizer.eos_id, tokenizer.size)
+        specials = tuple(dict.fromkeys([eos_token, *special_tokens]))
+        return cls(spark.sparkContext.broadcast(content), specials, pattern)
+
+    def with_special_tokens(self, tokens: Iterable[str]) -> "Vocabulary":
+        """The same vocabulary with one id for each of ``tokens``; new ones go at the end."""
+        return replace(self, special_tokens=tuple(dict.fromkeys([*self.special_tokens, *tokens])))
+
+    @property
+    def eos_token(self) -> str:
+        return self.special_tokens[0]
+
+    @property
+    def eos_id(self) -> int:
+        return self.special_ids[self.eos_token]
+
+    @property
+    def special_ids(self) -> dict[str, int]:
+        """The id of every special token, those that the file declares included."""
+        return self._file().special_ids
+
+    @property
+    def size(self) -> int:
+        return self._file().size
 
     def encode(self, texts: Iterable[str], parse_special: bool = True) -> list[Sequence[int]]:
         """The ids of each text."""
-        tokenizer = _open(self.content.value, self.eos_token)
-        return [tokenizer.encode(text, parse_special) for text in texts]
+        file = self._file()
+        return [file.encode(text, parse_special) for text in texts]
+
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text, and for each the start and end of the code points that it touches."""
+        return self._file().encode_with_offsets(text)
 
     def decode(
         self, sequences: Iterable[np.ndarray | None], skip_special: bool = True
     ) -> list[str | None]:
         """The text of each sequence, leaving out ids that the vocabulary lacks."""
-        tokenizer = _open(self.content.value, self.eos_token)
-        return [
-            None if ids is None else tokenizer.decode(self._known(ids), skip_special)
-            for ids in sequences
-        ]
-
-    def _known(self, ids: np.ndarray) -> np.ndarray:
-        return ids[(ids >= 0) & (ids < self.size)].astype(np.int64)
+        file = self._file()
+
+        def known(ids: np.ndarray) -> np.ndarray:
+            return ids[(ids >= 0) & (ids < file.size)].astype(np.int64)
+
+        return [None if ids is None else file.decode(known(ids), skip_special) for ids in sequences]
+
+    def _file(self) -> _File:
+        return _open(self.content.value, self.special_tokens, self.pattern)
