@@ -1,6 +1,5 @@
 """Strict JSON parsing. Left to itself, Spark accepts single quotes, NaN and trailing text."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -16,8 +15,8 @@ STRICT_OPTIONS = {
 
 _ERROR = "_parse_error"
 _STRING = r'"((?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+)"'
-_DECIMAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][-+]?\d++)?"
-_STARTS_WITH_SCALAR = rf"^[ \t\r\n]*+(?:-?[0-9]|true|false|null|{_STRING})"
+_NO_STRING = r'(?s)\A(?:-?\d[\d.E-]*+|"?-?Infinity"?|\[.*]|\{.*})\z'
+_KEY_BEFORE_NO_STRING = r'[^\\]"\s*+:\s*+[-\d\[{]'
 
 
 def first_character(text: Column) -> Column:
@@ -29,32 +28,25 @@ def sole_value(text: Column, data_type: str) -> Column:
     """The text parsed as ``data_type`` if it is exactly one valid JSON value, otherwise null.
 
     The text is tried inside an array and inside an object. No remainder after its first value can
-    be valid in both, and the first try only skims the text.
+    be valid in both, and the first try only skims the text. Valid JSON beyond the parser's limits
+    also gives null, so ``exact_json`` has the last word on what is refused here.
     """
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
     return F.when(alone, _first_object(wrapped, f"value {data_type}")["value"])
 
 
-def starts_with_value(text: Column) -> Column:
-    """Whether the text begins with a complete JSON value of any type, whatever follows it."""
-    opening = first_character(text)
-    return (
-        F.when(opening == "[", F.from_json(text, "array<string>", STRICT_OPTIONS).isNotNull())
-        .when(opening == "{", _first_object(text, "value string").isNotNull())
-        .otherwise(text.rlike(_STARTS_WITH_SCALAR))
-    )
+def may_be_respelled(records: Column, keys: Sequence[str], text: Column) -> Column:
+    """Whether a field of the records may come from a number, array or object in the text.
 
+    ``from_json`` writes those anew: 3.10 as 3.1, -0 as 0, or 12345678.5 as 1.23456785E7.
+    """
 
-def looks_like_double(value: Column) -> Column:
-    """Whether ``from_json`` may have made this string from a decimal number, by way of a double."""
-    return (F.octet_length(value) <= 32) & value.rlike(r'^"?-?(?:\d+\.\d|Infinity)')
-
+    def has_suspect(record: Column) -> Column:
+        return F.exists(F.array(*(record[key] for key in keys)), lambda v: v.rlike(_NO_STRING))
 
-def quote_decimals(text: Column, keys: Sequence[str]) -> Column:
-    """Put the decimal numbers under these keys, at any depth, in quotes."""
-    names = "|".join(map(re.escape, keys))
-    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_DECIMAL})', '$1"$2"')
+    suspect = F.coalesce(F.exists(records, has_suspect), F.lit(False))
+    return suspect & text.rlike(_KEY_BEFORE_NO_STRING)
 
 
 def marked_values(text: Column, keys: Sequence[str]) -> Column:

@@ -1,19 +1,10 @@
 """Instruction records out of JSON text that is held in a column: single lines or whole uploads."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tuneprep.functions.strict_json import (
-    STRICT_OPTIONS,
-    first_character,
-    looks_like_double,
-    quote_decimals,
-    sole_value,
-    starts_with_value,
-)
+from tuneprep.functions.exact_json import exact_records
+from tuneprep.functions.strict_json import first_character, may_be_respelled, sole_value
 from tuneprep.operators.layout import with_column_once
 from tuneprep.schemas import FIELDS, RECORD
 
@@ -31,10 +22,13 @@ def parse_lines(lines: DataFrame, col: str = "line") -> DataFrame:
     fields and its text in ``corrupt_line``. Works on streams too.
     """
     line = F.col(col)
-    parsed = with_column_once(lines.where(line.rlike(r"[^ \t]")), "_raw", sole_value(line, _RECORD))
-    record = F.inline(_with_decimals_as_written(F.array("_raw"), line))
-    corrupt_line = F.when(F.col("_raw").isNull(), line).alias("corrupt_line")
-    return parsed.select(*lines.drop(col).columns, record, corrupt_line)
+    parsed = _parse(lines.where(line.rlike(r"[^ \t]")), line, F.array(sole_value(line, _RECORD)))
+    exact = F.when(F.col("_exact.status") == "single_object", F.col("_exact.records"))
+    record = F.get(F.coalesce("_ordinary", exact), 0)
+    fields = [record[name].alias(name) for name in FIELDS]
+    corrupt_line = F.when(record.isNull(), line).alias("corrupt_line")
+    row = F.inline(F.array(F.struct(*fields, corrupt_line)))
+    return parsed.select(*lines.drop(col).columns, row)
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -50,35 +44,16 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     ``malformed``      cut off or no JSON                                        none
     ``empty``          null or white space                                       none
     =================  ========================================================  ===========
-
-    Only the files that are not sound are parsed again to find out what is wrong with them.
     """
-    content, opening = F.col("content"), first_character(F.col("content"))
-    whole_file = F.when(opening == "{", F.array(sole_value(content, _RECORD))).otherwise(
+    content, is_object = F.col("content"), first_character(F.col("content")) == "{"
+    whole_file = F.when(is_object, F.array(sole_value(content, _RECORD))).otherwise(
         sole_value(content, _RECORDS)
     )
-    parsed = with_column_once(uploads, "_whole", whole_file)
-
-    sound = _only_objects(F.col("_whole"))
-    first_value = F.from_json(content, _RECORDS, STRICT_OPTIONS)
-    status = (
-        F.when(sound, F.when(opening == "{", "single_object").otherwise("ok"))
-        .when(content.isNull() | (opening == ""), "empty")
-        .when(~starts_with_value(content), "malformed")
-        .when(_only_objects(first_value), "trailing")
-        .otherwise("not_records")
-    )
-    records = (
-        F.when(sound, F.col("_whole"))
-        .when(F.col("status") == "trailing", first_value)
-        .otherwise(F.array())
-    )
-    return (
-        with_column_once(parsed, "status", status)
-        .withColumn("records", records)
-        .withColumn("records", _with_decimals_as_written(F.col("records"), content))
-        .drop("content", "_whole")
-    )
+    ordinary = F.when(content.isNull(), "empty").when(is_object, "single_object").otherwise("ok")
+    status = F.coalesce("_exact.status", ordinary).alias("status")
+    records = F.coalesce("_exact.records", "_ordinary", F.array()).alias("records")
+    row = F.inline(F.array(F.struct(status, records)))
+    return _parse(uploads, content, whole_file).select(*uploads.drop("content").columns, row)
 
 
 def is_sound() -> Column:
@@ -111,26 +86,15 @@ def explode_records(parsed: DataFrame) -> DataFrame:
     return rows.select(*others, "ordinal", "_record.*").hint("rebalance", "file_id", "ordinal")
 
 
-def _only_objects(records: Column) -> Column:
-    return F.forall(records, lambda record: record.isNotNull())
-
+def _parse(df: DataFrame, text: Column, records: Column) -> DataFrame:
+    """Add the JVM's ``records`` as ``_ordinary`` where they are sure to be right, else ``_exact``.
 
-def _with_decimals_as_written(records: Column, text: Column) -> Column:
-    """Undo how ``from_json`` respells numbers: 3.10 as 3.1, or 12345678.5 as 1.23456785E7.
-
-    The few texts with such a field are parsed once more, with their numbers in quotes.
+    So only texts that are refused, or that have a field which is no string, are read in Python.
     """
 
-    def mend(record: Column, quoted: Column) -> Column:
-        fields = [
-            F.when(looks_like_double(record[name]), quoted[name]).otherwise(record[name])
-            for name in FIELDS
-        ]
-        return F.struct(*fields).cast(_RECORD)
-
-    def has_double(record: Column) -> Column:
-        return reduce(or_, (looks_like_double(record[name]) for name in FIELDS))
+    def is_sure(found: Column) -> Column:
+        only_objects = F.forall(found, lambda record: record.isNotNull())
+        return only_objects & ~may_be_respelled(found, FIELDS, text)
 
-    parsed_again = F.from_json(quote_decimals(text, FIELDS), _RECORDS, STRICT_OPTIONS)
-    mended = F.zip_with(records, parsed_again, mend)
-    return F.when(F.exists(records, has_double), mended).otherwise(records)
+    parsed = with_column_once(df, "_ordinary", F.get(F.filter(F.array(records), is_sure), 0))
+    return parsed.withColumn("_exact", exact_records(F.when(F.isnull("_ordinary"), text), FIELDS))

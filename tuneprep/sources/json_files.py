@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
+from tuneprep.functions.exact_json import exact_records
 from tuneprep.functions.strict_json import STRICT_OPTIONS
 from tuneprep.operators.parsing import parse_lines
 from tuneprep.schemas import RECORD, REQUEST
 
+_REFUSED = "_refused_file"
+
 
 def read_json_records(
     spark: SparkSession,
@@ -20,11 +24,28 @@ def read_json_records(
     Only a file's first JSON value is read. A broken file becomes a single row of nulls, or an
     error with ``mode="FAILFAST"``. ``file_column`` adds the path of each row's file.
 
-    One file is one task. Deliver large inputs as many files or as JSON Lines.
+    One file is one task. Deliver large inputs as many files or as JSON Lines. A file that Spark's
+    parser refuses is read once more, without that parser's limits, before it counts as broken.
     """
-    reader = spark.read.schema(schema).options(**STRICT_OPTIONS)
-    records = reader.json(path, multiLine=True, mode=mode, recursiveFileLookup=True)
-    return records.withColumn(file_column, F.col("_metadata.file_path")) if file_column else records
+    record = StructType.fromDDL(schema)
+    reader = spark.read.schema(f"{schema}, {_REFUSED} string").options(**STRICT_OPTIONS)
+    rows = reader.json(
+        path, multiLine=True, recursiveFileLookup=True, columnNameOfCorruptRecord=_REFUSED
+    ).select("*", F.col("_metadata.file_path").alias("_file"))
+
+    if_broken = {
+        "PERMISSIVE": F.array(F.lit(None).cast(record)),
+        "DROPMALFORMED": F.array(),
+        "FAILFAST": F.raise_error(F.concat(F.lit("MALFORMED_RECORD in "), "_file")),
+    }
+    records = (
+        F.when(F.isnull("_exact.status"), F.array(F.struct(*record.names)))
+        .when(F.col("_exact.status").isin("malformed", "not_records"), if_broken[mode.upper()])
+        .otherwise(F.col("_exact.records").try_cast(ArrayType(record)))
+    )
+    file = [F.col("_file").alias(file_column)] if file_column else []
+    read_again = rows.withColumn("_exact", exact_records(F.col(_REFUSED), record.names))
+    return read_again.select(F.inline(records), *file)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
