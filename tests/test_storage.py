@@ -1,25 +1,24 @@
-"""Scratch space in the shared folder, and tables that are updated in place."""
+"""Scratch space in the shared folder, and tables that are updated by appending."""
 
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 from tuneprep.sources import filesystem, scratch
-from tuneprep.sources.bucketed import BucketedTable
+from tuneprep.sources.latest import LatestTable
 
 SCHEMA = "key int, version int, value string"
 
 
-def table_at(spark, path, buckets=4):
-    return BucketedTable(spark, str(path), SCHEMA, F.col("key"), buckets)
+def table_at(spark, path):
+    return LatestTable(spark, str(path), SCHEMA, ["key"], ["version"])
 
 
 def upsert(table, *rows):
-    table.upsert(frame(table.spark, rows, SCHEMA), ["key"], ["version"])
+    table.upsert(frame(table.spark, rows, SCHEMA))
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
@@ -43,39 +42,36 @@ def test_a_file_over_the_size_limit_is_not_read(spark, tmp_path):
         filesystem.read_bytes(spark, str(tmp_path / "big"), max_bytes=4)
 
 
-def test_the_greatest_version_wins_and_other_buckets_are_left_alone(spark, tmp_path):
+def test_the_greatest_version_wins_and_earlier_files_are_left_alone(spark, tmp_path):
     table = table_at(spark, tmp_path)
+    assert table.read().isEmpty()
     upsert(table, (0, 5, "new"), (4, 1, "neighbour"), (1, 1, "elsewhere"), (None, 1, "no key"))
-    elsewhere = set((tmp_path / "bucket=1").iterdir())
-    upsert(table, (0, 4, "late"), (None, 2, "updated"), (-2, 1, "added"))
+    earlier = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    upsert(table, (0, 4, "late"), (None, 2, "updated"), (-2, 1, "added"), (0, 5, "new"))
+    table.compact_if_doubled()
 
-    assert set((tmp_path / "bucket=1").iterdir()) == elsewhere
+    assert {file: file.stat().st_mtime_ns for file in earlier} == earlier
     assert_same_rows(
         table.read().select("key", "value"),
         [(0, "new"), (4, "neighbour"), (1, "elsewhere"), (None, "updated"), (-2, "added")],
     )
 
 
-def test_an_update_that_stopped_half_way_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+def test_a_compaction_that_stopped_half_way_loses_nothing(spark, tmp_path, monkeypatch):
     table = table_at(spark, tmp_path)
-    upsert(table, (0, 1, "old"), (4, 1, "neighbour"))
+    upsert(table, (0, 1, "old"), (0, 2, "new"), (4, 1, "neighbour"))
 
-    def lose_the_bucket_and_stop(_table):
-        for file in (tmp_path / "bucket=0").iterdir():
-            file.unlink()
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BucketedTable, "_publish", lose_the_bucket_and_stop)
-        upsert(table, (0, 2, "new"))
-    with pytest.raises(RuntimeError, match="unfinished"):
-        table.read()
-
+        patch.setattr(filesystem, "write_bytes", stop)
+        table.compact()
     upsert(table, (1, 1, "next"))
-    assert_same_rows(table.read(), [(0, 2, "new"), (4, 1, "neighbour"), (1, 1, "next")])
-
+    for _ in range(2):
+        table.compact_if_doubled(min_bytes=0)
 
-def test_the_number_of_buckets_cannot_change(spark, tmp_path):
-    upsert(table_at(spark, tmp_path, buckets=4), (5, 1, "a"))
-    with pytest.raises(ValueError, match="4 buckets"):
-        upsert(table_at(spark, tmp_path, buckets=8), (5, 2, "b"))
+    latest = [(0, 2, "new"), (4, 1, "neighbour"), (1, 1, "next")]
+    assert_same_rows(table.read(), latest)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "rows-1")), latest)
+    assert spark.read.parquet(str(tmp_path / "rows-0")).isEmpty()

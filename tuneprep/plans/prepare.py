@@ -17,6 +17,7 @@ from tuneprep.operators.splits import random_split, stable_split
 from tuneprep.schemas import LENGTHS
 from tuneprep.sources import datasets, filesystem, scratch
 from tuneprep.sources.json_files import read_json_lines, read_json_records
+from tuneprep.sources.tables import save_table
 
 CORRUPT = "corrupt"
 
@@ -50,7 +51,8 @@ def prepare_dataset(
     """Prepare JSON array files, replacing the splits and the report under ``output``.
 
     Such files are read whole, so they make countless tiny tasks and a few huge ones. The records
-    are rebalanced, but only after the draw, which must see them in the order of their files.
+    are rebalanced after the draw, which must see them in the order of their files, and before
+    their words are counted.
     """
 
     def split_and_rebalance(records: DataFrame) -> DataFrame:
@@ -70,6 +72,13 @@ def prepare_dataset_from_lines(
     return _prepare(read_json_lines(spark, source), output, splitter, max_words)
 
 
+def export_rejected_records(
+    records: DataFrame, output: str, max_words: int = MAX_OUTPUT_WORDS
+) -> DataFrame:
+    """Replace and return the table at ``output``: what preparation drops, unchanged, and why."""
+    return save_table(cleaning.rejected_records(records, max_words), output)
+
+
 def route_records(raw: DataFrame, splitter: Splitter, max_words: int) -> DataFrame:
     """Clean and measure every row, and add its ``destination``: a split, or why it has none."""
     reason = cleaning.rejection_reason(too_long=F.col("output_len") > max_words)
@@ -79,8 +88,8 @@ def route_records(raw: DataFrame, splitter: Splitter, max_words: int) -> DataFra
     return (
         raw.transform(cleaning.trim_fields)
         .transform(cleaning.fill_missing_input)
-        .transform(cleaning.add_length_features)
         .transform(splitter)
+        .transform(cleaning.add_length_features)
         .withColumn("destination", destination)
         .drop("split")
     )
@@ -117,7 +126,9 @@ def _prepare(raw: DataFrame, output: str, splitter: Splitter, max_words: int) ->
         ]
         if "corrupt_line" in raw.columns:
             log.info("Setting %d corrupt lines aside", counts.corrupt)
-            writes.append(partial(_write_corrupt_lines, rows, output))
+            writes.append(partial(_write_corrupt_lines, corrupt_rows(rows), output))
+        elif filesystem.exists(raw.sparkSession, _corrupt_lines_folder(output)):
+            writes.append(partial(_write_corrupt_lines, rows.select(F.lit("")).limit(0), output))
         run_together(raw.sparkSession, writes)
     log.info("Split sizes: %s", counts.splits)
     return counts
@@ -132,9 +143,12 @@ def _count(routed: DataFrame) -> PreparationCounts:
     return PreparationCounts(corrupt, sum(sizes.values()), cleaned, kept, splits)
 
 
-def _write_corrupt_lines(routed: DataFrame, output: str) -> None:
-    folder = filesystem.join(output, datasets.CORRUPT_LINES_FOLDER)
-    corrupt_rows(routed).write.mode("overwrite").text(folder)
+def _corrupt_lines_folder(output: str) -> str:
+    return filesystem.join(output, datasets.CORRUPT_LINES_FOLDER)
+
+
+def _write_corrupt_lines(lines: DataFrame, output: str) -> None:
+    lines.write.mode("overwrite").text(_corrupt_lines_folder(output))
 
 
 def _write_report(prepared: DataFrame, output: str) -> None:

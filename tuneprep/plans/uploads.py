@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneprep.defaults import MAX_OUTPUT_WORDS
-from tuneprep.functions.times import utc_day_number
 from tuneprep.operators.cleaning import kept_records
 from tuneprep.operators.formatting import add_prompt_text, select_training_columns
+from tuneprep.operators.layout import broadcast_if_small
 from tuneprep.operators.parsing import explode_records, is_sound, parse_uploads
 from tuneprep.operators.splits import stable_split
 from tuneprep.schemas import PREPARED
 from tuneprep.sources import filesystem, scratch
-from tuneprep.sources.bucketed import BucketedTable
 from tuneprep.sources.json_files import write_json_lines
-from tuneprep.sources.tables import not_yet_stored
+from tuneprep.sources.latest import LatestTable
+from tuneprep.sources.tables import not_yet_stored, read_if_written
 
 LINES_FOLDER = "lines"
 RECORDS_FOLDER = "records"
 REJECTED_FOLDER = "rejected_uploads"
+SEEN_FOLDER = "seen_uploads"
+WINNERS_FOLDER = "winners"
 
-_DAYS_IN_A_CENTURY = 36_525
 _UPLOAD = ("path", "file_id", "uploaded_at")
-_STORED_SCHEMA = f"path string, file_id bigint, uploaded_at timestamp, split string, {PREPARED}"
+_VERSION = ("uploaded_at", "file_id")
+_RECORDS_SCHEMA = f"path string, file_id bigint, split string, {PREPARED}, load int"
+_WINNERS_SCHEMA = "path string, uploaded_at timestamp, file_id bigint, load int"
 
 log = logging.getLogger(__name__)
 
@@ -40,74 +43,86 @@ def convert_arrays_to_lines(uploads: DataFrame, output: str) -> DataFrame:
         return write_json_lines(records, filesystem.join(output, LINES_FOLDER))
 
 
-def refresh_splits(
-    load: DataFrame, root: str, shards: int = 1, max_words: int = MAX_OUTPUT_WORDS
-) -> int:
+def refresh_splits(load: DataFrame, root: str, max_words: int = MAX_OUTPUT_WORDS) -> int:
     """Merge a load of uploads into the splits stored under ``root``; returns the paths changed.
 
     A path's newest sound upload replaces all its records, so loads may come in any order and any
     number of times. Broken uploads displace nothing and are listed in ``rejected_uploads/``.
 
-    Records are stored by the day of their upload. A load rewrites only its own days and those of
-    the uploads it displaces, and prepares no stored record again. ``shards`` divides each day by
-    path, so that one new upload of an old file rewrites less; the first load fixes it.
+    An upload that was seen before is not parsed, and no stored record is read or rewritten. New
+    records go to a folder of their own, and count once ``winners/`` names their upload and that
+    folder. Uploads are marked as seen last, so a stopped load is finished by applying it again.
     """
-    table = _stored_table(load.sparkSession, root, shards)
-    table.open_for_update()
-    with scratch.staged(parse_uploads(load), "uploads") as parsed:
-        folder = filesystem.join(root, REJECTED_FOLDER)
-        not_yet_stored(_rejected(parsed), folder, "file_id").write.mode("append").parquet(folder)
+    seen, rejected = (filesystem.join(root, name) for name in (SEEN_FOLDER, REJECTED_FOLDER))
+    if filesystem.exists(load.sparkSession, seen):
+        unseen = not_yet_stored(load.select("file_id"), seen, "file_id")
+        load = load.join(broadcast_if_small(unseen), "file_id", "left_semi")
 
+    with scratch.staged(parse_uploads(load), "uploads") as parsed:
+        if parsed.isEmpty() and filesystem.exists(load.sparkSession, seen):
+            return 0
+        unlisted = not_yet_stored(_rejected(parsed), rejected, "file_id")
+        unlisted.write.mode("append").parquet(rejected)
         sound = parsed.where(is_sound()).select(*_UPLOAD, "records")
-        with scratch.staged(_winners(sound, table.read()), "winners") as winners:
-            changed = winners.count()
-            if changed:
+        stored = _winners(load.sparkSession, root).read()
+        with scratch.staged(_newer_than_stored(sound, stored), "winners") as winners:
+            if changed := winners.count():
                 records = explode_records(sound.join(winners, "file_id", "left_semi"))
                 prepared = add_prompt_text(stable_split(kept_records(records, max_words)))
-                fresh = select_training_columns(prepared, keep=[*_UPLOAD, "split"])
-                _replace_paths(table, winners, fresh)
+                rows = select_training_columns(prepared, keep=["path", "file_id", "split"])
+                _add_load(root, winners, rows)
+        parsed.select("file_id").write.mode("append").parquet(seen)
     log.info("Replaced the records of %d paths in %s", changed, root)
     return changed
 
 
 def read_refreshed_splits(spark: SparkSession, root: str) -> DataFrame:
     """What :func:`refresh_splits` has stored: ``path, file_id, split`` and the seven columns."""
-    return _stored_table(spark, root).read().where(F.col("split").isNotNull()).drop("uploaded_at")
+    records = read_if_written(spark, filesystem.join(root, RECORDS_FOLDER), _RECORDS_SCHEMA)
+    current = records.join(_winners(spark, root).read(), ["file_id", "load"], "left_semi")
+    return current.select(*records.drop("load").columns)
 
 
-def _stored_table(spark: SparkSession, root: str, shards: int = 1) -> BucketedTable:
-    """The records, and a *receipt* for every upload that has ever won: a row without a split.
-
-    Receipts let an upload outrank older ones even if none of its records was kept.
-    """
-    place = utc_day_number("uploaded_at") * shards + F.pmod(F.xxhash64("path"), F.lit(shards))
-    folder = filesystem.join(root, RECORDS_FOLDER)
-    return BucketedTable(spark, folder, _STORED_SCHEMA, place, _DAYS_IN_A_CENTURY * shards)
+def compact_refreshed_splits(spark: SparkSession, root: str) -> None:
+    """Free the space of displaced records. It may stop anywhere, but must not overlap a load."""
+    earlier, winners = _loads(spark, root), _winners(spark, root)
+    with scratch.staged(winners.read(), "winners") as current:
+        _add_load(root, current, read_refreshed_splits(spark, root))
+    winners.compact()
+    no_records = spark.createDataFrame([], _RECORDS_SCHEMA).drop("load").limit(0)
+    for number in earlier:
+        no_records.write.mode("overwrite").parquet(_load_folder(root, number))
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(~is_sound()).select(*_UPLOAD, "status")
 
 
-def _winners(uploads: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each path's newest upload if it is newer than the stored one, whose time is ``displaces``.
+def _winners(spark: SparkSession, root: str) -> LatestTable:
+    """Each path's newest upload, even one without records, and the load that holds its records."""
+    folder = filesystem.join(root, WINNERS_FOLDER)
+    return LatestTable(spark, folder, _WINNERS_SCHEMA, ["path"], [*_VERSION, "load"])
 
-    Of two uploads at the same time, the one with the higher id is the newer.
-    """
-    version = F.struct("uploaded_at", "file_id")
-    offered = uploads.groupBy("path").agg(F.max(version).alias("new"))
-    receipts = stored.where(F.col("split").isNull()).join(offered, "path", "left_semi")
+
+def _newer_than_stored(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each path's newest upload, unless the stored one is as new. The higher id breaks a tie."""
+    offered = uploads.groupBy("path").agg(F.max(F.struct(*_VERSION)).alias("new"))
     return (
-        offered.join(receipts.groupBy("path").agg(F.max(version).alias("old")), "path", "left")
+        offered.join(stored.select("path", F.struct(*_VERSION).alias("old")), "path", "left")
         .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        .select("path", "new.*", F.col("old.uploaded_at").alias("displaces"))
+        .select("path", "new.*")
     )
 
 
-def _replace_paths(table: BucketedTable, winners: DataFrame, records: DataFrame) -> None:
-    receipts = winners.select(*_UPLOAD)
-    displaced = winners.select("path", F.col("displaces").alias("uploaded_at")).dropna()
-    nearby = table.rows_near(receipts.drop("file_id").unionByName(displaced))
-    outdated = (nearby["path"] == displaced["path"]) & nearby["split"].isNotNull()
-    remaining = nearby.join(displaced, outdated, "left_anti").unionByName(records)
-    table.replace_buckets(remaining.unionByName(receipts, allowMissingColumns=True))
+def _add_load(root: str, winners: DataFrame, records: DataFrame) -> None:
+    number = max(_loads(records.sparkSession, root), default=0) + 1
+    records.write.parquet(_load_folder(root, number))
+    _winners(records.sparkSession, root).upsert(winners.withColumn("load", F.lit(number)))
+
+
+def _loads(spark: SparkSession, root: str) -> list[int]:
+    return filesystem.numbered(spark, filesystem.join(root, RECORDS_FOLDER), "load=")
+
+
+def _load_folder(root: str, number: int) -> str:
+    return filesystem.join(root, RECORDS_FOLDER, f"load={number}")

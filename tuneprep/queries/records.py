@@ -6,6 +6,7 @@ from tuneprep.defaults import EOS_TOKEN
 from tuneprep.functions import text
 from tuneprep.operators import cleaning, formatting
 from tuneprep.operators.conversations import conversation_records
+from tuneprep.plans.prepare import export_rejected_records
 from tuneprep.queries.inputs import prepared
 from tuneprep.queries.sql import (
     LENGTHS_SQL,
@@ -16,7 +17,7 @@ from tuneprep.queries.sql import (
 )
 from tuneprep.schemas import FIELDS, LENGTHS
 from tuneprep.sources import scratch
-from tuneprep.sources.tables import load_table, save_table
+from tuneprep.sources.tables import load_table
 
 DROP_BLANK_REQUIRED_SQL = """
 SELECT record_id, instruction, input, output FROM instruction_records
@@ -98,8 +99,8 @@ FROM instruction_records ANTI JOIN kept USING (record_id)
 
 def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the dropped records whole, for their suppliers to repair, and list the reasons."""
-    rejected = cleaning.rejected_records(load_table(spark, sf_dir, "instruction_records"))
-    stored = save_table(rejected, scratch.new_folder(spark, "rejected"))
+    records = load_table(spark, sf_dir, "instruction_records")
+    stored = export_rejected_records(records, scratch.new_folder(spark, "rejected"))
     return stored.select("record_id", "source", "reason", "output_len")
 
 

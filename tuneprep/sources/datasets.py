@@ -24,11 +24,23 @@ def checked_split() -> Column:
 def write_splits(df: DataFrame, root: str, mode: str = "overwrite") -> None:
     """Write each row to the folder that its ``split`` column names; the column is not stored.
 
-    ``df`` is computed once, and completely, before any folder is touched. So a failing input
-    leaves the old splits alone, and no row can land in two of them.
+    ``df`` is written once, and completely, beside the splits; then its files are moved into them.
+    So a failing input leaves the old splits alone, and no row can land in two of them. ``mode`` is
+    ``overwrite``, ``append`` or ``error``.
     """
-    with scratch.staged(df.withColumn("split", checked_split()), "splits", ["split"]) as rows:
-        publish_splits(rows, root, mode)
+    if mode not in ("overwrite", "append", "error"):
+        raise ValueError(f"unknown mode {mode!r}")
+    spark, checked = df.sparkSession, df.withColumn("split", checked_split())
+
+    def publish(written: str, name: str) -> None:
+        folder = filesystem.join(root, name)
+        no_rows = spark.createDataFrame([], df.drop("split").schema).limit(0)
+        no_rows.write.mode(mode).parquet(folder)
+        filesystem.move_files(spark, filesystem.join(written, f"split={name}"), folder)
+
+    with scratch.temporary_folder(spark, "splits", parent=root) as written:
+        checked.write.mode("append").partitionBy("split").parquet(written)
+        run_together(spark, [partial(publish, written, name) for name in SPLITS])
 
 
 def publish_splits(stored: DataFrame, root: str, mode: str = "overwrite") -> None:

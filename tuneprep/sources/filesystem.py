@@ -49,3 +49,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = locate(spark, path)
     with closing(system.create(location)) as stream:
         stream.write(bytearray(content))
+
+
+def numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers of a folder's entries that are named ``prefix`` and a number."""
+    system, location = locate(spark, folder)
+    entries = system.listStatus(location) if system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder, if it exists, into another on the same file system."""
+    system, location = locate(spark, source)
+    for entry in system.listStatus(location) if system.exists(location) else []:
+        _, destination = locate(spark, join(target, entry.getPath().getName()))
+        if not system.rename(entry.getPath(), destination):
+            raise OSError(f"cannot move {entry.getPath()} to {target}")

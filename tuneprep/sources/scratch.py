@@ -24,9 +24,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder with a new name in the shared folder; it ends with the application."""
-    path = filesystem.join(shared_folder(spark), f"tuneprep-{label}-{uuid.uuid4().hex}")
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """Make a new, empty folder, by default in the shared one; it ends with the application."""
+    path = filesystem.join(parent or shared_folder(spark), f"tuneprep-{label}-{uuid.uuid4().hex}")
     system, location = filesystem.locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
@@ -39,11 +39,18 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for large rows: their folder is freed when the block ends."""
-    folder = new_folder(df.sparkSession, label)
+def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """A :func:`new_folder` that is freed when the block ends."""
+    folder = new_folder(spark, label, parent)
     try:
-        yield save_table(df, folder, partition_by)
+        yield folder
     finally:
-        system, location = filesystem.locate(df.sparkSession, folder)
+        system, location = filesystem.locate(spark, folder)
         system.delete(location, True)
+
+
+@contextmanager
+def staged(df: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for large rows: their folder is freed when the block ends."""
+    with temporary_folder(df.sparkSession, label) as folder:
+        yield save_table(df, folder, partition_by)

@@ -33,6 +33,13 @@ def save_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, which has no rows until it is first written."""
+    if filesystem.exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def not_yet_stored(df: DataFrame, path: str, key: str) -> DataFrame:
     """The rows of ``df`` whose key the table at ``path`` lacks; all of them if there is no table.
 

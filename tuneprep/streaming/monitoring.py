@@ -5,7 +5,6 @@ one row per histogram bucket, or per day and source.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tuneprep.defaults import MAX_OUTPUT_WORDS
@@ -13,12 +12,11 @@ from tuneprep.functions.times import utc_date
 from tuneprep.operators.cleaning import kept_records
 from tuneprep.operators.report import length_profile, report_from_profile
 from tuneprep.operators.statistics import stage_counts
-from tuneprep.sources.bucketed import BucketedTable
 from tuneprep.sources.datasets import write_eda_report
+from tuneprep.sources.latest import LatestTable
 from tuneprep.streaming.launch import start
 
 _COUNTS_SCHEMA = "day date, source string, loaded bigint, cleaned bigint, kept bigint"
-_MONTHS_IN_A_CENTURY = 1200
 
 
 def stream_eda_report(
@@ -47,15 +45,15 @@ def stream_stage_counts(
     """Maintain :func:`daily_counts`: the stage counts by UTC day of ``created_at`` and source."""
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        # Counts only grow, so of two rows for one key the larger is the newer.
-        daily_counts(changed.sparkSession, output).upsert(changed, ["day", "source"], ["loaded"])
+        table = daily_counts(changed.sparkSession, output)
+        table.upsert(changed)
+        table.compact_if_doubled()
 
     dated = records.withColumn("day", utc_date("created_at"))
     writer = stage_counts(dated, ["day", "source"], max_words).writeStream.outputMode("update")
     return start(records.sparkSession, writer.foreachBatch(store), checkpoint, interval)
 
 
-def daily_counts(spark: SparkSession, path: str) -> BucketedTable:
-    """The stored counts. A month is a bucket, so a batch rewrites only the months it touches."""
-    month = F.year("day") * 12 + F.month("day")
-    return BucketedTable(spark, path, _COUNTS_SCHEMA, month, _MONTHS_IN_A_CENTURY)
+def daily_counts(spark: SparkSession, path: str) -> LatestTable:
+    """The stored counts. They only grow, so of two rows for one key the larger is the newer."""
+    return LatestTable(spark, path, _COUNTS_SCHEMA, keys=["day", "source"], version=["loaded"])

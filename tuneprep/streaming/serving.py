@@ -11,15 +11,13 @@ from tuneprep.models.sampling import NextTokenModel
 from tuneprep.models.vocabulary import Vocabulary
 from tuneprep.operators.completions import latest_responses
 from tuneprep.operators.requests import answer_requests, validate_requests
-from tuneprep.sources.bucketed import BucketedTable
+from tuneprep.sources.latest import LatestTable
 from tuneprep.streaming.launch import start
 
 _ANSWERS_SCHEMA = (
     "request_id bigint, status string, prompt_tokens int, new_ids array<int>, response string"
 )
 _LATEST_SCHEMA = "prompt_id bigint, output_id bigint, finished_at timestamp, response string"
-_NEIGHBOUR_BITS = 20
-_PROMPT_BUCKETS = 4096
 
 
 def stream_answer_requests(
@@ -57,21 +55,19 @@ def stream_latest_completions(
 ) -> StreamingQuery:
     """Maintain :func:`latest_completions`: each prompt's usable attempt that finished last.
 
-    The stored table is the only state. A late, older attempt loses against the row in it.
+    The stored table is the only state. A batch appends its own winners and reads nothing; a late,
+    older attempt loses when the table is read.
     """
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        latest_completions(batch.sparkSession, output).upsert(
-            latest_responses(batch, vocabulary, stop).drop("model"),
-            keys=["prompt_id"],
-            version=["finished_at", "output_id"],
-        )
+        table = latest_completions(batch.sparkSession, output)
+        table.upsert(latest_responses(batch, vocabulary, stop).drop("model"))
+        table.compact_if_doubled()
 
     writer = outputs.writeStream.foreachBatch(store)
     return start(outputs.sparkSession, writer, checkpoint, interval)
 
 
-def latest_completions(spark: SparkSession, path: str) -> BucketedTable:
-    """The stored responses. Neighbouring prompts, which run together, share a bucket."""
-    neighbourhood = F.xxhash64(F.shiftright("prompt_id", _NEIGHBOUR_BITS))
-    return BucketedTable(spark, path, _LATEST_SCHEMA, neighbourhood, _PROMPT_BUCKETS)
+def latest_completions(spark: SparkSession, path: str) -> LatestTable:
+    """The stored responses."""
+    return LatestTable(spark, path, _LATEST_SCHEMA, ["prompt_id"], ["finished_at", "output_id"])
