@@ -206,6 +206,10 @@ _OUTPUTS = [
 ]
 
 EDGE_ROWS = {
+    "pretrained_model": [
+        (n, 8.0 if n == 50256 else -(n % 5) / 4, [n % 3 - 1.0, n % 7 / 8], [n % 11 / 8, n % 2 - 0.5])
+        for n in range(50257)
+    ],
     "instruction_records": [
         (2**40 + 3 * n, (None, "a", "A", "")[n % 4], at(n * 0.7 - 1) if n % 11 else None, *example)
         for n, example in enumerate(EXAMPLES)

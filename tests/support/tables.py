@@ -18,6 +18,7 @@ _TYPES = {
     "string": pa.string(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<int>": pa.list_(pa.int32()),
+    "array<double>": pa.list_(pa.float64()),
 }
 
 

@@ -5,6 +5,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, tuples
@@ -12,6 +13,7 @@ from tests.support.edge_rows import EDGE_ROWS
 from tests.support.tables import frame
 from tuneprep.models import slot_model
 from tuneprep.models.sampling import Sampling, continue_prompts
+from tuneprep.operators.completions import add_response
 from tuneprep.operators.generation import batch_generate, complete, encode_prompts
 from tuneprep.operators.tokens import tokenize
 from tuneprep.plans import generation as jobs
@@ -101,10 +103,9 @@ def test_a_system_prompt_goes_before_the_template(spark, vocabulary):
     assert ids == plain.encode("Be kind.\n\n" + plain.open_prompt("Greet", None))
 
 
-def test_too_many_weights_and_negative_settings_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(slot_model, "MAX_WEIGHT_ROWS", 10)
+def test_too_many_weights_and_negative_settings_are_refused(spark):
     with pytest.raises(ValueError, match="more than 10 weight rows"):
-        slot_model.load_slot_models(edge_frame(spark, "model_weights"), plain.EOS_ID)
+        slot_model.load_slot_models(edge_frame(spark, "model_weights"), plain.EOS_ID, max_rows=10)
     with pytest.raises(ValueError, match="temperature"):
         Sampling(temperature=-1)
 
@@ -204,3 +205,12 @@ def test_generating_again_leaves_each_row_once(spark, tuned, vocabulary, tmp_pat
     prompts = edge_frame(spark, "prompts")
     first = tuples(jobs.generate_completions(prompts, tuned, vocabulary, str(tmp_path)))
     assert_same_rows(jobs.generate_completions(prompts, tuned, vocabulary, str(tmp_path)), first)
+
+
+def test_a_stop_string_that_is_a_special_token_cuts_the_response(spark, vocabulary):
+    special = vocabulary.with_special_tokens([plain.STOP])
+    texts = frame(spark, [(f"yes{plain.STOP}LEAK",), ("no stop",), (None,)], "text string")
+    outputs = tokenize(texts, special).withColumnRenamed("input_ids", "new_ids")
+    for stop in (plain.STOP, F.lit(plain.STOP)):
+        responses = add_response(outputs, special, stop).select("response", "stopped")
+        assert_same_rows(responses, [("yes", True), ("no stop", False), (None, None)])

@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -13,15 +14,17 @@ from tests.support.factor_models import model_loss, random_model
 from tests.support.tables import frame
 from tuneprep.models import adapters
 from tuneprep.models.factor_model import FactorModel
+from tuneprep.models.finetuning import Tuning, finetune
 from tuneprep.models.gradients import TrainingPairs
 from tuneprep.models.optimizer import Schedule
 from tuneprep.models.pair_counts import count_pairs
-from tuneprep.models.sampling import GREEDY
+from tuneprep.models.sampling import GREEDY, continue_prompts
 from tuneprep.operators.generation import batch_generate
-from tuneprep.plans.training import finetune_language_model
+from tuneprep.plans.training import evaluate_model, finetune_language_model, load_saved_model
 from tuneprep.queries import training as queries
 
 SIZE = 50257
+BATCHED = "input_ids array<int>, batch bigint, step bigint"
 
 
 def pairs_of(sequences) -> Counter:
@@ -100,11 +103,11 @@ def test_the_adapter_beats_its_frozen_base_on_unseen_records(spark, tables, capl
 
 def test_finetuning_saves_a_merged_model_that_generates_what_it_was_taught(spark, tmp_path):
     lesson, base = [0, 5, 2, 7, 1, 39], random_model(40, 24)
-    rows = [(lesson, position // 8) for position in range(200)]
-    training_set = frame(spark, rows, "input_ids array<int>, step bigint")
+    training_set = frame(spark, [(lesson, n // 2, n // 8) for n in range(200)], BATCHED)
 
-    curve = sorted(tuples(finetune_language_model(training_set, base, str(tmp_path))))
-    merged = FactorModel.from_table(spark.read.parquet(str(tmp_path / "model")), base.eos_id)
+    finetune_language_model(training_set, base, str(tmp_path))
+    curve = sorted(tuples(spark.read.parquet(str(tmp_path / "loss_curve"))))
+    merged = load_saved_model(spark, str(tmp_path), base.eos_id)
 
     assert sum(pairs for _, pairs, _, _ in curve) == 200 * 5
     assert curve[0][3] == pytest.approx(model_loss(base, pairs_of([lesson])), rel=1e-6)
@@ -114,9 +117,66 @@ def test_finetuning_saves_a_merged_model_that_generates_what_it_was_taught(spark
     assert batch_generate(prompt, merged, "id", GREEDY).first().output_ids == lesson
 
 
+def test_twice_the_data_takes_twice_the_steps_and_partitions_do_not_matter(spark):
+    sequences = np.random.default_rng(0).integers(0, 40, (160, 6)).tolist()
+    rows = [(ids, n // 2, n // 8) for n, ids in enumerate(sequences)]
+    base, tuning = random_model(40, 4), Tuning(sync_steps=4, workers=3)
+    for steps in (10, 20):
+        model, curve = finetune(frame(spark, rows[: 8 * steps], BATCHED), base, tuning)
+        assert_same_rows(curve.select("step", "pairs"), [(step, 40) for step in range(steps)])
+    again, _ = finetune(frame(spark, rows[::-1], BATCHED).repartition(5), base, tuning)
+    assert np.array_equal(again.up, model.up) and np.array_equal(again.down, model.down)
+
+
+def test_the_tuned_model_beats_its_base_on_validation(spark, tables):
+    base = load_saved_model(spark, tables.path("pretrained_model"), plain.EOS_ID)
+    saved = queries.finetune_language_model(spark, tables.folder)
+    tuned, unseen = FactorModel.from_table(saved, plain.EOS_ID), split_pairs(tables, "validation")
+    assert model_loss(tuned, unseen) < 0.95 * model_loss(base, unseen)
+
+
 def test_finetuning_on_nothing_returns_the_base_model(spark):
     base = random_model(9, 2)
-    assert adapters.finetune(frame(spark, [], "input_ids array<int>, step int"), base) == (base, [])
+    model, curve = finetune(frame(spark, [], BATCHED), base)
+    assert model is base and curve.isEmpty()
+
+
+def test_a_missing_model_fails_clearly(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no model has been saved"):
+        load_saved_model(spark, str(tmp_path / "absent"), plain.EOS_ID)
+
+
+def test_an_adapter_that_cannot_reach_its_bound_fails(spark, word_vocabulary):
+    unpredictable = [([a, b],) for a in range(9) for b in range(9)]
+    sequences = frame(spark, unpredictable, "input_ids array<int>")
+    with pytest.raises(RuntimeError, match="stalls"):
+        adapters.train_low_rank_adapter(sequences, word_vocabulary, schedule=Schedule(1, 0.1))
+
+
+@pytest.mark.parametrize("temperature", [0.0, 0.7])
+def test_drawing_block_by_block_equals_drawing_from_all_logits(temperature):
+    model = random_model(700, 4)
+    methods = {name: getattr(model, name) for name in ("start", "candidates", "advance")}
+    general = SimpleNamespace(**methods, eos_id=model.eos_id, batch_rows=7)
+    arguments = np.arange(20).reshape(-1, 1), np.full(20, temperature), np.arange(20), 50
+    fast, slow = (list(map(list, continue_prompts(m, *arguments))) for m in (model, general))
+    assert fast == slow
+
+
+def test_each_held_out_record_gets_its_exact_loss(spark, tables):
+    model = load_saved_model(spark, tables.path("pretrained_model"), plain.EOS_ID)
+    held_out = [(r, pairs_of([r.ids[:2048]])) for r in plain.kept_records(tables) if r.split != "train"]
+    expected = [(r.id, r.split, pairs.total(), model_loss(model, pairs)) for r, pairs in held_out]
+    assert_same_rows(queries.evaluate_saved_model(spark, tables.folder), expected)
+
+
+def test_the_loss_report_weighs_records_by_their_pairs(spark, word_vocabulary, tmp_path):
+    texts = frame(spark, [("test", "a b c"), ("test", "d")], "split string, text string")
+    model = random_model(9, 2)
+    evaluate_model(texts, model, word_vocabulary, str(tmp_path))
+    loss = model_loss(model, pairs_of([[0, 1, 2, 8], [3, 8]]))
+    report = spark.read.json(str(tmp_path / "loss_report"))
+    assert_same_rows(report.select("pairs", "loss", "perplexity"), [(4, loss, np.exp(loss))])
 
 
 def test_the_rate_warms_up_and_then_falls():
@@ -132,6 +192,6 @@ def test_oversized_and_incomplete_models_are_refused(spark, word_vocabulary):
 
 
 def test_sequences_from_a_larger_vocabulary_are_refused(spark):
-    training_set = frame(spark, [([1, 9], 0)], "input_ids array<int>, step int")
+    training_set = frame(spark, [([1, 9], 0, 0)], BATCHED)
     with pytest.raises(ValueError, match="vocabulary of 9"):
-        adapters.finetune(training_set, random_model(9, 2))
+        finetune(training_set, random_model(9, 2))

@@ -8,14 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneprep import defaults
-from tuneprep.models.factor_model import FactorModel
+from tuneprep.models.finetuning import Tuning
 from tuneprep.models.sampling import NextTokenModel, Sampling
 from tuneprep.models.slot_model import load_slot_model, load_slot_models
-from tuneprep.models.vocabulary import Vocabulary
+from tuneprep.models.vocabulary import BYTE_LEVEL_PATTERN, Vocabulary
 from tuneprep.operators.parsing import validate_uploads
 from tuneprep.operators.splits import random_split, split_by_instruction, stable_split
 from tuneprep.plans import generation, prepare, training, uploads
 from tuneprep.session import create_session
+from tuneprep.sources import filesystem
+from tuneprep.sources.datasets import read_splits
 from tuneprep.sources.json_files import read_uploads
 from tuneprep.sources.tables import read_table, save_table, stream_table
 from tuneprep.streaming import monitoring, preparation, serving
@@ -28,16 +30,31 @@ _OPTIONS = {
     "split-by": {"choices": _SPLITTERS, "help": "what decides a record's split"},
     "max-words": {"type": int, "default": defaults.MAX_OUTPUT_WORDS, "help": "longest output kept"},
     "strict": {"action": "store_true", "help": "fail on a malformed file"},
-    "shards": {"type": int, "default": 1, "help": "stored partitions per day of uploads"},
+    "compact": {"action": "store_true", "help": "then free the space of displaced records"},
     "split": {"choices": defaults.SPLITS, "default": "train", "help": "split to read"},
-    "vocabulary": {"required": True, "help": "tokenizer.json or .tiktoken file"},
+    "vocabulary": {"required": True, "help": "tokenizer.json, .tiktoken or SentencePiece file"},
     "eos-token": {"default": defaults.EOS_TOKEN, "help": "the vocabulary's end marker"},
+    "special-token": {"action": "append", "default": [], "help": "another one; repeatable"},
+    "split-pattern": {"default": BYTE_LEVEL_PATTERN, "help": "how a .tiktoken file divides text"},
+    "batch-size": {"type": int, "default": defaults.BATCH_SIZE, "help": "records per batch"},
+    "accumulation": {"type": int, "default": defaults.ACCUMULATION, "help": "batches per step"},
+    "epochs": {"type": int, "default": 1, "help": "passes over the records"},
+    "rank": {"type": int, "default": Tuning.rank, "help": "of the adapters"},
+    "alpha": {"type": float, "default": Tuning.alpha, "help": "adapters count alpha / rank times"},
+    "learning-rate": {"type": float, "default": Tuning.learning_rate, "help": "after the warm-up"},
+    "warmup-steps": {"type": int, "default": Tuning.warmup_steps, "help": "of the learning rate"},
+    "weight-decay": {"type": float, "default": Tuning.weight_decay, "help": "of the adapters"},
+    "sync-steps": {"type": int, "default": Tuning.sync_steps, "help": "steps between averagings"},
+    "workers": {"type": int, "help": "tasks that train side by side"},
+    "system-prompt": {"help": "text to put before every prompt"},
+    "stop": {"default": defaults.STOP_TEXT, "help": "string that ends a response"},
+    "tuned-model": {"help": "output of finetune, for the weight set tuned; --weights is its base"},
     "context-length": {"type": int, "default": defaults.CONTEXT_LENGTH, "help": "in tokens"},
     "weights": {"required": True, "help": "Parquet table of model weights"},
     "weight-set": {"default": "tuned", "help": "model to use, if the weights hold several"},
     "temperature": {"type": float, "default": defaults.TEMPERATURE, "help": "0 does not sample"},
     "max-new-tokens": {"type": int, "default": defaults.MAX_NEW_TOKENS, "help": "per prompt"},
-    "seed": {"type": int, "default": defaults.SEED, "help": "seed of the sampling"},
+    "seed": {"type": int, "default": defaults.SEED, "help": "seed of all random choices"},
     "delivered": {"required": True, "help": "Parquet table of the stopped run's outputs"},
     "model": {"required": True, "help": "model name to put in the requests"},
     "served-models": {"required": True, "help": "Parquet table of model settings"},
@@ -46,9 +63,14 @@ _OPTIONS = {
     "interval": {"help": 'keep running, with a batch every e.g. "1 minute"'},
     "files-per-batch": {"type": int, "default": defaults.FILES_PER_BATCH, "help": "at most"},
 }
-_VOCABULARY = ("vocabulary", "eos-token")
-_GENERATION = (*_VOCABULARY, "weights", "weight-set", "temperature", "max-new-tokens", "seed")
-_SERVING = (*_VOCABULARY, "weights", "served-models")
+_VOCABULARY = ("vocabulary", "eos-token", "special-token", "split-pattern")
+_BATCHING = ("batch-size", "accumulation", "epochs", "seed")
+_SCHEDULE = ("learning-rate", "warmup-steps", "weight-decay")
+_TUNING = ("rank", "alpha", *_SCHEDULE, "sync-steps", "workers", "seed")
+_SAMPLING = ("temperature", "max-new-tokens", "seed")
+_FRAMING = ("context-length", "system-prompt", "stop")
+_GENERATION = (*_VOCABULARY, "weights", "weight-set", *_SAMPLING, *_FRAMING)
+_SERVING = (*_VOCABULARY, "weights", "tuned-model", "served-models")
 _STREAM = ("checkpoint", "interval", "files-per-batch")
 
 
@@ -76,37 +98,58 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge new and changed JSON array files into stored splits."""
-    load = read_uploads(spark, args.input)
-    uploads.refresh_splits(load, args.output, args.shards, args.max_words)
+    uploads.refresh_splits(read_uploads(spark, args.input), args.output, args.max_words)
+    if args.compact:
+        uploads.compact_refreshed_splits(spark, args.output)
+
+
+def _rejected(spark: SparkSession, args: Namespace) -> None:
+    """Store the records of a table that preparation drops, unchanged, with the reason."""
+    records = read_table(spark, args.input, "instruction_records")
+    prepare.export_rejected_records(records, args.output, args.max_words)
 
 
 def _training_set(spark: SparkSession, args: Namespace) -> None:
     """Turn a split of a prepared data set into tokenized, shuffled batches."""
-    vocabulary = _vocabulary(spark, args)
     training.build_training_set_from_split(
-        spark, args.input, vocabulary, args.output, args.split, max_len=args.context_length
+        spark,
+        args.input,
+        _vocabulary(spark, args),
+        args.output,
+        args.split,
+        max_len=args.context_length,
+        batching=training.Batching(**_settings(args, _BATCHING)),
     )
 
 
 def _finetune(spark: SparkSession, args: Namespace) -> None:
-    """Tune a factor model for one epoch of a training set and save the merged model."""
-    base = FactorModel.from_table(spark.read.parquet(args.weights), _vocabulary(spark, args).eos_id)
-    training.finetune_language_model(spark.read.parquet(args.input), base, args.output)
+    """Tune a factor model on a training set and save the merged model."""
+    base = training.load_saved_model(spark, args.weights, _vocabulary(spark, args).eos_id)
+    tuning = Tuning(**_settings(args, _TUNING))
+    training.finetune_language_model(spark.read.parquet(args.input), base, args.output, tuning)
+
+
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Measure a saved model's loss on the validation and test splits of a prepared data set."""
+    vocabulary, records = _vocabulary(spark, args), read_splits(spark, args.input)
+    model = training.load_saved_model(spark, args.weights, vocabulary.eos_id)
+    held_out = records.where(records["split"].isin(*defaults.HELD_OUT_SPLITS))
+    training.evaluate_model(held_out, model, vocabulary, args.output, args.context_length)
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
     """Complete a table of prompts."""
     prompts, vocabulary = read_table(spark, args.input, "prompts"), _vocabulary(spark, args)
     model = _model(spark, args, vocabulary)
-    generation.generate_completions(prompts, model, vocabulary, args.output, _sampling(args))
+    generation.generate_completions(prompts, model, vocabulary, args.output, **_generating(args))
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Complete only the prompts that a stopped run has left without a response."""
     prompts, vocabulary = read_table(spark, args.input, "prompts"), _vocabulary(spark, args)
     outputs = read_table(spark, args.delivered, "model_outputs")
-    model = _model(spark, args, vocabulary)
-    generation.resume_generation(prompts, outputs, model, vocabulary, args.output, _sampling(args))
+    model, settings = _model(spark, args, vocabulary), _generating(args)
+    generation.resume_generation(prompts, outputs, model, vocabulary, args.output, **settings)
 
 
 def _export_requests(spark: SparkSession, args: Namespace) -> None:
@@ -121,6 +164,18 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
     generation.answer_requests(requests, *_server(spark, args), args.output)
 
 
+def _compare_served(spark: SparkSession, args: Namespace) -> None:
+    """Answer a table of prompts with every served model."""
+    prompts = read_table(spark, args.input, "prompts")
+    generation.compare_served_models(prompts, *_server(spark, args), args.output)
+
+
+def _answer_chats(spark: SparkSession, args: Namespace) -> None:
+    """Reply to the conversations in which the user spoke last."""
+    turns = read_table(spark, args.input, "conversations")
+    generation.answer_open_chats(turns, *_server(spark, args), args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of tables, save its result and show the first rows."""
     query = pkgutil.resolve_name(f"tuneprep.queries.{args.name}")
@@ -163,7 +218,7 @@ def _stream_answer(spark: SparkSession, args: Namespace) -> None:
 def _stream_completions(spark: SparkSession, args: Namespace) -> None:
     """Keep each prompt's latest response while model outputs arrive."""
     serving.stream_latest_completions(
-        _arriving(spark, args, "model_outputs"), _vocabulary(spark, args), *_sink(args)
+        _arriving(spark, args, "model_outputs"), _vocabulary(spark, args), *_sink(args), args.stop
     ).awaitTermination()
 
 
@@ -172,20 +227,24 @@ _COMMANDS = {
     "prepare-lines": (_prepare_lines, ["split-by", "max-words"]),
     "validate": (_validate, ["strict"]),
     "convert": (_convert, []),
-    "refresh": (_refresh, ["shards", "max-words"]),
-    "training-set": (_training_set, [*_VOCABULARY, "split", "context-length"]),
-    "finetune": (_finetune, [*_VOCABULARY, "weights"]),
+    "refresh": (_refresh, ["compact", "max-words"]),
+    "rejected": (_rejected, ["max-words"]),
+    "training-set": (_training_set, [*_VOCABULARY, "split", "context-length", *_BATCHING]),
+    "finetune": (_finetune, [*_VOCABULARY, "weights", *_TUNING]),
+    "evaluate": (_evaluate, [*_VOCABULARY, "weights", "context-length"]),
     "generate": (_generate, _GENERATION),
     "resume": (_resume, [*_GENERATION, "delivered"]),
     "export-requests": (_export_requests, ["model"]),
     "answer": (_answer, _SERVING),
+    "compare-served": (_compare_served, _SERVING),
+    "answer-chats": (_answer_chats, _SERVING),
     "query": (_query, ["name"]),
     "stream-prepare": (_stream_prepare, [*_STREAM, "max-words"]),
     "stream-tokenize": (_stream_tokenize, [*_STREAM, *_VOCABULARY, "max-words", "context-length"]),
     "stream-report": (_stream_report, [*_STREAM, "max-words"]),
     "stream-counts": (_stream_counts, [*_STREAM, "max-words"]),
     "stream-answer": (_stream_answer, [*_STREAM, *_SERVING]),
-    "stream-completions": (_stream_completions, [*_STREAM, *_VOCABULARY]),
+    "stream-completions": (_stream_completions, [*_STREAM, *_VOCABULARY, "stop"]),
 }
 
 
@@ -215,24 +274,45 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
-    return Vocabulary.load(spark, args.vocabulary, args.eos_token)
+    markers = args.eos_token, args.special_token
+    return Vocabulary.load(spark, args.vocabulary, *markers, args.split_pattern)
+
+
+def _settings(args: Namespace, options: Sequence[str]) -> dict:
+    names = (option.replace("-", "_") for option in options)
+    return {name: getattr(args, name) for name in names}
+
+
+def _has_slots(spark: SparkSession, path: str) -> bool:
+    """Whether ``--weights`` names a table of slot models rather than a saved factor model."""
+    saved_by_tuning = filesystem.exists(spark, filesystem.join(path, training.MODEL_FOLDER))
+    return not saved_by_tuning and "slot" in spark.read.parquet(path).columns
 
 
 def _model(spark: SparkSession, args: Namespace, vocabulary: Vocabulary) -> NextTokenModel:
-    weights = spark.read.parquet(args.weights)
-    if "slot" in weights.columns:
-        return load_slot_model(weights, args.weight_set, vocabulary.eos_id)
-    return FactorModel.from_table(weights, vocabulary.eos_id)
+    if _has_slots(spark, args.weights):
+        return load_slot_model(spark.read.parquet(args.weights), args.weight_set, vocabulary.eos_id)
+    return training.load_saved_model(spark, args.weights, vocabulary.eos_id)
 
 
-def _sampling(args: Namespace) -> Sampling:
-    return Sampling(args.max_new_tokens, args.temperature, args.seed)
+def _generating(args: Namespace) -> dict:
+    return {
+        "sampling": Sampling(**_settings(args, _SAMPLING)),
+        "max_len": args.context_length,
+        "system": args.system_prompt,
+        "stop": args.stop,
+    }
 
 
 def _server(spark: SparkSession, args: Namespace) -> tuple[DataFrame, dict, Vocabulary]:
     vocabulary = _vocabulary(spark, args)
-    models = load_slot_models(read_table(spark, args.weights, "model_weights"), vocabulary.eos_id)
-    return read_table(spark, args.served_models, "served_models"), models, vocabulary
+    served = read_table(spark, args.served_models, "served_models")
+    if not args.tuned_model and _has_slots(spark, args.weights):
+        weights = read_table(spark, args.weights, "model_weights")
+        return served, load_slot_models(weights, vocabulary.eos_id), vocabulary
+    paths = args.weights, args.tuned_model or args.weights
+    base, tuned = (training.load_saved_model(spark, path, vocabulary.eos_id) for path in paths)
+    return *generation.base_and_tuned(served, base, tuned), vocabulary
 
 
 def _arriving(spark: SparkSession, args: Namespace, table: str) -> DataFrame:

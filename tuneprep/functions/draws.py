@@ -20,9 +20,9 @@ def content_draw(seed: int, *cols: str) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
 
 
-def row_seed(seed: int, purpose: str, key: str) -> Column:
+def row_seed(seed: int, purpose: str, *key: str) -> Column:
     """64 random bits for each key. Draws for different purposes are independent."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(key))
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
 
 
 def keyed_draw(seed: int, purpose: str, key: str) -> Column:

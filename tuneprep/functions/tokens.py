@@ -95,6 +95,12 @@ def ids_after_prompt(input_ids: Column | str, output_ids: Column | str) -> Colum
     return F.slice(output_ids, F.array_size(input_ids) + 1, F.array_size(output_ids))
 
 
+def ids_before(ids: Column, stop_id: Column) -> Column:
+    """The ids before the first ``stop_id``; all of them if that is null or absent."""
+    place = F.array_position(ids, stop_id.cast("int")).cast("int")
+    return F.when(place > 0, F.slice(ids, 1, place - 1)).otherwise(ids)
+
+
 def shared_prefix_length(left: Column | str, right: Column | str) -> Column:
     """The number of leading ids on which two sequences agree."""
     agreement = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))

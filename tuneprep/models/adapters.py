@@ -1,55 +1,48 @@
-"""Low-rank adapters on top of frozen models, trained synchronously across the executors.
+"""A low-rank adapter on top of token frequencies, trained by full passes over all pairs.
 
-Each optimizer update is one Spark job. The number of updates is a setting, so more data means
-larger batches per update and not a longer chain of jobs.
+Each optimizer update is one Spark job that computes the exact gradient.
 """
 
 import logging
-from dataclasses import replace
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tuneprep.arguments import require_positive
-from tuneprep.defaults import ADAPTER_ALPHA, ADAPTER_RANK, SEED
-from tuneprep.models.factor_model import FactorModel, require_shareable
+from tuneprep.defaults import ADAPTER_RANK, SEED
+from tuneprep.models.factor_model import MAX_PARAMETERS, FactorModel, ModelPart, require_shareable
 from tuneprep.models.gradients import TrainingPairs
 from tuneprep.models.optimizer import AdamW, Schedule
 from tuneprep.models.pair_counts import count_pairs
 from tuneprep.models.vocabulary import Vocabulary
 
 FULL_PASSES = Schedule(updates=10, learning_rate=0.35)
-ONE_EPOCH = Schedule(updates=12, learning_rate=0.3, warmup=1)
+MAX_LOSS_RATIO = 0.8
+
 _INITIAL_SPREAD = 0.1
+_LEAST_PROGRESS = 0.01
 
 log = logging.getLogger(__name__)
 
 
-class Update(NamedTuple):
-    """One point of a loss curve. The loss is measured before the model learns from the pairs."""
-
-    update: int
-    pairs: int
-    learning_rate: float
-    loss: float
-
-
 def train_low_rank_adapter(
     sequences: DataFrame,
     vocabulary: Vocabulary,
     rank: int = ADAPTER_RANK,
     schedule: Schedule = FULL_PASSES,
     seed: int = SEED,
+    max_loss_ratio: float = MAX_LOSS_RATIO,
+    max_parameters: int = MAX_PARAMETERS,
 ) -> tuple[FactorModel, np.ndarray]:
     """Teach context to a frozen model that knows only how frequent each token is.
 
-    Every update uses all pairs of ``input_ids``. Returns the adapted model, whose bias is the
-    frozen part, and the ids that occur in a pair; the factors of all other ids are zero.
+    Every update uses all pairs of ``input_ids``. The schedule is repeated until the training loss
+    is at most ``max_loss_ratio`` times the frozen model's; if it stalls above that, this fails.
+    Returns the adapted model, whose bias is the frozen part, and the ids that occur in a pair; the
+    factors of all other ids are zero.
     """
-    require_positive(rank=rank)
-    require_shareable(vocabulary.size, rank)
+    require_positive(rank=rank, max_loss_ratio=max_loss_ratio)
+    require_shareable(vocabulary.size, rank, max_parameters)
     with TrainingPairs(count_pairs(sequences)) as pairs:
         frequency = np.ones(vocabulary.size)
         frequency[pairs.ids] += pairs.ends
@@ -58,69 +51,22 @@ def train_low_rank_adapter(
 
         adapter = base.part(pairs.ids)
         adapter.down[:] = np.random.default_rng(seed).normal(0, _INITIAL_SPREAD, adapter.down.shape)
-        optimizer = AdamW([adapter.down, adapter.up], schedule.weight_decay)
-        for update in range(schedule.updates if len(pairs.ids) else 0):
-            gradient = pairs.gradient(adapter)
-            log.info("Pass %d of %d: loss %.4f", update + 1, schedule.updates, gradient.loss)
-            optimizer.step([gradient.down, gradient.up], schedule.rate(update))
+        if len(pairs.ids):
+            base_loss = -np.average(base.bias[pairs.ids], weights=pairs.ends)
+            _descend(adapter, pairs, schedule, goal=max_loss_ratio * base_loss)
     return base.plus(adapter.ids, adapter.down, adapter.up), adapter.ids
 
 
-def finetune(
-    batched: DataFrame,
-    base: FactorModel,
-    rank: int = ADAPTER_RANK,
-    alpha: float = ADAPTER_ALPHA,
-    schedule: Schedule = ONE_EPOCH,
-    seed: int = SEED,
-) -> tuple[FactorModel, list[Update]]:
-    """Tune adapters for both matrices of a pretrained model for one epoch, and merge them into it.
-
-    ``batched`` is a stored training set with ``input_ids`` and ``step``. Its steps are consumed in
-    order, an equal run of them per update. Returns the merged model and the loss curve.
-    """
-    require_positive(rank=rank, alpha=alpha)
-    steps = batched.agg(F.max("step") + 1).first()[0]
-    if not steps:
-        return base, []
-    schedule = replace(schedule, updates=min(schedule.updates, steps))
-    sliced = batched.withColumn("update", F.expr(f"step * {schedule.updates} div {steps}"))
-
-    curve = []
-    with TrainingPairs(count_pairs(sliced, by=["update"])) as pairs:
-        frozen, rng = base.part(pairs.ids), np.random.default_rng(seed)
-        down, up = (_Adapter(matrix, rank, alpha, rng) for matrix in (frozen.down, frozen.up))
-        parameters = [*down.factors, *up.factors]
-        trainable, size = sum(p.size for p in parameters), base.bias.size + 2 * base.down.size
-        log.info("Tuning %d parameters on top of %d frozen ones", trainable, size)
-
-        optimizer = AdamW(parameters, schedule.weight_decay)
+def _descend(adapter: ModelPart, pairs: TrainingPairs, schedule: Schedule, goal: float) -> None:
+    optimizer = AdamW([adapter.down, adapter.up], schedule.weight_decay)
+    gradient = pairs.gradient(adapter)
+    while True:
+        before = gradient.loss
         for update in range(schedule.updates):
-            model = replace(frozen, down=down.merged(), up=up.merged())
-            gradient, rate = pairs.gradient(model, F.col("update") == update), schedule.rate(update)
-            optimizer.step([*down.gradients(gradient.down), *up.gradients(gradient.up)], rate)
-            curve.append(Update(update, gradient.pairs, rate, gradient.loss))
-            log.info("Update %d of %d: loss %.4f", update + 1, schedule.updates, gradient.loss)
-    return base.plus(frozen.ids, down.change(), up.change()), curve
-
-
-class _Adapter:
-    """A trainable change of low rank to a frozen matrix. It starts at zero."""
-
-    def __init__(self, frozen: np.ndarray, rank: int, alpha: float, rng: np.random.Generator):
-        rows, width = frozen.shape
-        self.factors = (np.zeros((rows, rank)), rng.normal(size=(rank, width)))
-        self._frozen = frozen
-        # The root makes an optimizer step move a row equally far in a narrow and in a wide model.
-        self._scale = alpha / rank / np.sqrt(width + rank)
-
-    def change(self) -> np.ndarray:
-        left, right = self.factors
-        return left @ (self._scale * right)
-
-    def merged(self) -> np.ndarray:
-        return self._frozen + self.change().astype(self._frozen.dtype)
-
-    def gradients(self, by_merged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        left, right = self.factors
-        return by_merged @ (self._scale * right.T), self._scale * (left.T @ by_merged)
+            optimizer.step([gradient.down, gradient.up], schedule.rate(update))
+            gradient = pairs.gradient(adapter)
+            log.info("Pass %d of %d: loss %.4f", update + 1, schedule.updates, gradient.loss)
+        if gradient.loss <= goal:
+            return
+        if not gradient.loss < (1 - _LEAST_PROGRESS) * before:
+            raise RuntimeError(f"the loss stalls at {gradient.loss:.4f}; {goal:.4f} is required")

@@ -1,7 +1,8 @@
 """A neural next-token model in its smallest form: an embedding, an output layer and a bias."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import lru_cache
 from typing import ClassVar
 
 import numpy as np
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 # width alone, never on the amount of training data.
 MAX_PARAMETERS = 2**26
 
+_IDS_PER_BLOCK = 256
+_REMEMBERED_CONTEXTS = 2**15
+
 
 @dataclass(frozen=True, eq=False)
 class ModelPart:
@@ -52,10 +56,50 @@ class FactorModel:
     def advance(self, state: np.ndarray, ids: np.ndarray) -> np.ndarray:
         return ids
 
+    def sampler(self) -> Callable[[int, float, float], int]:
+        """A function from the last id, a temperature and a uniform number to the next id.
+
+        It remembers how a context's probability is spread over blocks of ids, so only the first
+        draw after an id scores the whole vocabulary; later ones score one block.
+        """
+        firsts = np.arange(0, len(self.bias), _IDS_PER_BLOCK)
+
+        @lru_cache(_REMEMBERED_CONTEXTS)
+        def outline(token: int, temperature: float) -> tuple[int, float, np.ndarray | None]:
+            logits = self._logits(token)
+            best = int(logits.argmax())
+            if not temperature:
+                return best, logits[best], None
+            masses = np.add.reduceat(np.exp((logits - logits[best]) / temperature), firsts)
+            return best, logits[best], np.concatenate([[0], masses.cumsum()])
+
+        def draw(token: int, temperature: float, uniform: float) -> int:
+            best, peak, bounds = outline(token, temperature)
+            if bounds is None:
+                return best
+            point = uniform * bounds[-1]
+            block = bounds.searchsorted(point, "right") - 1
+            ids = slice(firsts[block], firsts[block] + _IDS_PER_BLOCK)
+            mass = np.exp((self._logits(token, ids) - peak) / temperature).cumsum()
+            return int(ids.start + mass[:-1].searchsorted(point - bounds[block], "right"))
+
+        return draw
+
+    def log_normalizer(self, token: int) -> float:
+        """The logarithm of the sum of ``exp(logit)`` over all ids that could follow ``token``."""
+        logits = self._logits(token)
+        peak = logits.max()
+        return peak + np.log(np.exp(logits - peak).sum())
+
+    def pair_logits(self, tokens: np.ndarray, successors: np.ndarray) -> np.ndarray:
+        return self.bias[successors] + (self.down[tokens] * self.up[successors]).sum(axis=1)
+
+    def _logits(self, token: int, ids: slice = slice(None)) -> np.ndarray:
+        return self.bias[ids] + self.up[ids] @ self.down[token]
+
     def part(self, seen: np.ndarray) -> ModelPart:
         """A single-precision copy of the rows that matter for text made of the ``seen`` ids."""
-        size, width = self.down.shape
-        require_shareable(size, width)
+        size = len(self.bias)
         if seen.max(initial=0) >= size:
             raise ValueError(f"the text holds ids beyond the model's vocabulary of {size}")
         active = self.up.any(axis=1)
@@ -83,12 +127,14 @@ class FactorModel:
         return spark.createDataFrame(pa.table(columns))
 
     @classmethod
-    def from_table(cls, table: DataFrame, eos_id: int) -> "FactorModel":
+    def from_table(
+        cls, table: DataFrame, eos_id: int, max_parameters: int = MAX_PARAMETERS
+    ) -> "FactorModel":
         """Load a model from a table with one row for every id of its vocabulary."""
         size, width = table.agg(F.count("*"), F.max(F.array_size("down"))).first()
         if not size:
             raise ValueError("the model table is empty")
-        require_shareable(size, width)
+        require_shareable(size, width, max_parameters)
         rows = table.select("token", "bias", "down", "up").toArrow().sort_by("token")
         if not np.array_equal(rows["token"], np.arange(size)):
             raise ValueError("a model table needs exactly one row for each id, counted from 0")
@@ -96,10 +142,10 @@ class FactorModel:
         return cls(rows["bias"].to_numpy(), down, up, eos_id)
 
 
-def require_shareable(vocabulary_size: int, width: int) -> None:
+def require_shareable(vocabulary_size: int, width: int, max_parameters: int) -> None:
     parameters = vocabulary_size * (2 * width + 1)
-    if parameters > MAX_PARAMETERS:
-        raise ValueError(f"the model has {parameters} parameters; the limit is {MAX_PARAMETERS}")
+    if parameters > max_parameters:
+        raise ValueError(f"the model has {parameters} parameters; the limit is {max_parameters}")
 
 
 def as_list_array(matrix: np.ndarray) -> pa.ListArray:

@@ -48,3 +48,25 @@ class AdamW:
             direction = momentum / (1 - _MOMENTUM_DECAY**self._steps)
             size = np.sqrt(scale / (1 - _SCALE_DECAY**self._steps)) + _EPSILON
             parameter -= rate * (direction / size + self._weight_decay * parameter)
+
+
+class RowAdamW:
+    """For many small steps on a large matrix: changes, in place, only the rows of each step."""
+
+    _DECAYS = (0.9, 0.99)
+    # Large enough that rows with next to no gradient stay nearly where they are.
+    _EPSILON = 1e-5
+
+    def __init__(self, matrix: np.ndarray, weight_decay: float):
+        self._matrix, self._weight_decay = matrix, weight_decay
+        self._momentum, self._scale = np.zeros_like(matrix), np.zeros_like(matrix)
+        self._steps = np.zeros((len(matrix), 1), matrix.dtype)
+
+    def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        first, second = self._DECAYS
+        steps = self._steps[rows] = self._steps[rows] + 1
+        momentum = self._momentum[rows] = first * self._momentum[rows] + (1 - first) * gradient
+        scale = self._scale[rows] = second * self._scale[rows] + (1 - second) * gradient**2
+        size = np.sqrt(scale / (1 - second**steps)) + self._EPSILON
+        direction = momentum / (1 - first**steps) / size
+        self._matrix[rows] -= rate * (direction + self._weight_decay * self._matrix[rows])

@@ -1,8 +1,8 @@
 """What generation asks of a model, and how the next id is chosen for a batch of sequences."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 
@@ -30,6 +30,14 @@ class NextTokenModel(Protocol):
         """The state after appending one id to each sequence."""
 
 
+@runtime_checkable
+class LastIdModel(Protocol):
+    """A ``NextTokenModel`` whose state is the last id, and that has a faster way to draw."""
+
+    def sampler(self) -> Callable[[int, float, float], int]:
+        """A function from the last id, a temperature and a uniform number to the next id."""
+
+
 @dataclass(frozen=True)
 class Sampling:
     """Generation settings. Temperature 0 takes the highest logit, and of those the lowest id."""
@@ -54,10 +62,25 @@ def continue_prompts(
     max_new_tokens: int,
 ) -> Iterator[np.ndarray]:
     """Yield each prompt's new ids. They end with the end marker, at the limit or at a dead end."""
+    draw = model.sampler() if isinstance(model, LastIdModel) else None
     for first in range(0, len(prompts), model.batch_rows):
         part = slice(first, first + model.batch_rows)
         draws = _draws(seeds[part], temperatures[part], max_new_tokens)
-        yield from _continue_batch(model, prompts[part], temperatures[part], draws)
+        if draw is None:
+            yield from _continue_batch(model, prompts[part], temperatures[part], draws)
+        else:
+            rows = zip(model.start(prompts[part]).tolist(), temperatures[part], draws, strict=True)
+            yield from (np.fromiter(_walk(draw, *row, model.eos_id), np.int32) for row in rows)
+
+
+def _walk(
+    draw: Callable, token: int, temperature: float, uniforms: np.ndarray, eos_id: int
+) -> Iterator[int]:
+    for uniform in uniforms:
+        token = draw(token, temperature, uniform)
+        yield token
+        if token == eos_id:
+            return
 
 
 def _draws(seeds: np.ndarray, temperatures: np.ndarray, steps: int) -> np.ndarray:

@@ -46,30 +46,34 @@ class SlotModel:
         return np.column_stack([(state[:, 0] + lengths * ids) % SLOTS, lengths])
 
 
-def load_slot_model(weights: DataFrame, weight_set: str, eos_id: int) -> SlotModel:
+def load_slot_model(
+    weights: DataFrame, weight_set: str, eos_id: int, max_rows: int = MAX_WEIGHT_ROWS
+) -> SlotModel:
     """The model of one weight set."""
-    rows = _fetch(weights.where(F.col("weight_set") == weight_set))
+    rows = _fetch(weights.where(F.col("weight_set") == weight_set), max_rows)
     if not rows.num_rows:
         log.warning("Weight set %r has no rows, so it will generate nothing", weight_set)
     return _arrange(rows, eos_id)
 
 
-def load_slot_models(weights: DataFrame, eos_id: int) -> dict[str, SlotModel]:
+def load_slot_models(
+    weights: DataFrame, eos_id: int, max_rows: int = MAX_WEIGHT_ROWS
+) -> dict[str, SlotModel]:
     """The models of all weight sets, by name."""
-    rows = _fetch(weights)
+    rows = _fetch(weights, max_rows)
     return {
         name: _arrange(rows.filter(pc.field("weight_set") == name), eos_id)
         for name in rows["weight_set"].unique().to_pylist()
     }
 
 
-def _fetch(weights: DataFrame) -> pa.Table:
+def _fetch(weights: DataFrame, max_rows: int) -> pa.Table:
     """Every worker needs all of a model's weights, so their size is checked before they travel."""
     reachable = weights.where(F.col("slot").between(0, SLOTS - 1))
-    rows = reachable.limit(MAX_WEIGHT_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_WEIGHT_ROWS:
+    rows = reachable.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
         raise ValueError(
-            f"more than {MAX_WEIGHT_ROWS} weight rows; "
+            f"more than {max_rows} weight rows; "
             "pass a NextTokenModel that loads its own weights on the executors"
         )
     return rows.sort_by([("slot", "ascending"), ("next_token", "ascending")])

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from tuneprep.defaults import MAX_NEW_TOKENS, STOP_TEXT
 from tuneprep.functions.text import cut_at_stop, word_count
-from tuneprep.functions.tokens import decode, ids_after_prompt
+from tuneprep.functions.tokens import decode, ids_after_prompt, ids_before
 from tuneprep.models.vocabulary import Vocabulary
-from tuneprep.operators.layout import drop_copies
 
 
 def strip_prompt(outputs: DataFrame) -> DataFrame:
@@ -35,13 +34,29 @@ def decode_completion(
 
 def decoded_attempts(outputs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each attempt once, with ``new_ids``, ``new_tokens`` and ``completion``."""
-    return decode_completion(drop_copies(strip_prompt(outputs), "output_id"), vocabulary)
+    return decode_completion(strip_prompt(outputs).dropDuplicates(["output_id"]), vocabulary)
 
 
-def add_response(df: DataFrame, stop: str = STOP_TEXT) -> DataFrame:
-    """Add ``response``, the ``completion`` before the stop string, and whether it ``stopped``."""
-    cut = df.withColumn("response", cut_at_stop(F.col("completion"), stop))
-    return cut.withColumn("stopped", F.col("response") != F.col("completion"))
+def add_response(
+    df: DataFrame, vocabulary: Vocabulary, stop: Column | str | None = STOP_TEXT
+) -> DataFrame:
+    """Add ``response``, the text of ``new_ids`` before the stop string, and whether it ``stopped``.
+
+    Decoding leaves special tokens out, so a stop string that is one is looked for among the ids.
+    The end marker is not looked for when ``stop`` is a column, as for ids that were generated
+    here, which end at it anyway.
+    """
+    if isinstance(stop, Column):
+        ids = {t: i for t, i in vocabulary.special_ids.items() if t != vocabulary.eos_token}
+        by_text = F.create_map(*(F.lit(part) for item in ids.items() for part in item))
+        stop_id = F.try_element_at(by_text.cast("map<string,int>"), stop)
+    else:
+        stop_id = F.lit(vocabulary.special_ids.get(stop))
+    said = ids_before(F.col("new_ids"), stop_id)
+    text, response = F.col("_said"), cut_at_stop(F.col("_said"), F.lit(stop).cast("string"))
+    stopped = (response != text) | (F.array_size(said) < F.array_size("new_ids"))
+    decoded = df.withColumn("_said", decode(said, vocabulary))
+    return decoded.withColumns({"response": response, "stopped": stopped}).drop("_said")
 
 
 def latest_responses(
@@ -50,7 +65,7 @@ def latest_responses(
     """For each prompt with a usable attempt, the latest such attempt and its ``response``."""
     usable = strip_prompt(outputs.dropna(subset=["prompt_id", "input_ids", "output_ids"]))
     latest = usable.groupBy("prompt_id").agg(_latest_usable()).select("prompt_id", "latest.*")
-    answered = add_response(decode_completion(latest, vocabulary), stop)
+    answered = add_response(latest, vocabulary, stop)
     return answered.select("prompt_id", "output_id", "model", "finished_at", "response")
 
 
@@ -72,7 +87,7 @@ def collect_completions(
         .join(per_prompt, "prompt_id", "left")
         .select("prompt_id", F.coalesce("attempts", F.lit(0)).alias("attempts"), "latest.*")
     )
-    answered = add_response(decode_completion(matched, vocabulary), stop)
+    answered = add_response(matched, vocabulary, stop)
     return answered.select("prompt_id", "attempts", "output_id", "model", "response")
 
 
@@ -92,7 +107,7 @@ def completion_stats(
     )
     words = F.when(F.col("response").isNotNull(), word_count("response"))
     return (
-        add_response(decoded_attempts(outputs, vocabulary), stop)
+        add_response(decoded_attempts(outputs, vocabulary), vocabulary, stop)
         .groupBy("model", finish.alias("finish"))
         .agg(
             F.count("*").alias("outputs"),

@@ -1,9 +1,5 @@
 """Small tools that decide where and how often Spark does a piece of work."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +26,6 @@ def spread_narrow_scan(scan: DataFrame, key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
-def drop_copies(df: DataFrame, key: str) -> DataFrame:
-    """Keep one of the rows that share a non-null ``key``, without sending all of them to one task.
-
-    Spark thins out a table's copies before the shuffle, but not a stream's, so that is done here.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    thinned = df.mapInArrow(thin_out, df.schema) if df.isStreaming else df
-    return thinned.dropDuplicates([key])
-
-
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a join side and broadcast it if it is small; otherwise the join shuffles it."""
     size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

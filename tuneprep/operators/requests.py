@@ -4,7 +4,7 @@
 ``served_models`` has one row of settings for each model name.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,19 @@ from pyspark.sql import functions as F
 from tuneprep.arguments import require_non_negative
 from tuneprep.defaults import MAX_NEW_TOKENS, SEED
 from tuneprep.functions.draws import row_seed
+from tuneprep.functions.exact_json import exact_marked_values
 from tuneprep.functions.prompts import with_system_prompt
 from tuneprep.functions.strict_json import boolean_value, marked_values, sole_value, string_value
-from tuneprep.functions.text import cut_at_stop, has_content
-from tuneprep.functions.tokens import continuation, decode, encode
+from tuneprep.functions.text import has_content
+from tuneprep.functions.tokens import continuation, encode
 from tuneprep.models.sampling import NextTokenModel
 from tuneprep.models.vocabulary import Vocabulary
-from tuneprep.operators.layout import broadcast_if_small, drop_copies, spread, with_column_once
+from tuneprep.operators.completions import add_response
+from tuneprep.operators.layout import broadcast_if_small, spread, with_column_once
 from tuneprep.operators.tokens import count_tokens
 
+MAX_SERVED_MODELS = 10_000
+
 
 def generation_requests(df: DataFrame, model: str, col: str = "prompt") -> DataFrame:
     """Add ``request``: one line of JSON that asks ``model`` for the whole answer to the prompt."""
@@ -39,9 +43,11 @@ def validate_requests(requests: DataFrame, served_models: DataFrame) -> DataFram
     """
     body, fields = F.col("body"), F.col("fields")
     is_object = sole_value(body, "struct<model string>").isNotNull()
-    values = marked_values(body, ["model", "prompt", "stream"])
-    distinct = drop_copies(requests.select("request_id", "body"), "request_id")
-    parsed = with_column_once(distinct, "fields", F.when(is_object, values)).select(
+    keys = ["model", "prompt", "stream"]
+    distinct = requests.select("request_id", "body").dropDuplicates(["request_id"])
+    ordinary = with_column_once(distinct, "fields", F.when(is_object, marked_values(body, keys)))
+    read_again = exact_marked_values(F.when(fields.isNull(), body), keys)
+    parsed = with_column_once(ordinary, "fields", F.coalesce(fields, read_again)).select(
         "request_id",
         fields.isNull().alias("malformed"),
         string_value(fields["model"]).alias("model"),
@@ -77,26 +83,52 @@ def answer_requests(
     Each request gets its own model's context length, temperature and stop string, all in one pass.
     A rejected request keeps its row, with nulls after its status.
     """
+    encoded = encode_within_context(validated, vocabulary)
+    answered = respond(encoded, models, vocabulary, ["request_id"], max_new_tokens, seed)
+    return answered.select("request_id", "status", "prompt_tokens", "new_ids", "response")
+
+
+def for_each_served_model(
+    df: DataFrame, served_models: DataFrame, max_models: int = MAX_SERVED_MODELS
+) -> DataFrame:
+    """Repeat each row with the settings of every served model, of which there must be few."""
+    if served_models.count() > max_models:
+        raise ValueError(f"more than {max_models} served models")
+    settings = served_models.agg(F.collect_list(F.struct("*"))).scalar()
+    return df.withColumn("_settings", settings).select(*df.columns, F.inline("_settings"))
+
+
+def encode_within_context(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the first ``num_ctx`` ids of ``text`` as ``input_ids``, and whether it is ``truncated``."""
+    ids, limit = F.col("input_ids"), F.col("num_ctx")
+    cut = {"input_ids": F.slice(ids, 1, limit), "truncated": F.array_size(ids) > limit}
+    return df.withColumn("input_ids", encode("text", vocabulary)).withColumns(cut)
+
+
+def respond(
+    encoded: DataFrame,
+    models: Mapping[str, NextTokenModel],
+    vocabulary: Vocabulary,
+    key: Sequence[str],
+    max_new_tokens: int = MAX_NEW_TOKENS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Continue ``input_ids`` under each row's ``weight_set``, ``temperature`` and ``stop_text``.
+
+    Adds ``prompt_tokens``, ``new_ids``, ``response`` and ``stopped``. Draws follow from ``key``.
+    """
     require_non_negative(max_new_tokens=max_new_tokens)
     new_ids = continuation(
         F.col("input_ids"),
         models,
         F.col("weight_set"),
         F.col("temperature"),
-        row_seed(seed, "generate", "request_id"),
+        row_seed(seed, "generate", *key),
         max_new_tokens,
     )
-    return (
-        validated.withColumn("input_ids", F.slice(encode("text", vocabulary), 1, F.col("num_ctx")))
-        .transform(with_column_once, "new_ids", new_ids)
-        .select(
-            "request_id",
-            "status",
-            F.array_size("input_ids").alias("prompt_tokens"),
-            "new_ids",
-            cut_at_stop(decode("new_ids", vocabulary), F.col("stop_text")).alias("response"),
-        )
-    )
+    counted = encoded.withColumn("prompt_tokens", F.array_size("input_ids"))
+    generated = with_column_once(counted, "new_ids", new_ids)
+    return add_response(generated, vocabulary, F.col("stop_text"))
 
 
 def request_context_fit(

@@ -3,7 +3,7 @@
 ``counted`` stands for records with ``n_tokens``, as from ``tokens.count_tokens``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,30 @@ from tuneprep.schemas import FIELDS
 from tuneprep.sources import scratch
 
 
+def compare_vocabularies(
+    texts: DataFrame,
+    vocabularies: Mapping[str, Vocabulary],
+    by: str = "source",
+    max_len: int = CONTEXT_LENGTH,
+) -> DataFrame:
+    """What each group's texts, with an end marker each, cost in each vocabulary; in one pass."""
+    costs = [
+        F.struct(F.lit(name).alias("vocabulary"), (token_count("text", v) + 1).alias("n_tokens"))
+        for name, v in vocabularies.items()
+    ]
+    return (
+        texts.select(by, F.array(*costs).alias("costs"))
+        .select(by, F.inline("costs"))
+        .groupBy("vocabulary", by)
+        .agg(
+            F.count("*").alias("records"),
+            F.sum("n_tokens").alias("total_tokens"),
+            F.sum(F.least("n_tokens", F.lit(max_len))).alias("used_tokens"),
+            F.count_if(F.col("n_tokens") > max_len).alias("truncated_records"),
+        )
+    )
+
+
 def context_overflow_audit(
     counted: DataFrame,
     by: str = "source",

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.defaults import CONTEXT_LENGTH, STOP_TEXT
+from tuneprep.functions.prompts import with_system_prompt
 from tuneprep.models.sampling import GREEDY, SAMPLED, NextTokenModel, Sampling
 from tuneprep.models.vocabulary import Vocabulary
 from tuneprep.operators import requests
+from tuneprep.operators.chats import encode_open_chats
 from tuneprep.operators.completions import add_response, latest_responses
 from tuneprep.operators.formatting import add_inference_prompt
-from tuneprep.operators.generation import complete, encode_prompts
+from tuneprep.operators.generation import batch_generate, encode_prompts
 from tuneprep.operators.layout import spread
 from tuneprep.sources.json_files import read_requests
 from tuneprep.sources.tables import not_yet_stored, save_table
@@ -26,11 +28,20 @@ def generate_completions(
     output: str,
     sampling: Sampling = SAMPLED,
     max_len: int = CONTEXT_LENGTH,
+    system: str | None = None,
+    stop: str | None = None,
 ) -> DataFrame:
-    """Complete every prompt that has an instruction; replace and return the table at ``output``."""
-    encoded = encode_prompts(prompts, vocabulary, max_len)
-    completions = complete(encoded, model, vocabulary, "prompt_id", sampling).select(
-        "prompt_id", F.array_size("input_ids").alias("prompt_tokens"), "new_ids", "completion"
+    """Complete every prompt that has an instruction; replace and return the table at ``output``.
+
+    ``system`` goes before every prompt, and a completion ends before ``stop``.
+    """
+    encoded = encode_prompts(prompts, vocabulary, max_len, system=system)
+    generated = batch_generate(encoded, model, "prompt_id", sampling)
+    completions = add_response(generated, vocabulary, stop).select(
+        "prompt_id",
+        F.array_size("input_ids").alias("prompt_tokens"),
+        "new_ids",
+        F.col("response").alias("completion"),
     )
     return save_table(completions, output)
 
@@ -43,6 +54,8 @@ def resume_generation(
     table: str,
     sampling: Sampling = GREEDY,
     stop: str = STOP_TEXT,
+    max_len: int = CONTEXT_LENGTH,
+    system: str | None = None,
 ) -> DataFrame:
     """Give every prompt that has an instruction one row in ``table``, and return the table.
 
@@ -61,9 +74,9 @@ def resume_generation(
     append(delivered.join(waiting, "prompt_id", "left_semi"), reused=True)
 
     waiting = spread(not_yet_stored(answerable, table, "prompt_id"), "prompt_id")
-    encoded = encode_prompts(waiting, vocabulary)
-    generated = complete(encoded, model, vocabulary, "prompt_id", sampling)
-    append(add_response(generated, stop), reused=False)
+    encoded = encode_prompts(waiting, vocabulary, max_len, system=system)
+    generated = batch_generate(encoded, model, "prompt_id", sampling)
+    append(add_response(generated, vocabulary, stop), reused=False)
     return prompts.sparkSession.read.schema(_RESUMED_SCHEMA).parquet(table)
 
 
@@ -82,6 +95,48 @@ def answer_requests(
     vocabulary: Vocabulary,
     output: str,
 ) -> DataFrame:
-    """Answer each logged request once; replace and return the table at ``output``."""
+    """Answer each logged request once; replace and return the table at ``output``.
+
+    Answers are in ``status=ok/``, and each kind of rejected request has a folder of its own.
+    """
     validated = spread(requests.validate_requests(request_log, served_models), "request_id")
-    return save_table(requests.answer_requests(validated, models, vocabulary), output)
+    return save_table(requests.answer_requests(validated, models, vocabulary), output, ["status"])
+
+
+def base_and_tuned(
+    served_models: DataFrame, base: NextTokenModel, tuned: NextTokenModel
+) -> tuple[DataFrame, dict[str, NextTokenModel]]:
+    """Settings and models under which every weight set but ``tuned`` means the base model."""
+    weight_set = F.when(F.col("weight_set") == "tuned", "tuned").otherwise("base")
+    return served_models.withColumn("weight_set", weight_set), {"base": base, "tuned": tuned}
+
+
+def compare_served_models(
+    prompts: DataFrame,
+    served_models: DataFrame,
+    models: Mapping[str, NextTokenModel],
+    vocabulary: Vocabulary,
+    output: str,
+) -> DataFrame:
+    """Answer every prompt with every served model; replace and return the table at ``output``."""
+    rendered = add_inference_prompt(prompts.where(F.col("instruction").isNotNull()))
+    trials = requests.for_each_served_model(rendered.select("prompt_id", "prompt"), served_models)
+    texts = trials.withColumn("text", with_system_prompt(F.col("system_prompt"), F.col("prompt")))
+    key, encoded = ["prompt_id", "model"], requests.encode_within_context(texts, vocabulary)
+    answered = requests.respond(encoded, models, vocabulary, key)
+    results = ["prompt_tokens", "truncated", "new_ids", "response", "stopped"]
+    return save_table(answered.select(*key, *results), output)
+
+
+def answer_open_chats(
+    turns: DataFrame,
+    served_models: DataFrame,
+    models: Mapping[str, NextTokenModel],
+    vocabulary: Vocabulary,
+    output: str,
+) -> DataFrame:
+    """Reply to waiting chats with every served model; replace and return the table ``output``."""
+    key, encoded = ["conv_id", "model"], encode_open_chats(turns, served_models, vocabulary)
+    answered = requests.respond(spread(encoded, "conv_id"), models, vocabulary, key)
+    results = ["turns_used", "prompt_tokens", "new_ids", "response"]
+    return save_table(answered.select(*key, *results), output)

@@ -1,44 +1,59 @@
 """From records to a stored training set, and from there to stored models."""
 
 import logging
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tuneprep import defaults
 from tuneprep.defaults import ADAPTER_RANK, CONTEXT_LENGTH, PREVIEW_CHARS
-from tuneprep.models import adapters, pair_counts
+from tuneprep.models import adapters, evaluation, pair_counts
 from tuneprep.models.factor_model import FactorModel
+from tuneprep.models.finetuning import Tuning, finetune
 from tuneprep.models.optimizer import Schedule
 from tuneprep.models.vocabulary import Vocabulary
 from tuneprep.operators.batches import assign_batches
 from tuneprep.operators.formatting import append_end_marker, format_training_text
 from tuneprep.operators.tokens import tokenize, truncate_tokens
-from tuneprep.sources import filesystem
+from tuneprep.sources import filesystem, scratch
 from tuneprep.sources.datasets import read_split
-from tuneprep.sources.tables import save_table
+from tuneprep.sources.tables import read_table, save_table
 
 MODEL_FOLDER = "model"
 LOSS_CURVE_FOLDER = "loss_curve"
-
-_LOSS_CURVE_SCHEMA = "update int, pairs bigint, learning_rate double, loss double"
+LOSSES_FOLDER = "losses"
+LOSS_REPORT_FOLDER = "loss_report"
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Batching:
+    """Records per batch, batches per optimizer step, and how often and how they are shuffled."""
+
+    batch_size: int = defaults.BATCH_SIZE
+    accumulation: int = defaults.ACCUMULATION
+    epochs: int = 1
+    seed: int = defaults.SEED
+
+
 def build_training_set(
     records: DataFrame,
     vocabulary: Vocabulary,
     output: str,
     key: str = "record_id",
     max_len: int = CONTEXT_LENGTH,
+    batching: Batching = Batching(),
 ) -> DataFrame:
     """Render, shuffle and tokenize records as they are; replace and return the table at ``output``.
 
-    Only records with a null instruction or output are left out.
+    Only records with a null instruction or output are left out. With several epochs, a record has
+    a row for each ``epoch``.
     """
     complete = records.where(F.isnotnull("instruction") & F.isnotnull("output"))
     texts = format_training_text(complete, vocabulary.eos_token)
-    return _write_training_set(texts, vocabulary, output, key, max_len)
+    return _write_training_set(texts, vocabulary, output, key, max_len, batching)
 
 
 def build_training_set_from_split(
@@ -49,16 +64,18 @@ def build_training_set_from_split(
     split: str = "train",
     key: str = "record_id",
     max_len: int = CONTEXT_LENGTH,
+    batching: Batching = Batching(),
 ) -> DataFrame:
     """:func:`build_training_set` for a prepared split, of which only key and text are read.
 
-    The preparation job stores no key. Its records get one from their place in their file.
+    The preparation job stores no key. Its records get one from their text, so preparing the same
+    records again leads to the same order.
     """
     stored = read_split(spark, root, split)
     if key not in stored.columns:
-        stored = stored.withColumn(key, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        stored = _keyed_by_content(stored, key)
     texts = append_end_marker(stored.select(key, "text"), vocabulary.eos_token)
-    return _write_training_set(texts, vocabulary, output, key, max_len)
+    return _write_training_set(texts, vocabulary, output, key, max_len, batching)
 
 
 def fit_next_token_model(sequences: DataFrame, output: str) -> DataFrame:
@@ -79,35 +96,73 @@ def train_low_rank_adapter(
 
 
 def finetune_language_model(
-    training_set: DataFrame,
-    base: FactorModel,
+    training_set: DataFrame, base: FactorModel, output: str, tuning: Tuning = Tuning()
+) -> DataFrame:
+    """Tune ``base`` with one optimizer step for each step of a stored training set.
+
+    The merged model, of the same shape as ``base``, goes to ``model/`` and is returned as a table.
+    The loss of every step goes to ``loss_curve/``.
+    """
+    merged, curve = finetune(training_set, base, tuning)
+    save_table(curve, filesystem.join(output, LOSS_CURVE_FOLDER))
+    return save_table(merged.to_table(curve.sparkSession), filesystem.join(output, MODEL_FOLDER))
+
+
+def load_saved_model(spark: SparkSession, path: str, eos_id: int) -> FactorModel:
+    """Load a table of ``token, bias, down, up`` of any width, or what a tuning run saved."""
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"no model has been saved at {path}")
+    inside = filesystem.join(path, MODEL_FOLDER)
+    table = inside if filesystem.exists(spark, inside) else path
+    return FactorModel.from_table(read_table(spark, table, "pretrained_model"), eos_id)
+
+
+def evaluate_model(
+    texts: DataFrame,
+    model: FactorModel,
+    vocabulary: Vocabulary,
     output: str,
-    rank: int = ADAPTER_RANK,
-    schedule: Schedule = adapters.ONE_EPOCH,
+    max_len: int = CONTEXT_LENGTH,
 ) -> DataFrame:
-    """Tune ``base`` for one epoch of a stored training set, and return the loss curve.
+    """Replace ``text`` of prepared records, which have a ``split``, by ``pairs`` and ``loss``.
 
-    The merged model, of the same shape as ``base``, goes to ``model/`` and the curve to
-    ``loss_curve/``.
+    The rows go to ``losses/`` and are returned. Each split's loss over all its pairs, and its
+    perplexity, go to ``loss_report/`` as JSON.
     """
-    spark = training_set.sparkSession
-    merged, curve = adapters.finetune(training_set, base, rank, schedule=schedule)
-    save_table(merged.to_table(spark), filesystem.join(output, MODEL_FOLDER))
-    points = spark.createDataFrame(curve, _LOSS_CURVE_SCHEMA).repartition(1)
-    return save_table(points, filesystem.join(output, LOSS_CURVE_FOLDER))
+    ended = append_end_marker(texts, vocabulary.eos_token)
+    sequences = truncate_tokens(tokenize(ended, vocabulary), max_len=max_len)
+    with scratch.staged(sequences.drop("text", "n_tokens", "truncated"), "sequences") as stored:
+        scored = evaluation.add_loss(stored, model).drop("input_ids")
+        losses = save_table(scored, filesystem.join(output, LOSSES_FOLDER))
+    report = evaluation.loss_report(losses).repartition(1)
+    report.write.mode("overwrite").json(filesystem.join(output, LOSS_REPORT_FOLDER))
+    return losses
+
+
+def _keyed_by_content(texts: DataFrame, key: str) -> DataFrame:
+    """Name each row by the SHA-256 of its text and its number among the copies of that text."""
+    copies = texts.groupBy("text").agg(F.count("*").alias("copies"))
+    numbered = copies.select("text", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    return numbered.select(F.concat_ws("-", F.sha2("text", 256), "copy").alias(key), "text")
 
 
 def _write_training_set(
-    texts: DataFrame, vocabulary: Vocabulary, output: str, key: str, max_len: int
+    texts: DataFrame,
+    vocabulary: Vocabulary,
+    output: str,
+    key: str,
+    max_len: int,
+    batching: Batching,
 ) -> DataFrame:
     """Order first and tokenize last, so that tokens are computed once and never shuffled."""
     example = texts.select(F.substring("text", 1, PREVIEW_CHARS)).first()
     if example:
         log.info("A formatted example begins:\n%s", example[0])
+    place = ["epoch"] * (batching.epochs > 1) + ["position", "batch", "step"]
     rows = (
-        assign_batches(texts.select(key, "text"), key)
+        assign_batches(texts.select(key, "text"), key, **asdict(batching))
         .transform(tokenize, vocabulary)
         .transform(truncate_tokens, max_len=max_len)
-        .select(key, "input_ids", "n_tokens", "truncated", "position", "batch", "step")
+        .select(key, "input_ids", "n_tokens", "truncated", *place)
     )
     return save_table(rows, output)

@@ -68,7 +68,7 @@ def decode_completion(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cut_at_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each attempt's text up to the stop string."""
-    responses = completions.add_response(_decoded(spark, sf_dir))
+    responses = completions.add_response(_decoded(spark, sf_dir), vocabulary(spark))
     return responses.select("output_id", "response", "stopped")
 
 

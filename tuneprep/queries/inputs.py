@@ -6,6 +6,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneprep.defaults import EOS_TOKEN
+from tuneprep.models.factor_model import FactorModel
 from tuneprep.models.slot_model import SlotModel, load_slot_model
 from tuneprep.models.vocabulary import Vocabulary
 from tuneprep.operators.cleaning import kept_records
@@ -65,6 +66,12 @@ def slot_model(spark: SparkSession, sf_dir: str, weight_set: str) -> SlotModel:
     return load_slot_model(weights, weight_set, vocabulary(spark).eos_id)
 
 
+def pretrained_model(spark: SparkSession, sf_dir: str) -> FactorModel:
+    """The model in the table ``pretrained_model``."""
+    table = load_table(spark, sf_dir, "pretrained_model")
+    return FactorModel.from_table(table, vocabulary(spark).eos_id)
+
+
 @lru_cache(maxsize=1)
 def _load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     return Vocabulary.load(spark, path)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneprep.models.slot_model import load_slot_models
+from tuneprep.models.slot_model import SlotModel, load_slot_models
 from tuneprep.operators import requests
 from tuneprep.operators.formatting import add_inference_prompt
 from tuneprep.plans import generation as jobs
-from tuneprep.queries.inputs import vocabulary
+from tuneprep.plans.training import load_saved_model
+from tuneprep.queries.inputs import pretrained_model, vocabulary, wide_table
 from tuneprep.queries.sql import OPEN_PROMPT_SQL
+from tuneprep.queries.training import tune_on_train
 from tuneprep.sources import scratch
 from tuneprep.sources.tables import load_table
 
@@ -49,10 +51,35 @@ def request_context_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def answer_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The answer to each logged request, under the settings of the model it names."""
+    log, output = load_table(spark, sf_dir, "request_log"), scratch.new_folder(spark, "answers")
+    return jobs.answer_requests(log, *_server(spark, sf_dir), vocabulary(spark), output)
+
+
+def compare_served_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every prompt's answer from every served model, to try their settings before release."""
+    prompts, output = wide_table(spark, sf_dir, "prompts"), scratch.new_folder(spark, "trials")
+    return jobs.compare_served_models(prompts, *_server(spark, sf_dir), vocabulary(spark), output)
+
+
+def answer_open_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every served model's reply to each conversation in which the user spoke last."""
+    turns, output = load_table(spark, sf_dir, "conversations"), scratch.new_folder(spark, "replies")
+    return jobs.answer_open_chats(turns, *_server(spark, sf_dir), vocabulary(spark), output)
+
+
+def answer_with_tuned_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tune and save the pretrained model, then answer the logged requests with what was saved."""
+    base, saved = pretrained_model(spark, sf_dir), scratch.new_folder(spark, "tuned")
+    tune_on_train(spark, sf_dir, base, saved)
     log, served = _log_and_settings(spark, sf_dir)
-    models = load_slot_models(load_table(spark, sf_dir, "model_weights"), vocabulary(spark).eos_id)
+    server = jobs.base_and_tuned(served, base, load_saved_model(spark, saved, base.eos_id))
     output = scratch.new_folder(spark, "answers")
-    return jobs.answer_requests(log, served, models, vocabulary(spark), output)
+    return jobs.answer_requests(log, *server, vocabulary(spark), output)
+
+
+def _server(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, dict[str, SlotModel]]:
+    models = load_slot_models(load_table(spark, sf_dir, "model_weights"), vocabulary(spark).eos_id)
+    return load_table(spark, sf_dir, "served_models"), models
 
 
 def _log_and_settings(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

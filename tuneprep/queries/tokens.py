@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tuneprep.defaults import EOS_TOKEN
+from tuneprep.defaults import EOS_TOKEN, STOP_TEXT
 from tuneprep.models import token_estimator
+from tuneprep.models.vocabulary import Vocabulary
 from tuneprep.operators import cleaning, formatting, token_statistics, tokens
 from tuneprep.operators.splits import only_split
-from tuneprep.queries.inputs import prepared, training_texts, vocabulary, wide_table
+from tuneprep.queries.inputs import installed_file, prepared, training_texts, vocabulary, wide_table
 from tuneprep.sources.tables import load_table
 
 
@@ -17,6 +18,18 @@ def tokenize(spark: SparkSession, sf_dir: str) -> DataFrame:
     return tokens.tokenize(texts, vocabulary(spark)).select("record_id", "input_ids", "n_tokens")
 
 
+def compare_vocabularies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each source's tokens and overflowing records in the vocabularies of three base models."""
+    multilingual = installed_file("byte_bpe_multi_50k.tiktoken")
+    candidates = {
+        "byte_bpe_50k": Vocabulary.load(spark, installed_file("byte_bpe_50k.tiktoken")),
+        "byte_bpe_multi_50k": Vocabulary.load(spark, multilingual, special_tokens=[STOP_TEXT]),
+        "piece_bpe_32k": Vocabulary.load(spark, installed_file("piece_bpe_32k.model"), "</s>"),
+    }
+    records = prepared(wide_table(spark, sf_dir, "instruction_records"))
+    return token_statistics.compare_vocabularies(records, candidates)
+
+
 def tokenize_prompts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids of every rendered prompt. An end marker that a user typed is ordinary text."""
     prompts = formatting.add_inference_prompt(wide_table(spark, sf_dir, "prompts"))

@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneprep.defaults import CONTEXT_LENGTH
+from tuneprep.defaults import CONTEXT_LENGTH, HELD_OUT_SPLITS
 from tuneprep.models import pair_counts
+from tuneprep.models.factor_model import FactorModel
 from tuneprep.operators import batches
 from tuneprep.operators.splits import only_split
 from tuneprep.operators.tokens import count_tokens, tokenize, truncate_tokens
 from tuneprep.plans import training
-from tuneprep.queries.inputs import prepared, training_texts, vocabulary, written_splits
+from tuneprep.queries.inputs import (
+    prepared,
+    pretrained_model,
+    training_texts,
+    vocabulary,
+    wide_table,
+    written_splits,
+)
 from tuneprep.queries.sql import STAGES_SQL
 from tuneprep.sources import scratch
 from tuneprep.sources.tables import load_table
@@ -72,6 +80,28 @@ def train_low_rank_adapter(spark: SparkSession, sf_dir: str) -> DataFrame:
     return training.train_low_rank_adapter(sequences, vocabulary(spark), output)
 
 
+def finetune_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pretrained model after one epoch over train, with its rank-16 adapters merged in."""
+    output = scratch.new_folder(spark, "tuned")
+    return tune_on_train(spark, sf_dir, pretrained_model(spark, sf_dir), output)
+
+
+def evaluate_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pretrained model's loss on each validation and test record."""
+    records = prepared(wide_table(spark, sf_dir, "instruction_records"))
+    texts = records.where(F.col("split").isin(*HELD_OUT_SPLITS)).select("record_id", "split", "text")
+    model, output = pretrained_model(spark, sf_dir), scratch.new_folder(spark, "evaluation")
+    return training.evaluate_model(texts, model, vocabulary(spark), output)
+
+
+def tune_on_train(spark: SparkSession, sf_dir: str, base: FactorModel, output: str) -> DataFrame:
+    """Batch the train split, tune ``base`` on it and save the result under ``output``."""
+    train = only_split(prepared(load_table(spark, sf_dir, "instruction_records")), "train")
+    with scratch.temporary_folder(spark, "training-set") as folder:
+        training_set = training.build_training_set(train, vocabulary(spark), folder)
+        return training.finetune_language_model(training_set, base, output)
+
+
 def _sequences(texts: DataFrame) -> DataFrame:
     return truncate_tokens(tokenize(texts, vocabulary(texts.sparkSession)))
 

@@ -27,4 +27,5 @@ TABLES = {
         "stop_text string, system_prompt string"
     ),
     "model_weights": "weight_set string, slot int, next_token int, logit double",
+    "pretrained_model": "token int, bias double, down array<double>, up array<double>",
 }
