@@ -7,8 +7,10 @@ from hypothesis import strategies as st
 
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS
-from tuneprep.llm import blocks
+from tests.support.compare import assert_same_rows
+from tuneprep.llm.blocks import BlockShuffle
 from tuneprep.llm.words import CHUNK_BYTES, Words, chunks
+from tuneprep.session import ship_package
 
 TEXTS = st.lists(st.sampled_from(ODD_TEXTS) | st.text("aAé😀\x00. \n", max_size=60), max_size=8)
 
@@ -39,10 +41,26 @@ def test_chunks_hold_whole_texts_and_lose_none():
 @given(st.lists(st.tuples(st.integers(0, 70_000), st.integers(-(2**63), 2**63 - 1)), max_size=30))
 def test_each_block_holds_the_records_of_its_bucket(records):
     buckets, values = np.array(records, np.int64).reshape(-1, 2).T
-    packed = blocks.pack(buckets, values, values > 0)
+    shuffle = BlockShuffle(70_001, [np.int64, bool], fan_out=2**17)
+    packed = shuffle.pack(buckets, values, values > 0)
     unpacked = []
     for i, bucket in enumerate(packed["bucket"].to_pylist()):
-        numbers, signs = blocks.unpack([packed[i : i + 1]], [np.int64, bool])
+        numbers, signs = shuffle.unpack([packed[i : i + 1]])
         assert (signs == (numbers > 0)).all()
         unpacked += [(bucket, number) for number in numbers.tolist()]
     assert sorted(unpacked) == sorted(records)
+
+
+def test_records_reach_their_buckets_in_several_hops(spark):
+    ship_package(spark)
+    shuffle = BlockShuffle(buckets=23, types=[np.int64], fan_out=3)
+
+    def pack(batches):
+        return (shuffle.pack(*[batch["id"].to_numpy()] * 2) for batch in batches)
+
+    def unpack(batches):
+        yield pa.record_batch(shuffle.unpack(batches), ["id"])
+
+    arrived = shuffle.send(spark.range(500, numPartitions=11), pack).mapInArrow(unpack, "id long")
+    placed = arrived.selectExpr("id", "spark_partition_id()")
+    assert_same_rows(placed, [(number, number % 23) for number in range(500)])

@@ -5,19 +5,22 @@ bucket. Spark shuffles the blocks, and each bucket is unpacked by a task of its
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.typing import DTypeLike
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.arguments import require_positive
 
-BLOCKS = "bucket int, block binary"
+Batches = Iterator[pa.RecordBatch]
 
 
 def count_buckets(docs: DataFrame, text_bytes_per_task: int) -> int:
@@ -38,23 +41,58 @@ def group_by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
     return order, dict(zip(ordered[firsts].tolist(), parts, strict=True))
 
 
-def pack(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """The records, given column by column, as one row for each bucket that has any."""
-    order, parts = group_by_bucket(buckets)
-    ordered = [column[order] for column in columns]
-    compress = zstandard.ZstdCompressor(level=1).compress
-    blocks = [compress(b"".join(column[part] for column in ordered)) for part in parts.values()]
-    arrays = [pa.array(list(parts), pa.int32()), pa.array(blocks, pa.binary())]
-    return pa.record_batch(arrays, ["bucket", "block"])
+@dataclass(frozen=True)
+class BlockShuffle:
+    """Brings records, whose columns have the given ``types``, to one of ``buckets`` tasks.
 
+    Among very many buckets, a block would hold only a few records. Beyond ``fan_out`` of them, the
+    records therefore first go to a range of buckets, where they are regrouped, as in a radix sort.
+    Each sending task uses another partition of a range, so that a range is no hot key.
+    """
 
-def deliver(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Shuffle the blocks so that partition i holds exactly those of bucket i."""
-    return blocks.repartitionById(buckets, "bucket")
+    buckets: int
+    types: Sequence[DTypeLike]
+    fan_out: int = 8192
 
+    def pack(self, routes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """The records as blocks. A record's bucket is its route modulo the number of buckets."""
+        typed = [np.asarray(c, kind) for c, kind in zip(columns, self.types, strict=True)]
+        return self._pack(self._range_widths()[0], routes % self.buckets, *typed)
 
-def unpack(batches: Iterable[pa.RecordBatch], types: Sequence[DTypeLike]) -> list[np.ndarray]:
-    """The columns of all records in the batches, in no particular order of records."""
+    def send(self, df: DataFrame, packer: Callable[[Batches], Batches]) -> DataFrame:
+        """Shuffle what ``packer`` packs of the rows, so that partition i holds bucket i."""
+        for step in [packer, *(partial(self._regroup, width) for width in self._range_widths()[1:])]:
+            blocks = df.mapInArrow(step, "bucket int, block binary")
+            df = blocks.repartitionById(self.buckets, "bucket")
+        return df
+
+    def unpack(self, batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+        """The columns of all records in the batches, in no particular order of records."""
+        return _unpack(batches, self.types)
+
+    def _range_widths(self) -> list[int]:
+        hops = max(math.ceil(math.log2(self.buckets) / math.log2(self.fan_out)), 1)
+        radix = math.ceil(self.buckets ** (1 / hops))
+        return [radix**hop for hop in reversed(range(hops))]
+
+    def _regroup(self, width: int, batches: Batches) -> Batches:
+        for batch in batches:
+            yield self._pack(width, *_unpack([batch], [np.uint32, *self.types]))
+
+    def _pack(self, width: int, buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        order, parts = group_by_bucket(buckets // width)
+        partitions = np.array(list(parts), np.int32) * width
+        if width > 1:
+            columns = (buckets.astype(np.uint32), *columns)
+            sender = TaskContext.get().partitionId()
+            partitions += sender % np.minimum(width, self.buckets - partitions)
+        ordered = [column[order] for column in columns]
+        compress = zstandard.ZstdCompressor(level=1).compress
+        blocks = [compress(b"".join(column[part] for column in ordered)) for part in parts.values()]
+        return pa.record_batch({"bucket": partitions, "block": pa.array(blocks, pa.binary())})
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], types: Sequence[DTypeLike]) -> list[np.ndarray]:
     decompress = zstandard.ZstdDecompressor().decompress
     *offsets, width = np.cumsum([0, *(np.dtype(kind).itemsize for kind in types)]).tolist()
     contents = [decompress(block) for batch in batches for block in batch["block"].to_pylist()]

@@ -6,7 +6,7 @@ billion lookups of an absent key find another's value. Few rows of values are di
 has only the number of its row.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -21,7 +21,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneprep.llm import blocks
+from tuneprep.llm.blocks import Batches, BlockShuffle, group_by_bucket
 from tuneprep.llm.tables import freeing_shuffles
 from tuneprep.llm.words import chunked
 from tuneprep.sources import filesystem, scratch
@@ -90,7 +90,7 @@ class HashTable:
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """One array for each column, with the sums of the keys; 0 for a key that is absent."""
         shards = _map_shards(self.uri)
-        order, parts = blocks.group_by_bucket(_shard_of(keys, self.shard_bits))
+        order, parts = group_by_bucket(_shard_of(keys, self.shard_bits))
         ordered = keys[order] << self.shard_bits
         values = np.zeros((len(keys), self.width))
         for number, part in parts.items():
@@ -103,7 +103,7 @@ class HashTable:
     def value_counts(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """Rows of the first columns, under ``names``, and the number of ``keys`` that have each."""
 
-        def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def count_rows(batches: Batches) -> Batches:
             shards = _map_shards(self.uri)
             numbers = (number for batch in batches for number in batch["id"].to_pylist())
             for shard in (shards[number] for number in numbers if number in shards):
@@ -127,17 +127,17 @@ def sum_by_key(
     are kept to six decimals. The table lies in the shared folder until the application ends.
     """
     spark, bits = docs.sparkSession, max((shards - 1).bit_length(), 1)
+    by_shard = BlockShuffle(2**bits, [np.uint64, *types])
 
-    def sum_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sum_chunks(batches: Batches) -> Batches:
         for batch in chunked(batches):
             keys, sums = _add_up(*entries(batch["text"]))
-            columns = [column.astype(kind) for column, kind in zip(sums, types, strict=True)]
-            yield blocks.pack(_shard_of(keys, bits), keys, *columns)
+            yield by_shard.pack(_shard_of(keys, bits), keys, *sums)
 
-    def build_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, *sums = blocks.unpack([], [np.uint64, *types])
+    def build_shard(batches: Batches) -> Batches:
+        keys, *sums = by_shard.unpack([])
         for batch in batches:
-            more = blocks.unpack([batch], [np.uint64, *types])
+            more = by_shard.unpack([batch])
             keys, *sums = map(np.concatenate, zip([keys, *sums], more, strict=True))
             keys, sums = _add_up(keys, sums)
         if len(keys):
@@ -145,7 +145,7 @@ def sum_by_key(
             number = TaskContext.get().partitionId()
             yield pa.record_batch({"shard": [number], "content": [shard.to_bytes()]})
 
-    delivered = blocks.deliver(docs.select("text").mapInArrow(sum_chunks, blocks.BLOCKS), 2**bits)
+    delivered = by_shard.send(docs.select("text"), sum_chunks)
     files = delivered.mapInArrow(build_shard, "shard long, content binary")
     folder = scratch.new_folder(spark, "hash-table")
     # The text writer stores a value's bytes as they are, on any file system, and commits each

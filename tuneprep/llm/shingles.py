@@ -5,7 +5,6 @@ so equal ranges of it, the *fragments*, hold equal shares of any corpus. The n-g
 within one fragment are a *segment*.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -15,7 +14,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from tuneprep.llm import blocks
+from tuneprep.llm.blocks import Batches, BlockShuffle
 from tuneprep.llm.tables import text_rank
 from tuneprep.llm.words import Words, chunked, extend_hashes, scramble
 
@@ -37,7 +36,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def fingerprints(docs: DataFrame, width: int) -> DataFrame:
     """``(doc_id, text_rank, size, digest)`` for each row. Equal sets have equal 128-bit digests."""
 
-    def digest_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_sets(batches: Batches) -> Batches:
         for batch in chunked(batches):
             sets = shingle_sets(batch["text"], width)
             sizes = pa.array(map(len, sets), pa.int64())
@@ -53,7 +52,7 @@ def segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
     """``(doc_id, size, fragment, shingles)``: each set, cut at the bounds of the fragments."""
     lower_bounds = np.array([2**64 * i // fragments for i in range(fragments)], np.uint64)
 
-    def cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_sets(batches: Batches) -> Batches:
         for batch in chunked(batches):
             sets = shingle_sets(batch["text"], width)
             bounds = np.cumsum([0, *map(len, sets)])
@@ -78,27 +77,28 @@ def sharing_a_segment(docs: DataFrame, width: int, threshold: Fraction, buckets:
     identical in at least one. So only a signature of some segments is shuffled here, not the sets.
     A signature that repeats within a chunk goes to its bucket once; its other holders are salted.
     """
+    by_signature = BlockShuffle(buckets, [np.uint64, np.int64, bool])
+    by_document = BlockShuffle(buckets, [np.int64])
 
-    def send_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send_signatures(batches: Batches) -> Batches:
         for batch in chunked(batches):
             signed = [segment_signatures(s, threshold) for s in shingle_sets(batch["text"], width)]
             ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, signed)))
             signatures = np.concatenate(signed)
             seen = pd.Index(signatures)
             routes = np.where(seen.duplicated(), scramble(ids), signatures)
-            yield blocks.pack(routes % buckets, signatures, ids, seen.duplicated(keep=False))
+            yield by_signature.pack(routes, signatures, ids, seen.duplicated(keep=False))
 
-    def match_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures, ids, shared = blocks.unpack(batches, [np.uint64, np.int64, bool])
+    def match_signatures(batches: Batches) -> Batches:
+        signatures, ids, shared = by_signature.unpack(batches)
         found = np.unique(ids[shared | pd.Index(signatures).duplicated(keep=False)])
-        yield blocks.pack(scramble(found) % buckets, found)
+        yield by_document.pack(scramble(found), found)
 
-    def distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"doc_id": np.unique(*blocks.unpack(batches, [np.int64]))})
+    def distinct_ids(batches: Batches) -> Batches:
+        yield pa.record_batch({"doc_id": np.unique(*by_document.unpack(batches))})
 
     texts = docs.select("doc_id", "text").sortWithinPartitions("doc_id")
-    sent = blocks.deliver(texts.mapInArrow(send_signatures, blocks.BLOCKS), buckets)
-    matched = blocks.deliver(sent.mapInArrow(match_signatures, blocks.BLOCKS), buckets)
+    matched = by_document.send(by_signature.send(texts, send_signatures), match_signatures)
     return matched.mapInArrow(distinct_ids, "doc_id long")
 
 

@@ -7,8 +7,7 @@ anchors are hashed for the whole corpus. An anchor that occurs twice is then ext
 and right, to each window that holds it, and those windows are compared.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.arguments import require_positive
-from tuneprep.llm import blocks
+from tuneprep.llm.blocks import Batches, BlockShuffle, count_buckets
 from tuneprep.llm.expressions import SPANS, or_empty
 from tuneprep.llm.tables import one_row_per_id
 from tuneprep.llm.words import Words, chunked, scramble
@@ -36,7 +35,6 @@ DIFFERENCE_COVERS = {
 
 _SHORTEST_ANCHOR = 8
 _RESULT = f"doc_id long, text string, n_words long, n_removed long, removed {SPANS}"
-_Batches = Iterator[pa.RecordBatch]
 
 
 def remove_repeated_passages(
@@ -55,23 +53,22 @@ def remove_repeated_passages(
     """
     require_positive(window=window)
     ship_package(docs.sparkSession)
-    finder = _RepeatFinder(window, blocks.count_buckets(docs, text_bytes_per_task))
+    finder = _RepeatFinder(window, count_buckets(docs, text_bytes_per_task))
     docs = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     texts = one_row_per_id(docs)
 
-    def with_marks(source: DataFrame, send: Callable, match: Callable) -> DataFrame:
-        sent = blocks.deliver(source.mapInArrow(send, blocks.BLOCKS), finder.buckets)
-        matched = blocks.deliver(sent.mapInArrow(match, blocks.BLOCKS), finder.buckets)
-        marks = matched.mapInArrow(_marks_by_document, "doc_id long, marks array<int>")
+    def with_marks(sent: DataFrame, match: Callable[[Batches], Batches]) -> DataFrame:
+        matched = finder.by_document.send(sent, match)
+        marks = matched.mapInArrow(finder.list_marks, "doc_id long, marks array<int>")
         return texts.join(marks, "doc_id", "left").sortWithinPartitions("doc_id")
 
-    anchored = with_marks(texts, finder.send_anchors, finder.shared_anchors)
-    repeating = with_marks(anchored, finder.send_windows, finder.later_windows)
+    anchored = with_marks(finder.by_anchor.send(texts, finder.send_anchors), finder.shared_anchors)
+    windows = finder.by_window.send(anchored, finder.send_windows)
+    repeating = with_marks(windows, finder.later_windows)
     nameless = docs.where(F.isnull("doc_id"))
     return repeating.unionByName(nameless, allowMissingColumns=True).mapInArrow(finder.cut, _RESULT)
 
 
-@dataclass(frozen=True)
 class _RepeatFinder:
     """The steps that run in tasks. Texts arrive in the order of their ids.
 
@@ -79,15 +76,15 @@ class _RepeatFinder:
     hash's bucket and the others go to their documents', so a common passage overloads no task.
     """
 
-    window: int
-    buckets: int
+    def __init__(self, window: int, buckets: int):
+        longest = max(window - _SHORTEST_ANCHOR + 1, 1)
+        self.window = window
+        self.period = max(period for period in DIFFERENCE_COVERS if period <= longest)
+        self.by_anchor = BlockShuffle(buckets, [np.uint32, np.int64, np.int32, bool])
+        self.by_window = BlockShuffle(buckets, [np.uint64, np.int64, np.int32, bool])
+        self.by_document = BlockShuffle(buckets, [np.int64, np.int32])
 
-    @property
-    def period(self) -> int:
-        longest = max(self.window - _SHORTEST_ANCHOR + 1, 1)
-        return max(period for period in DIFFERENCE_COVERS if period <= longest)
-
-    def send_anchors(self, batches: _Batches) -> _Batches:
+    def send_anchors(self, batches: Batches) -> Batches:
         """Hash the anchors. 32 bits will do, since a false match only adds windows to compare."""
         length = self.window - self.period + 1
         on_cover = np.isin(np.arange(self.period), DIFFERENCE_COVERS[self.period])
@@ -99,15 +96,14 @@ class _RepeatFinder:
             hashes = words.hash_windows(firsts, length)
             seen = pd.Index(hashes)
             ids, starts = _locate(batch, words, firsts)
-            routes = np.where(seen.duplicated(), scramble(ids), hashes >> 32) % self.buckets
-            shared = seen.duplicated(keep=False)
-            yield blocks.pack(routes, hashes.astype(np.uint32), ids, starts, shared)
+            routes = np.where(seen.duplicated(), scramble(ids), hashes >> 32)
+            yield self.by_anchor.pack(routes, hashes, ids, starts, seen.duplicated(keep=False))
 
-    def shared_anchors(self, batches: _Batches) -> _Batches:
-        keys, ids, starts, shared = blocks.unpack(batches, [np.uint32, np.int64, np.int32, bool])
+    def shared_anchors(self, batches: Batches) -> Batches:
+        keys, ids, starts, shared = self.by_anchor.unpack(batches)
         yield self._to_documents(ids, starts, shared | pd.Index(keys).duplicated(keep=False))
 
-    def send_windows(self, batches: _Batches) -> _Batches:
+    def send_windows(self, batches: Batches) -> Batches:
         """Extend the marked anchors to the windows that hold them."""
         for batch in chunked(b.filter(b["marks"].is_valid()) for b in batches):
             words = Words.of(batch["text"])
@@ -119,15 +115,20 @@ class _RepeatFinder:
             keys, homes = (words.hash_windows(firsts, self.window, seed) for seed in (0, 1))
             later = pd.Index(keys).duplicated()
             ids, starts = _locate(batch, words, firsts)
-            routes = np.where(later, scramble(ids), homes) % self.buckets
-            yield blocks.pack(routes, keys, ids, starts, later)
+            routes = np.where(later, scramble(ids), homes)
+            yield self.by_window.pack(routes, keys, ids, starts, later)
 
-    def later_windows(self, batches: _Batches) -> _Batches:
-        keys, ids, starts, later = blocks.unpack(batches, [np.uint64, np.int64, np.int32, bool])
+    def later_windows(self, batches: Batches) -> Batches:
+        keys, ids, starts, later = self.by_window.unpack(batches)
         first_holders = pd.Series(ids).groupby(keys, sort=False).transform("min").to_numpy()
         yield self._to_documents(ids, starts, later | (ids > first_holders))
 
-    def cut(self, batches: _Batches) -> _Batches:
+    def list_marks(self, batches: Batches) -> Batches:
+        marks = pa.table(self.by_document.unpack(batches), ["doc_id", "start"])
+        lists = marks.group_by("doc_id", use_threads=False).aggregate([("start", "list")])
+        yield from pa.table({"doc_id": lists["doc_id"], "marks": lists["start_list"]}).to_batches()
+
+    def cut(self, batches: Batches) -> Batches:
         """Take the marked windows out of the texts."""
         for batch in chunked(batches):
             words = Words.of(batch["text"])
@@ -147,14 +148,7 @@ class _RepeatFinder:
     def _to_documents(
         self, ids: np.ndarray, starts: np.ndarray, chosen: np.ndarray
     ) -> pa.RecordBatch:
-        return blocks.pack(scramble(ids[chosen]) % self.buckets, ids[chosen], starts[chosen])
-
-
-def _marks_by_document(batches: _Batches) -> _Batches:
-    ids, starts = blocks.unpack(batches, [np.int64, np.int32])
-    marks = pa.table({"doc_id": ids, "start": starts}).group_by("doc_id", use_threads=False)
-    lists = marks.aggregate([("start", "list")]).select(["doc_id", "start_list"])
-    yield from lists.rename_columns(["doc_id", "marks"]).to_batches()
+        return self.by_document.pack(scramble(ids[chosen]), ids[chosen], starts[chosen])
 
 
 def _locate(batch: pa.RecordBatch, words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
