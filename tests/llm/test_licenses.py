@@ -47,6 +47,7 @@ def test_notices_are_found_anywhere_and_odd_rows_are_defined(spark, model):
     filler = " ".join(prose(0, 50_000))
     two = (1, f"Released under the MIT License.\n{filler}\nAll rights reserved.")
     rows = [two, two, (None, "Licensed under CC BY-NC 4.0."), *numbered(ODD_TEXTS)]
+    rows.append((2, "Er geht mit dem Hund spazieren.\nThe 2 nd try."))
     docs = documents(spark, rows, "license", "paragraph", "gram")
     paragraphs = classify_paragraphs(docs, model).drop("probability")
     found = [(1, 0, "mit"), (1, 2, "proprietary"), (None, 0, "cc-by-nc")]

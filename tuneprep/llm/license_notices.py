@@ -1,6 +1,7 @@
 """The standard notices of common licence families, and training examples that are made of them."""
 
 import random
+import re
 from collections.abc import Iterator, Mapping, Sequence
 
 from tuneprep.defaults import SEED
@@ -129,13 +130,20 @@ _SHORTEST_EXCERPT = 10
 def example_paragraphs(
     notices: Mapping[str, Sequence[str]] = NOTICES, variants: int = 16, seed: int = SEED
 ) -> Iterator[dict[str, str]]:
-    """Each notice and near miss as ``text`` and ``family``, as it is and varied as in the wild."""
+    """Each notice and near miss as ``text`` and ``family``, as it is and varied as in the wild.
+
+    Each word of the notices also comes alone, as unknown, since by itself it means little: "mit" is
+    German for "with".
+    """
     draws = random.Random(seed)
     for family, texts in {**notices, UNKNOWN: NEAR_MISSES}.items():
         for text in texts:
             yield {"text": text, "family": family}
             for _ in range(variants):
                 yield {"text": _vary(text.split(), draws), "family": family}
+    wording = " ".join(text for texts in notices.values() for text in texts).lower()
+    for word in sorted(set(re.findall(r"\w+", wording))):
+        yield from ({"text": word + ending, "family": UNKNOWN} for ending in ".,!?")
 
 
 def _vary(words: list[str], draws: random.Random) -> str:
