@@ -55,3 +55,10 @@ def test_the_query_digests_what_is_left_of_the_corpus(spark, corpus, corpus_text
     sizes = {doc_id: len(plain.words(text)) for doc_id, text in corpus_texts}
     expected = [(i, n, n - len(kept[i]), plain.sha256(" ".join(kept[i]))) for i, n in sizes.items()]
     assert_same_rows(queries.substring_dedup(spark, corpus.folder), expected)
+
+
+def test_the_texts_are_shuffled_once(spark, corpus, capsys):
+    digests = queries.substring_dedup(spark, corpus.folder)
+    digests.collect()
+    digests.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("ReusedExchange") == 2

@@ -66,7 +66,7 @@ def remove_repeated_passages(
     windows = finder.by_window.send(anchored, finder.send_windows)
     repeating = with_marks(windows, finder.later_windows)
     nameless = docs.where(F.isnull("doc_id"))
-    return repeating.unionByName(nameless, allowMissingColumns=True).mapInArrow(finder.cut, _RESULT)
+    return nameless.unionByName(repeating, allowMissingColumns=True).mapInArrow(finder.cut, _RESULT)
 
 
 class _RepeatFinder:
