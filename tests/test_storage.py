@@ -74,4 +74,4 @@ def test_a_compaction_that_stopped_half_way_loses_nothing(spark, tmp_path, monke
     latest = [(0, 2, "new"), (4, 1, "neighbour"), (1, 1, "next")]
     assert_same_rows(table.read(), latest)
     assert_same_rows(spark.read.parquet(str(tmp_path / "rows-1")), latest)
-    assert spark.read.parquet(str(tmp_path / "rows-0")).isEmpty()
+    assert not (tmp_path / "rows-2").exists()

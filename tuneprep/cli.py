@@ -30,7 +30,7 @@ _OPTIONS = {
     "split-by": {"choices": _SPLITTERS, "help": "what decides a record's split"},
     "max-words": {"type": int, "default": defaults.MAX_OUTPUT_WORDS, "help": "longest output kept"},
     "strict": {"action": "store_true", "help": "fail on a malformed file"},
-    "compact": {"action": "store_true", "help": "then free the space of displaced records"},
+    "compact": {"action": "store_true", "help": "then compact, and list the unused folders"},
     "split": {"choices": defaults.SPLITS, "default": "train", "help": "split to read"},
     "vocabulary": {"required": True, "help": "tokenizer.json, .tiktoken or SentencePiece file"},
     "eos-token": {"default": defaults.EOS_TOKEN, "help": "the vocabulary's end marker"},
@@ -100,7 +100,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge new and changed JSON array files into stored splits."""
     uploads.refresh_splits(read_uploads(spark, args.input), args.output, args.max_words)
     if args.compact:
-        uploads.compact_refreshed_splits(spark, args.output)
+        print(*uploads.compact_refreshed_splits(spark, args.output), sep="\n")
 
 
 def _rejected(spark: SparkSession, args: Namespace) -> None:

@@ -79,19 +79,22 @@ def refresh_splits(load: DataFrame, root: str, max_words: int = MAX_OUTPUT_WORDS
 def read_refreshed_splits(spark: SparkSession, root: str) -> DataFrame:
     """What :func:`refresh_splits` has stored: ``path, file_id, split`` and the seven columns."""
     records = read_if_written(spark, filesystem.join(root, RECORDS_FOLDER), _RECORDS_SCHEMA)
-    current = records.join(_winners(spark, root).read(), ["file_id", "load"], "left_semi")
+    winners = _winners(spark, root).read()
+    in_use = records.where(F.col("load") >= (winners.agg(F.min("load")).first()[0] or 0))
+    current = in_use.join(winners, ["file_id", "load"], "left_semi")
     return current.select(*records.drop("load").columns)
 
 
-def compact_refreshed_splits(spark: SparkSession, root: str) -> None:
-    """Free the space of displaced records. It may stop anywhere, but must not overlap a load."""
-    earlier, winners = _loads(spark, root), _winners(spark, root)
+def compact_refreshed_splits(spark: SparkSession, root: str) -> list[str]:
+    """Copy the current records together, so that readers no longer pass over displaced ones.
+
+    Returns the folders that are then unused, for their owner to remove. It may stop anywhere, but
+    must not overlap a load.
+    """
+    earlier, winners = sorted(_loads(spark, root)), _winners(spark, root)
     with scratch.staged(winners.read(), "winners") as current:
         _add_load(root, current, read_refreshed_splits(spark, root))
-    winners.compact()
-    no_records = spark.createDataFrame([], _RECORDS_SCHEMA).drop("load").limit(0)
-    for number in earlier:
-        no_records.write.mode("overwrite").parquet(_load_folder(root, number))
+    return [*(_load_folder(root, number) for number in earlier), winners.compact()]
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables that are updated by appending, and read as the latest row of each key."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from tuneprep.sources.tables import read_if_written
 
 _MARKER = "_generation-"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class LatestTable:
@@ -18,7 +21,7 @@ class LatestTable:
 
     An update only appends its own rows. The outcome depends neither on the order of updates nor on
     how often, or how far, one was applied, so a stopped writer simply runs again. There is one
-    writer at a time, and a read must not span a :meth:`compact`.
+    writer at a time.
     """
 
     spark: SparkSession
@@ -36,13 +39,18 @@ class LatestTable:
     def upsert(self, changes: DataFrame) -> None:
         changes.write.mode("append").parquet(self._folder(self._generation()))
 
-    def compact(self) -> None:
-        """Copy the latest rows to a new folder, switch to it, and only then empty the old one."""
+    def compact(self) -> str:
+        """Copy the latest rows to a new folder and switch to it, so that reads are cheap again.
+
+        The old folder stays for reads that are under way. It is logged and returned; removing it is
+        left to the table's owner.
+        """
         old = self._generation()
         self.read().write.mode("overwrite").parquet(self._folder(old + 1))
         size = filesystem.total_bytes(self.spark, self._folder(old + 1))
         filesystem.write_bytes(self.spark, self._marker(old + 1), str(size).encode())
-        self._rows(old + 1).limit(0).write.mode("overwrite").parquet(self._folder(old))
+        log.info("%s is no longer needed", self._folder(old))
+        return self._folder(old)
 
     def compact_if_doubled(self, min_bytes: int = 2**24) -> None:
         """After an update: compact so rarely that it costs a bounded amount per appended row."""
