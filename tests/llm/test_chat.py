@@ -35,7 +35,8 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         learned = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        digests.append((conv_id, len(turns), plain.sha256(whole), len(learned), plain.sha256(learned)))
+        loss = len(learned), plain.sha256(learned)
+        digests.append((conv_id, len(turns), plain.sha256(whole), *loss))
     return digests
 
 

@@ -28,7 +28,8 @@ def near_copies() -> list[tuple]:
     long = prose(2, 30_000)
     dense = [prose(i, 25, vocabulary=3) for i in range(40)]
     borderline = [counted, counted[:20], counted[3:]]
-    return numbered([*texts, *chain, *dense, *borderline, long, edited(long, 50, 0), *ODD_TEXTS * 2])
+    texts += [*chain, *dense, *borderline, long, edited(long, 50, 0), *ODD_TEXTS * 2]
+    return numbered(texts)
 
 
 def test_groups_are_the_components_of_all_links_and_odd_rows_are_defined(spark):

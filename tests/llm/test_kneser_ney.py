@@ -47,7 +47,8 @@ def test_a_model_of_no_texts_knows_nothing(spark):
 def test_the_query_learns_only_from_the_training_fold(spark, corpus, corpus_texts):
     held_out = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in corpus_texts}
     model = plain.KneserNey([text for i, text in corpus_texts if not held_out[i]], 3)
-    found = {row.doc_id: row for row in queries.language_model_scores(spark, corpus.folder).collect()}
+    scored = queries.language_model_scores(spark, corpus.folder)
+    found = {row.doc_id: row for row in scored.collect()}
     assert len(found) == len(corpus_texts)
     for doc_id, text in corpus_texts:
         row, (n_tokens, n_known, base_score, score) = found[doc_id], model.score(text)

@@ -61,7 +61,8 @@ class BlockShuffle:
 
     def send(self, df: DataFrame, packer: Callable[[Batches], Batches]) -> DataFrame:
         """Shuffle what ``packer`` packs of the rows, so that partition i holds bucket i."""
-        for step in [packer, *(partial(self._regroup, width) for width in self._range_widths()[1:])]:
+        regroupings = [partial(self._regroup, width) for width in self._range_widths()[1:]]
+        for step in [packer, *regroupings]:
             blocks = df.mapInArrow(step, "bucket int, block binary")
             df = blocks.repartitionById(self.buckets, "bucket")
         return df
