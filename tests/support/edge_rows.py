@@ -207,7 +207,7 @@ _OUTPUTS = [
 
 EDGE_ROWS = {
     "pretrained_model": [
-        (n, 8.0 if n == 50256 else -(n % 5) / 4, [n % 3 - 1.0, n % 7 / 8], [n % 11 / 8, n % 2 - 0.5])
+        (n, 8 if n == 50256 else -(n % 5) / 4, [n % 3 - 1, n % 7 / 8], [n % 11 / 8, n % 2 - 0.5])
         for n in range(50257)
     ],
     "instruction_records": [

@@ -165,7 +165,8 @@ def test_drawing_block_by_block_equals_drawing_from_all_logits(temperature):
 
 def test_each_held_out_record_gets_its_exact_loss(spark, tables):
     model = load_saved_model(spark, tables.path("pretrained_model"), plain.EOS_ID)
-    held_out = [(r, pairs_of([r.ids[:2048]])) for r in plain.kept_records(tables) if r.split != "train"]
+    kept = plain.kept_records(tables)
+    held_out = [(r, pairs_of([r.ids[:2048]])) for r in kept if r.split != "train"]
     expected = [(r.id, r.split, pairs.total(), model_loss(model, pairs)) for r, pairs in held_out]
     assert_same_rows(queries.evaluate_saved_model(spark, tables.folder), expected)
 

@@ -31,7 +31,7 @@ def test_sources_are_measured_in_each_vocabulary(spark, tables):
     lines = (folder / "byte_bpe_multi_50k.tiktoken").read_bytes().splitlines()
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
     specials = {plain.EOS: 50256, plain.STOP: 50257}
-    multi = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=specials)
+    multi = tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=specials)
     encoders = {
         "byte_bpe_50k": plain.encode,
         "byte_bpe_multi_50k": lambda text: multi.encode(text, allowed_special="all"),

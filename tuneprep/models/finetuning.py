@@ -3,7 +3,7 @@
 The stored steps are cut into *runs* of ``sync_steps``. In a *round*, each worker takes the next
 run, starts from the shared adapters, and makes one optimizer step for every stored step, with the
 gradient accumulated over the step's batches. Spark then averages the workers' changes. A round is
-one job, and only the adapters, whose size does not depend on the data, pass through the driver.
+one job, and only the adapters, whose size does not depend on the data, are collected.
 """
 
 import logging
@@ -99,7 +99,8 @@ def finetune(
             rows = stored.where(F.col("round") == number)
             runs = rows.repartitionById(workers, (F.col("run") % workers).cast("int"))
             adapters = adapters + _mean_change(runs, shared, adapters, curve)
-            log.info("Finished %d of %d steps", min((number + 1) * workers * interval, steps), steps)
+            done = min((number + 1) * workers * interval, steps)
+            log.info("Finished %d of %d steps", done, steps)
     return trainer.merge(adapters), spark.read.schema(LOSS_CURVE).parquet(curve)
 
 
@@ -240,6 +241,7 @@ def _weighted_mean(block: pa.Table) -> pa.Table:
     """Summed as integers, so that the order in which the workers' rows arrive does not matter."""
     steps, total = block["steps"].to_pylist(), 0
     for change, weight in zip(block["change"], steps, strict=True):
-        total += (np.frombuffer(change.as_py(), np.float32) * _FIXED_POINT).astype(np.int64) * weight
+        values = np.frombuffer(change.as_py(), np.float32)
+        total += (values * _FIXED_POINT).astype(np.int64) * weight
     mean = (total / (_FIXED_POINT * sum(steps))).astype(np.float32)
     return pa.table({"block": block["block"][:1], "change": [mean.tobytes()]})

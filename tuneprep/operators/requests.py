@@ -99,7 +99,7 @@ def for_each_served_model(
 
 
 def encode_within_context(df: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the first ``num_ctx`` ids of ``text`` as ``input_ids``, and whether it is ``truncated``."""
+    """Add the first ``num_ctx`` ids of ``text`` as ``input_ids``, and the flag ``truncated``."""
     ids, limit = F.col("input_ids"), F.col("num_ctx")
     cut = {"input_ids": F.slice(ids, 1, limit), "truncated": F.array_size(ids) > limit}
     return df.withColumn("input_ids", encode("text", vocabulary)).withColumns(cut)

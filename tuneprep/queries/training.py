@@ -89,7 +89,8 @@ def finetune_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def evaluate_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pretrained model's loss on each validation and test record."""
     records = prepared(wide_table(spark, sf_dir, "instruction_records"))
-    texts = records.where(F.col("split").isin(*HELD_OUT_SPLITS)).select("record_id", "split", "text")
+    held_out = records.where(F.col("split").isin(*HELD_OUT_SPLITS))
+    texts = held_out.select("record_id", "split", "text")
     model, output = pretrained_model(spark, sf_dir), scratch.new_folder(spark, "evaluation")
     return training.evaluate_model(texts, model, vocabulary(spark), output)
 
