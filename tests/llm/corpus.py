@@ -14,8 +14,8 @@ ODD_TEXTS = [
     "ONE\n",
     "two words",
     "\x00 nul\x00 \x00\x00",
-    "no\xa0break space \x1c\x85 stays in a word",
-    "Ärger ärger İ ß 😀 😀😀 ﻿日本語 テキスト",
+    "no\xa0break\u2003space \x1c\x85 stays in a word",
+    "Ärger ärger İ ß 😀 😀😀 \ufeff日本語 テキスト",
     "x" * 8 + " " + "x" * 9 + " " + "x" * 32 + " " + "x" * 33 + " " + "x" * 5000,
     "again " * 300,
     "line one\nline one\n\n \n \nline one\r\nline one",
