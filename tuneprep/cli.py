@@ -1,17 +1,17 @@
 """The command line: ``python -m tuneprep COMMAND --input URI --output URI``."""
 
-import logging
 import pkgutil
-from argparse import ArgumentParser, Namespace
+from argparse import Namespace
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tuneprep import defaults
+from tuneprep.commands import VOCABULARY_OPTIONS, CommandLine, named_vocabulary
 from tuneprep.models.finetuning import Tuning
 from tuneprep.models.sampling import NextTokenModel, Sampling
 from tuneprep.models.slot_model import load_slot_model, load_slot_models
-from tuneprep.models.vocabulary import BYTE_LEVEL_PATTERN, Vocabulary
+from tuneprep.models.vocabulary import Vocabulary
 from tuneprep.operators.parsing import validate_uploads
 from tuneprep.operators.splits import random_split, split_by_instruction, stable_split
 from tuneprep.plans import generation, prepare, training, uploads
@@ -25,17 +25,12 @@ from tuneprep.streaming import monitoring, preparation, serving
 _SPLITTERS = {"random": random_split, "content": stable_split, "instruction": split_by_instruction}
 
 _OPTIONS = {
-    "input": {"required": True, "help": "file or folder to read"},
-    "output": {"required": True, "help": "folder to write"},
     "split-by": {"choices": _SPLITTERS, "help": "what decides a record's split"},
     "max-words": {"type": int, "default": defaults.MAX_OUTPUT_WORDS, "help": "longest output kept"},
     "strict": {"action": "store_true", "help": "fail on a malformed file"},
     "compact": {"action": "store_true", "help": "then compact, and list the unused folders"},
     "split": {"choices": defaults.SPLITS, "default": "train", "help": "split to read"},
-    "vocabulary": {"required": True, "help": "tokenizer.json, .tiktoken or SentencePiece file"},
-    "eos-token": {"default": defaults.EOS_TOKEN, "help": "the vocabulary's end marker"},
-    "special-token": {"action": "append", "default": [], "help": "another one; repeatable"},
-    "split-pattern": {"default": BYTE_LEVEL_PATTERN, "help": "how a .tiktoken file divides text"},
+    **VOCABULARY_OPTIONS,
     "batch-size": {"type": int, "default": defaults.BATCH_SIZE, "help": "records per batch"},
     "accumulation": {"type": int, "default": defaults.ACCUMULATION, "help": "batches per step"},
     "epochs": {"type": int, "default": 1, "help": "passes over the records"},
@@ -63,7 +58,7 @@ _OPTIONS = {
     "interval": {"help": 'keep running, with a batch every e.g. "1 minute"'},
     "files-per-batch": {"type": int, "default": defaults.FILES_PER_BATCH, "help": "at most"},
 }
-_VOCABULARY = ("vocabulary", "eos-token", "special-token", "split-pattern")
+_VOCABULARY = [*VOCABULARY_OPTIONS]
 _BATCHING = ("batch-size", "accumulation", "epochs", "seed")
 _SCHEDULE = ("learning-rate", "warmup-steps", "weight-decay")
 _TUNING = ("rank", "alpha", *_SCHEDULE, "sync-steps", "workers", "seed")
@@ -114,7 +109,7 @@ def _training_set(spark: SparkSession, args: Namespace) -> None:
     training.build_training_set_from_split(
         spark,
         args.input,
-        _vocabulary(spark, args),
+        named_vocabulary(spark, args),
         args.output,
         args.split,
         max_len=args.context_length,
@@ -124,14 +119,14 @@ def _training_set(spark: SparkSession, args: Namespace) -> None:
 
 def _finetune(spark: SparkSession, args: Namespace) -> None:
     """Tune a factor model on a training set and save the merged model."""
-    base = training.load_saved_model(spark, args.weights, _vocabulary(spark, args).eos_id)
+    base = training.load_saved_model(spark, args.weights, named_vocabulary(spark, args).eos_id)
     tuning = Tuning(**_settings(args, _TUNING))
     training.finetune_language_model(spark.read.parquet(args.input), base, args.output, tuning)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """Measure a saved model's loss on the validation and test splits of a prepared data set."""
-    vocabulary, records = _vocabulary(spark, args), read_splits(spark, args.input)
+    vocabulary, records = named_vocabulary(spark, args), read_splits(spark, args.input)
     model = training.load_saved_model(spark, args.weights, vocabulary.eos_id)
     held_out = records.where(records["split"].isin(*defaults.HELD_OUT_SPLITS))
     training.evaluate_model(held_out, model, vocabulary, args.output, args.context_length)
@@ -139,14 +134,14 @@ def _evaluate(spark: SparkSession, args: Namespace) -> None:
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
     """Complete a table of prompts."""
-    prompts, vocabulary = read_table(spark, args.input, "prompts"), _vocabulary(spark, args)
+    prompts, vocabulary = read_table(spark, args.input, "prompts"), named_vocabulary(spark, args)
     model = _model(spark, args, vocabulary)
     generation.generate_completions(prompts, model, vocabulary, args.output, **_generating(args))
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Complete only the prompts that a stopped run has left without a response."""
-    prompts, vocabulary = read_table(spark, args.input, "prompts"), _vocabulary(spark, args)
+    prompts, vocabulary = read_table(spark, args.input, "prompts"), named_vocabulary(spark, args)
     outputs = read_table(spark, args.delivered, "model_outputs")
     model, settings = _model(spark, args, vocabulary), _generating(args)
     generation.resume_generation(prompts, outputs, model, vocabulary, args.output, **settings)
@@ -193,7 +188,7 @@ def _stream_tokenize(spark: SparkSession, args: Namespace) -> None:
     """Turn arriving records into token sequences."""
     records = _arriving(spark, args, "instruction_records")
     preparation.stream_tokenize_records(
-        records, _vocabulary(spark, args), *_sink(args), args.max_words, args.context_length
+        records, named_vocabulary(spark, args), *_sink(args), args.max_words, args.context_length
     ).awaitTermination()
 
 
@@ -217,8 +212,9 @@ def _stream_answer(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_completions(spark: SparkSession, args: Namespace) -> None:
     """Keep each prompt's latest response while model outputs arrive."""
+    outputs = _arriving(spark, args, "model_outputs")
     serving.stream_latest_completions(
-        _arriving(spark, args, "model_outputs"), _vocabulary(spark, args), *_sink(args), args.stop
+        outputs, named_vocabulary(spark, args), *_sink(args), args.stop
     ).awaitTermination()
 
 
@@ -247,35 +243,8 @@ _COMMANDS = {
     "stream-completions": (_stream_completions, [*_STREAM, *_VOCABULARY, "stop"]),
 }
 
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tuneprep", description="Instruction-tuning data jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (job, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
-        for option in ("input", "output", *options):
-            command.add_argument(f"--{option}", **_OPTIONS[option])
-    return parser
-
-
-def run(spark: SparkSession, argv: Sequence[str]) -> None:
-    """Run a command in a session that exists already, such as a notebook's."""
-    args = _parser().parse_args(argv)
-    args.job(spark, args)
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command in a session of its own, logging its progress."""
-    args = _parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tuneprep").setLevel(logging.INFO)
-    args.job(create_session(f"tuneprep {args.command}"), args)
-
-
-def _vocabulary(spark: SparkSession, args: Namespace) -> Vocabulary:
-    markers = args.eos_token, args.special_token
-    return Vocabulary.load(spark, args.vocabulary, *markers, args.split_pattern)
+_COMMAND_LINE = CommandLine("tuneprep", "Instruction-tuning jobs on Spark.", _COMMANDS, _OPTIONS)
+run, main = _COMMAND_LINE.run, _COMMAND_LINE.main
 
 
 def _settings(args: Namespace, options: Sequence[str]) -> dict:
@@ -305,7 +274,7 @@ def _generating(args: Namespace) -> dict:
 
 
 def _server(spark: SparkSession, args: Namespace) -> tuple[DataFrame, dict, Vocabulary]:
-    vocabulary = _vocabulary(spark, args)
+    vocabulary = named_vocabulary(spark, args)
     served = read_table(spark, args.served_models, "served_models")
     if not args.tuned_model and _has_slots(spark, args.weights):
         weights = read_table(spark, args.weights, "model_weights")
