@@ -64,7 +64,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``epoch`` and ``mix_offset`` are added or replaced. Null is a source of its own, texts without
     words are not taken, and repeated rows are documents of their own.
     """
-    return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE)).arrange(docs)
+    return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE)).arrange()
 
 
 STAGES = [

@@ -23,11 +23,12 @@ from tuneprep.operators.layout import broadcast_if_small
 class Mix:
     """A planned mix. Get one from :func:`plan_mix`.
 
-    ``documents`` has every input row with its ``size``, ``source_size`` and ``target``.
+    ``documents`` has every row of ``corpus`` with its ``size``, ``source_size`` and ``target``.
     ``schedule`` has a row for each time that one is taken, with its ``epoch``, from 0, and its
     ``mix_offset``, the size of all that comes before it.
     """
 
+    corpus: DataFrame
     documents: DataFrame
     schedule: DataFrame
 
@@ -38,10 +39,10 @@ class Mix:
         joined = self.documents.join(amounts, "row", "left")
         return joined.select("doc_id", "size", "source_size", "target", taken, "source")
 
-    def arrange(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: the planned ``docs`` in order, with ``epoch`` and ``mix_offset``."""
+    def arrange(self) -> DataFrame:
+        """The mixed corpus: the rows taken, in order, with ``epoch`` and ``mix_offset``."""
         key = F.struct("doc_id", "content").alias("key")
-        rows = docs.select("doc_id", _content(), F.struct("*").alias("columns"))
+        rows = self.corpus.select("doc_id", _content(), F.struct("*").alias("columns"))
         distinct = rows.select(key, "columns").dropDuplicates(["key"])
         placed = distinct.join(self.schedule.select(key, "epoch", "mix_offset"), "key")
         columns = F.col("columns")
@@ -67,7 +68,8 @@ def plan_mix(
 
     Null is a source of its own. A source without a positive weight and a document without a size
     are never taken, and a source with several weights has their sum. Repeated rows and rows without
-    an id are documents like any other. Equal finish times go by source. Other columns are ignored.
+    an id are documents like any other. Equal finish times go by source. Other columns, whatever
+    their names, only tell rows apart.
     """
     require_positive(max_epochs=max_epochs)
     require_non_negative(budget=budget or 0)
@@ -99,7 +101,7 @@ def plan_mix(
     schedule = ordered.where(2 * F.col("mixed") - F.col("size") <= 2 * budget)
     offset = (F.col("mixed") - F.col("size")).alias("mix_offset")
     kept = ["row", "doc_id", "source", "content", "size", "epoch"]
-    return Mix(documents, schedule.select(*kept, offset))
+    return Mix(docs, documents, schedule.select(*kept, offset))
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -130,4 +132,5 @@ def _join_by_source(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _content() -> Column:
-    return F.xxhash64("source", F.isnull("source"), "text").alias("content")
+    """A hash of the whole row, which tells apart rows that share an id or have none."""
+    return F.xxhash64(F.to_json(F.struct("*").dropFields("text")), "text").alias("content")

@@ -108,5 +108,5 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document go into a mix of the corpus's own size."""
-    docs = read_documents(spark, sf_dir)
+    docs = read_documents(spark, sf_dir).select("doc_id", "source", "text")
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHT_CYCLE)).taken()
