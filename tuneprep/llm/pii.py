@@ -28,6 +28,15 @@ DOUBT_PENALTY = 0.2
 # Words that make it likelier that a number near them is about a thing rather than a person.
 DOUBTING_WORDS = ("version", "build", "release", "isbn", "serial", "sku", "checksum", "commit")
 
+# The countries whose IBAN fills its last group of four, by its length (ISO 13616 registry).
+IBAN_COUNTRIES_BY_LENGTH = {
+    16: ("BE",),
+    20: ("AT", "BA", "EE", "KZ", "LT", "LU", "MN", "XK"),
+    24: ("AD", "CZ", "ES", "MD", "PK", "RO", "SA", "SE", "SK", "TN", "VG"),
+    28: ("AL", "AZ", "BY", "CY", "DO", "GT", "HU", "LB", "NI", "PL", "SV"),
+    32: ("LC",),
+}
+
 _FOUND = "array<struct<start:int,end:int,kind:string,score:double>>"
 
 
@@ -78,6 +87,17 @@ def passes_mod_97(account: Column) -> Column:
     return bind(F.replace(account, F.lit(" ")), checks_out)
 
 
+def _iban_pattern() -> str:
+    """A shorter last group shows where an IBAN ends. Without one, only its country does."""
+    group = "(?: [A-Z0-9]{4})"
+    in_full_groups = (
+        f"(?<=(?:{'|'.join(countries)})..){group}{{{length // 4 - 1}}}"
+        for length, countries in IBAN_COUNTRIES_BY_LENGTH.items()
+    )
+    layouts = ["[A-Z0-9]{11,30}", *in_full_groups, group + "{2,7}(?: [A-Z0-9]{1,3})?"]
+    return r"\b[A-Z]{2}[0-9]{2}(?:" + "|".join(layouts) + r")\b"
+
+
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
@@ -119,7 +139,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        _iban_pattern(),
         0.9,
         ("iban", "account", "bank", "transfer"),
         passes_mod_97,
