@@ -1,5 +1,6 @@
 """The similarity join and its components, against a comparison of all pairs."""
 
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -13,7 +14,7 @@ from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import frame
 from tuneprep.llm import queries
 from tuneprep.llm.components import connected_components
-from tuneprep.llm.jaccard import JaccardSettings, near_duplicate_groups, similar_sets
+from tuneprep.llm.jaccard import JaccardSettings, count_links, near_duplicate_groups, similar_sets
 from tuneprep.llm.shingles import segment_signatures
 from tuneprep.llm.tables import Workspace
 
@@ -49,6 +50,10 @@ def test_every_link_between_distinct_sets_is_found_with_its_overlap(spark):
     assert_same_rows(members, [(i, len(s), first[s] if s else i) for i, s in sets])
     assert_same_rows(links, plain.links([r for r in rows if r[0] in first.values()], 2, 0.7))
 
+    partners = Counter(doc_id for link in plain.links(rows, 2, 0.7) for doc_id in link[:2])
+    counted = count_links(links, members).select("doc_id", "n_links")
+    assert_same_rows(counted, [(doc_id, partners[doc_id]) for doc_id, _ in rows])
+
 
 def test_an_empty_table_has_no_groups(spark):
     assert tuples(near_duplicate_groups(documents(spark, []))) == []

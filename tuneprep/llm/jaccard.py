@@ -83,6 +83,23 @@ def similar_sets(
         return store(index.links_among(pairs), "links"), store(index.members, "members")
 
 
+def count_links(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``n_links`` to the members of :func:`similar_sets`: the other documents that are similar.
+
+    Those are the rest of a document's own set and all holders of the linked sets, so copies are
+    counted without ever being paired.
+    """
+    holders = members.groupBy("set_id").agg(F.count("*").alias("holders"))
+    both_ways = links.select("a", "b").union(links.select("b", "a")).toDF("of_set", "set_id")
+    linked = both_ways.join(holders, "set_id").select("of_set", "holders")
+    own = holders.withColumn("holders", F.col("holders") - 1)
+    totals = own.union(linked).groupBy("set_id").agg(F.sum("holders").alias("n_links"))
+    n_links = F.coalesce("n_links", F.lit(0)).alias("n_links")
+    # Stored totals bring no partitioning, which lets Spark split the join at a set of many copies.
+    counted = members.join(store(totals, "link-counts"), "set_id", "left")
+    return counted.select(*members.columns, n_links)
+
+
 class _Index:
     """The stored segments and prefixes of the sets that may have a link."""
 
