@@ -6,6 +6,7 @@ billion lookups of an absent key find another's value. Few rows of values are di
 has only the number of its row.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tuneprep.llm.blocks import Batches, BlockShuffle, group_by_bucket
 from tuneprep.llm.tables import freeing_shuffles
 from tuneprep.llm.words import chunked
-from tuneprep.sources import filesystem, scratch
+from tuneprep.sources import filesystem
 
 _SLOTS = 2**16
 _DECIMALS = 6
@@ -87,6 +88,19 @@ class HashTable:
     shard_bits: int
     width: int
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, shard_bits: int, width: int) -> "HashTable":
+        """Make a written table available to the executors."""
+        uri = filesystem.as_uri(spark, folder)
+        if urlparse(uri).scheme != "file":
+            spark.sparkContext.addFile(uri, recursive=True)
+        return cls(uri, shard_bits, width)
+
+    @property
+    def name(self) -> str:
+        """Of the table's folder. It is unique, as executors keep their copies under it."""
+        return self.uri.rpartition("/")[2]
+
     def lookup(self, keys: np.ndarray) -> np.ndarray:
         """One array for each column, with the sums of the keys; 0 for a key that is absent."""
         shards = _map_shards(self.uri)
@@ -119,12 +133,13 @@ def sum_by_key(
     entries: Callable[[pa.Array], Entries],
     types: Sequence[DTypeLike],
     shards: int,
+    parent: str,
 ) -> HashTable:
     """Add up, by key, the columns that ``entries`` makes of each chunk of texts.
 
     Keys must be hashes. A chunk's entries are summed before the shuffle, in which the sums travel
     as ``types``, and a shard's task adds up batch by batch, so frequent keys cost no memory. Sums
-    are kept to six decimals. The table lies in the shared folder until the application ends.
+    are kept to six decimals. The table is written to a new folder under ``parent``.
     """
     spark, bits = docs.sparkSession, max((shards - 1).bit_length(), 1)
     by_shard = BlockShuffle(2**bits, [np.uint64, *types])
@@ -147,17 +162,13 @@ def sum_by_key(
 
     delivered = by_shard.send(docs.select("text"), sum_chunks)
     files = delivered.mapInArrow(build_shard, "shard long, content binary")
-    folder = scratch.new_folder(spark, "hash-table")
+    folder = filesystem.join(parent, f"hashes-{uuid.uuid4().hex}")
     # The text writer stores a value's bytes as they are, on any file system, and commits each
     # shard once however often its task is attempted.
     raw = files.withColumn("content", F.col("content").cast("string")).write.partitionBy("shard")
     with freeing_shuffles(spark):
-        raw.mode("overwrite").text(folder, compression="none")
-
-    uri = filesystem.as_uri(spark, folder)
-    if urlparse(uri).scheme != "file":
-        spark.sparkContext.addFile(uri, recursive=True)
-    return HashTable(uri, bits, len(types))
+        raw.text(folder, compression="none")
+    return HashTable.open(spark, folder, bits, len(types))
 
 
 def _add_up(keys: np.ndarray, columns: Sequence[np.ndarray]) -> Entries:

@@ -9,6 +9,7 @@ shuffling any words, the orders are built from the highest down, with one pass o
 an n-gram that occurs c times adds 1/c at each occurrence, and so 1 in all.
 """
 
+import json
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,12 +24,15 @@ from tuneprep.llm.expressions import with_fields
 from tuneprep.llm.hash_tables import Entries, HashTable, sum_by_key
 from tuneprep.llm.words import Words, chunks, extend_hashes, scramble
 from tuneprep.session import ship_package
+from tuneprep.sources import filesystem, scratch
 
 # What is taken from counts of 1, 2 and more when the corpus is too small to estimate it.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _START, _END = scramble(np.array([1, 2]))
 _SCORES = "n_tokens long, n_known long, unigram_score double, score double"
+_MANIFEST = "model.json"
+_MAX_MANIFEST_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -57,13 +61,22 @@ class _Order:
         discounted = float(np.dot(discounts, [n1, n2, distinct - n1 - n2]))
         return cls(table, discounts, distinct, total, discounted)
 
+    @classmethod
+    def restore(cls, spark: SparkSession, folder: str, described: dict) -> "_Order":
+        name, shard_bits, width = described["table"]
+        table = HashTable.open(spark, filesystem.join(folder, name), shard_bits, width)
+        return cls(**described | {"table": table, "discounts": tuple(described["discounts"])})
+
+    def describe(self) -> dict:
+        return vars(self) | {"table": [self.table.name, self.table.shard_bits, self.table.width]}
+
     def discount(self, counts: np.ndarray) -> np.ndarray:
         return np.array([0, *self.discounts]).take(np.minimum(counts, 3).astype(np.int64))
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """A trained model, with single words first. It lasts as long as the Spark application."""
+    """A trained model, with single words first."""
 
     orders: tuple[_Order, ...]
 
@@ -86,14 +99,22 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> tuple[float, float
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 3, text_bytes_per_task: int = 8 * 2**20
+    docs: DataFrame,
+    order: int = 3,
+    text_bytes_per_task: int = 8 * 2**20,
+    folder: str | None = None,
 ) -> KneserNeyModel:
     """Count the n-grams of every ``text``; a repeated row counts as often as it occurs.
 
-    A model of no texts knows no word and gives the unknown word the probability 1.
+    A model of no texts knows no word and gives the unknown word the probability 1. A model ends
+    with the Spark application, unless it gets a ``folder``, which must not hold another yet.
     """
     require_positive(order=order)
     spark = docs.sparkSession
+    folder = folder or scratch.new_folder(spark, "language-model")
+    manifest = filesystem.join(folder, _MANIFEST)
+    if filesystem.exists(spark, manifest):
+        raise FileExistsError(f"{folder} holds a model already")
     ship_package(spark)
     texts = docs.select(F.col("text").cast("string"))
     shards = count_buckets(texts, text_bytes_per_task)
@@ -101,11 +122,19 @@ def train_language_model(
     for length in range(order, 0, -1):
         types = [np.float64] * 4 if length == 1 else [np.float32] * 3
         entries = partial(_entries, length=length, higher=higher)
-        table = sum_by_key(texts, entries, types if higher else [np.uint32], shards)
+        table = sum_by_key(texts, entries, types if higher else [np.uint32], shards, folder)
         higher = (_Order.measure(spark, table), *higher)
+    filesystem.write_bytes(spark, manifest, json.dumps([o.describe() for o in higher]).encode())
     return KneserNeyModel(higher)
 
 
+def load_language_model(spark: SparkSession, folder: str) -> KneserNeyModel:
+    """The model that was trained into ``folder`` or moved there, if its training finished."""
+    manifest = filesystem.read_bytes(spark, filesystem.join(folder, _MANIFEST), _MAX_MANIFEST_BYTES)
+    ship_package(spark)
+    return KneserNeyModel(tuple(_Order.restore(spark, folder, o) for o in json.loads(manifest)))
+
+
 def score_texts(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``score``, ``perplexity`` and ``unigram_score`` to every row.
 

@@ -3,22 +3,27 @@
 Statistics and verdicts are Spark expressions over one row, so filtering shuffles nothing.
 """
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tuneprep.arguments import require_positive
 from tuneprep.defaults import SEED
-from tuneprep.llm.decision_lists import Rule, first_match, learn_rules
+from tuneprep.llm.decision_lists import Condition, Rule, first_match, learn_rules
 from tuneprep.llm.expressions import WORD, bind, matches, or_empty, with_fields
+from tuneprep.sources import filesystem
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 SYMBOL = "[#*$%&|<>]"
 
+_MAX_RULES_BYTES = 2**20
+
 
 def add_text_statistics(docs: DataFrame) -> DataFrame:
     """Add five counts of the whole ``text``, all 0 for a null one.
@@ -119,6 +124,23 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return judged.withColumn("kept", F.isnull("rejected_by"))
 
 
+def save_quality_rules(spark: SparkSession, rules: Sequence[Rule], path: str) -> None:
+    """Write the rules, in their order, as a JSON file that can be reviewed and edited."""
+    filesystem.write_bytes(spark, path, json.dumps(list(map(asdict, rules)), indent=2).encode())
+
+
+def load_quality_rules(spark: SparkSession, path: str) -> list[Rule]:
+    """Read saved rules. Each needs one or more ``conditions`` on :func:`quality_features`."""
+    rules, features = [], quality_features().keys()
+    for saved in json.loads(filesystem.read_bytes(spark, path, _MAX_RULES_BYTES)):
+        conditions = tuple(Condition(**condition) for condition in saved.pop("conditions"))
+        tested = [condition.feature for condition in conditions]
+        if not tested or set(tested) - features:
+            raise ValueError(f"a rule must test some of {', '.join(features)}; got {tested}")
+        rules.append(Rule(conditions, **saved))
+    return rules
+
+
 def _broken_fixed_rule() -> Column:
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return F.when(F.col("n_words") < MIN_WORDS, "too short").when(repetitive, "too repetitive")
