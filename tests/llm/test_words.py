@@ -9,12 +9,20 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS
 from tests.support.compare import assert_same_rows
 from tuneprep.llm.blocks import BlockShuffle
-from tuneprep.llm.words import CHUNK_BYTES, Words, chunks
+from tuneprep.llm.words import CHUNK_BYTES, Words, chunks, distinct_hashes
 from tuneprep.session import ship_package
 
 TEXTS = st.lists(st.sampled_from(ODD_TEXTS) | st.text("aAé😀\x00. \n", max_size=60), max_size=8)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 40) | st.integers(2**64 - 40, 2**64 - 1) | st.integers(0, 2**63)))
+def test_hashes_that_differ_only_in_their_lowest_bits_are_distinct_and_sorted(hashes):
+    distinct, places = distinct_hashes(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(set(hashes))
+    assert distinct[places].tolist() == hashes
+
+
 @settings(deadline=None)
 @given(TEXTS, st.sampled_from([(plain.WORD, False), (plain.WORD, True), (plain.BARE_WORD, True)]))
 def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(texts, rule):

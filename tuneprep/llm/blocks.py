@@ -31,14 +31,18 @@ def count_buckets(docs: DataFrame, text_bytes_per_task: int) -> int:
     return max(math.ceil(size / text_bytes_per_task), cores)
 
 
+def bucket_parts(ordered: np.ndarray) -> dict[int, slice]:
+    """Each bucket's part of an array of sorted bucket numbers."""
+    firsts = np.flatnonzero(np.diff(ordered.astype(np.int32), prepend=-1))
+    parts = (slice(a, b) for a, b in pairwise([*firsts.tolist(), len(ordered)]))
+    return dict(zip(ordered[firsts].tolist(), parts, strict=True))
+
+
 def group_by_bucket(buckets: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
     """An order that brings each bucket's records together, and each bucket's part of it."""
     narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
-    ordered = narrow[order].astype(np.int32)
-    firsts = np.flatnonzero(np.diff(ordered, prepend=-1))
-    parts = (slice(a, b) for a, b in pairwise([*firsts.tolist(), len(order)]))
-    return order, dict(zip(ordered[firsts].tolist(), parts, strict=True))
+    return order, bucket_parts(narrow[order])
 
 
 @dataclass(frozen=True)

@@ -15,16 +15,15 @@ from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from numpy.typing import DTypeLike
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tuneprep.llm.blocks import Batches, BlockShuffle, group_by_bucket
+from tuneprep.llm.blocks import Batches, BlockShuffle, bucket_parts
 from tuneprep.llm.tables import freeing_shuffles
-from tuneprep.llm.words import chunked
+from tuneprep.llm.words import chunked, distinct_hashes
 from tuneprep.sources import filesystem
 
 _SLOTS = 2**16
@@ -41,8 +40,7 @@ class _Shard(NamedTuple):
 
     @classmethod
     def build(cls, keys: np.ndarray, values: np.ndarray) -> "_Shard":
-        order = np.argsort(keys)
-        keys, values = keys[order], values[order]
+        """The shard of distinct, sorted keys and a row of values for each."""
         row_type = pa.binary(values[0].nbytes)
         coded = pa.Array.from_buffers(row_type, len(keys), [None, pa.py_buffer(values)])
         coded = coded.dictionary_encode()
@@ -102,17 +100,17 @@ class HashTable:
         return self.uri.rpartition("/")[2]
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """One array for each column, with the sums of the keys; 0 for a key that is absent."""
+        """One array for each column, with the sums of the keys; 0 for a key that is absent.
+
+        Each key is looked up once, in ascending order, so a mapped file is read from front to back.
+        """
         shards = _map_shards(self.uri)
-        order, parts = group_by_bucket(_shard_of(keys, self.shard_bits))
-        ordered = keys[order] << self.shard_bits
-        values = np.zeros((len(keys), self.width))
-        for number, part in parts.items():
+        distinct, groups = distinct_hashes(keys)
+        values = np.zeros((len(distinct), self.width))
+        for number, part in bucket_parts(_shard_of(distinct, self.shard_bits)).items():
             if number in shards:
-                values[part] = shards[number].lookup(ordered[part], self.width)
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return values.take(back, axis=0).T
+                values[part] = shards[number].lookup(distinct[part] << self.shard_bits, self.width)
+        return values.take(groups, axis=0).T
 
     def value_counts(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
         """Rows of the first columns, under ``names``, and the number of ``keys`` that have each."""
@@ -172,7 +170,8 @@ def sum_by_key(
 
 
 def _add_up(keys: np.ndarray, columns: Sequence[np.ndarray]) -> Entries:
-    groups, distinct = pd.factorize(keys)
+    """The distinct keys, sorted, and each column's sums for them."""
+    distinct, groups = distinct_hashes(keys)
     return distinct, [np.bincount(groups, column, len(distinct)) for column in columns]
 
 

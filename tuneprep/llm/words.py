@@ -51,6 +51,28 @@ def extend_hashes(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
     return scramble(sequences * _GOLDEN + words)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, sorted, and the place of each given one among them.
+
+    Sorting numbers is several times faster than sorting indices or filling a hash table. So each
+    hash lends its lowest bits to its index, and the few that only those bits tell apart are put in
+    order afterwards.
+    """
+    index_mask = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = (hashes & ~index_mask) | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & index_mask).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        settled = np.argsort(ordered, kind="stable")
+        order, ordered = order[settled], ordered[settled]
+    is_first = np.ones(len(hashes), bool)
+    is_first[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_first) - 1
+    return ordered.compress(is_first), places
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, numbered through. Text i has ``bounds[i]:bounds[i + 1]``.
