@@ -41,7 +41,8 @@ class Mix:
 
     def arrange(self) -> DataFrame:
         """The mixed corpus: the rows taken, in order, with ``epoch`` and ``mix_offset``."""
-        key = F.struct("doc_id", "content").alias("key")
+        # A key of one plain type lets the join reuse the shuffle that drops the repeated rows.
+        key = F.concat_ws(" ", "content", "doc_id").alias("key")
         rows = self.corpus.select("doc_id", _content(), F.struct("*").alias("columns"))
         distinct = rows.select(key, "columns").dropDuplicates(["key"])
         placed = distinct.join(self.schedule.select(key, "epoch", "mix_offset"), "key")
