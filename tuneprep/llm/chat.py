@@ -53,7 +53,7 @@ def format_conversations(
 
     Turns are ordered by ``turn`` with null last, then by role and text; repeated rows are repeated
     turns. A null role or text is empty, and the rows without a ``conv_id`` are one conversation.
-    Other columns are ignored.
+    Other columns are ignored. No turn is cut, however long, and an empty table gives no rows.
     """
     require_positive(part_bytes=part_bytes)
     vocabulary = chat_vocabulary(vocabulary)

@@ -39,6 +39,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item without an id causes hits but is not
     listed. Repeated rows get the same result, and columns with a result's name are replaced.
+    A text exactly on the percentage is contaminated, and one of any length is searched whole. No
+    documents give no rows, and an empty benchmark gives no hits.
     """
     require_positive(window=window, block_chars=block_chars)
     require_non_negative(min_hit_percent=min_hit_percent)

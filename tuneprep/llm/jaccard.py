@@ -13,6 +13,7 @@ Words are separated by ASCII white space, with A-Z folded. A text with fewer wor
 has its words as the only one; a null or blank text has none and links with nothing. Rows that share
 a ``doc_id`` are one document, for which always the same one of their texts stands. A row without
 an id links with nothing. Columns other than ``doc_id`` and ``text`` are ignored.
+A pair exactly on the threshold links. Long texts count whole, and an empty table gives no rows.
 """
 
 from dataclasses import dataclass

@@ -141,6 +141,7 @@ def score_texts(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     ``score`` is the log10 probability of the whole text. Words that training never saw share one
     unknown word. ``unigram_score`` is the same under add-one word frequencies, as a yardstick.
     Null and repeated rows are scored like any other, and columns of these names are replaced.
+    Equal texts tie, a text of any length is scored whole, and an empty table gives no rows.
     """
 
     @F.arrow_udf(_SCORES)

@@ -91,6 +91,7 @@ def classify_paragraphs(
 
     Null and empty texts have no paragraphs, and repeated rows are reported once. A null id is an id
     like any other. Of equally likely families, the first by name wins. Other columns are ignored.
+    Every paragraph of a text of any length is classified, and an empty table gives no rows.
     """
     pieces = F.posexplode(F.split(or_empty("text"), PARAGRAPH_BREAK)).alias("paragraph", "text")
 

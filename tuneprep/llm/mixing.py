@@ -70,7 +70,8 @@ def plan_mix(
     Null is a source of its own. A source without a positive weight and a document without a size
     are never taken, and a source with several weights has their sum. Repeated rows and rows without
     an id are documents like any other. Equal finish times go by source. Other columns, whatever
-    their names, only tell rows apart.
+    their names, only tell rows apart. A text of any length is taken whole or not at all, and an
+    empty table gives an empty mix.
     """
     require_positive(max_epochs=max_epochs)
     require_non_negative(budget=budget or 0)

@@ -177,6 +177,7 @@ def find_personal_data(
     check is dropped without trying a part of it. Spans of different kinds may overlap.
 
     A null or empty text has no spans. Repeated rows get the same, and ``spans`` is replaced.
+    A text of any length is searched whole, and an empty table gives no rows.
     """
 
     def search(text: Column) -> Column:

@@ -115,6 +115,7 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The fixed rules come first: fewer than ten words, or over a fifth of them in repeated windows.
     ``rejected_by`` words the first rule that applies. A null or empty text has too few words.
     Repeated rows get the same verdict, and columns with a result's name are replaced.
+    A text exactly on a fixed limit passes it. Long texts count whole; an empty table gives no rows.
     """
     reason = F.coalesce(_broken_fixed_rule(), first_match(rules, quality_features()))
     verdict = F.struct(

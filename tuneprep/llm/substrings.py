@@ -50,6 +50,8 @@ def remove_repeated_passages(
     A null text becomes empty, and a text shorter than the window stays. Rows that share an id are
     one document, for which always the same one of their texts stands. A row without an id is
     neither earlier nor later than another and stays as it is. Other columns are ignored.
+    Of equal texts, the smallest id is the earlier. Long texts are read whole, and an empty table
+    gives no rows.
     """
     require_positive(window=window)
     ship_package(docs.sparkSession)

@@ -26,7 +26,8 @@ def encoded_length_histogram(docs: DataFrame, vocabulary: Vocabulary) -> DataFra
     * ``total_documents`` and ``total_tokens`` are the same in every row.
 
     No marker is added, and marker strings in a text are ordinary text. A null text has length 0,
-    repeated rows each count, and other columns are ignored.
+    repeated rows each count, and other columns are ignored. Texts that tie in length share a row,
+    long texts are encoded whole, and an empty table gives no rows.
     """
     length = token_count(F.coalesce("text", F.lit("")), vocabulary, parse_special=False)
     lengths = docs.select(length.cast("long").alias("n_tokens"))
