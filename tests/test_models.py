@@ -6,13 +6,14 @@ from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.factor_models import model_loss, random_model
 from tests.support.tables import frame
-from tuneprep.models import adapters
+from tuneprep.models import adapters, finetuning
 from tuneprep.models.factor_model import FactorModel
 from tuneprep.models.finetuning import Tuning, finetune
 from tuneprep.models.gradients import TrainingPairs
@@ -196,3 +197,43 @@ def test_sequences_from_a_larger_vocabulary_are_refused(spark):
     training_set = frame(spark, [([1, 9], 0, 0)], BATCHED)
     with pytest.raises(ValueError, match="vocabulary of 9"):
         finetune(training_set, random_model(9, 2))
+
+
+def test_runs_that_share_a_task_send_one_sum_of_the_rows_they_moved():
+    trainer = finetuning._Trainer(random_model(20_000, 4), Tuning(negatives=8), Schedule(64, 0.1))
+    start, sequences = trainer.initial_adapters(), [[1, 2, 3], [3, 2, 1, 19_000]]
+    shared = SimpleNamespace(value=trainer), SimpleNamespace(value=start)
+
+    def sums(*runs: int) -> np.ndarray:
+        rows = [dict(input_ids=sequences[n], batch=n, step=64 * n, run=n, round=0) for n in runs]
+        packed = pa.concat_tables(finetuning._pack_run(pa.Table.from_pylist([r])) for r in rows)
+        (sent,) = finetuning._train_runs(*shared, packed.to_batches())
+        assert sent.nbytes < start.nbytes / 100
+        total = np.zeros(start.shape, np.int64)
+        for block in sent.to_pylist():
+            moved, values = (np.frombuffer(block[name], np.int64) for name in ("rows", "sums"))
+            total[moved] = values.reshape(-1, 16)
+        return total
+
+    assert sums(0).any() and sums(1).any()
+    assert np.array_equal(sums(0, 1), sums(0) + sums(1))
+
+
+def test_more_workers_than_cores_train_every_step_even_across_a_gap(spark):
+    workers = spark.sparkContext.defaultParallelism + 3
+    steps = [*range(workers), 2 * workers]
+    training_set = frame(spark, [([1, 2, 3], step, step) for step in steps], BATCHED)
+    base = random_model(9, 2)
+    _, curve = finetune(training_set, base, Tuning(sync_steps=1, workers=workers))
+    losses = dict(tuples(curve.select("step", "loss")))
+    assert sorted(losses) == steps
+    assert {losses[step] for step in range(workers)} == {losses[0]}
+    assert losses[2 * workers] < losses[0]
+
+
+def test_repeated_draws_do_not_score_the_same_ids_again(monkeypatch):
+    scored, logits = [], FactorModel._logits
+    monkeypatch.setattr(FactorModel, "_logits", lambda *args: scored.append(1) or logits(*args))
+    draw = random_model(700, 4).sampler()
+    drawn = {draw(5, 0.7, uniform) for uniform in np.linspace(0, 0.999, 500)}
+    assert len(drawn) > 100 and len(scored) == 1 + 3

@@ -1,5 +1,6 @@
 """A neural next-token model in its smallest form: an embedding, an output layer and a bias."""
 
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
@@ -17,6 +18,7 @@ MAX_PARAMETERS = 2**26
 
 _IDS_PER_BLOCK = 256
 _REMEMBERED_CONTEXTS = 2**15
+_REMEMBERED_BLOCKS = 2**13
 
 
 @dataclass(frozen=True, eq=False)
@@ -60,28 +62,33 @@ class FactorModel:
         """A function from the last id, a temperature and a uniform number to the next id.
 
         It remembers how a context's probability is spread over blocks of ids, so only the first
-        draw after an id scores the whole vocabulary; later ones score one block.
+        draw after an id scores the whole vocabulary; later ones score one block, unless that is
+        remembered too.
         """
         firsts = np.arange(0, len(self.bias), _IDS_PER_BLOCK)
 
         @lru_cache(_REMEMBERED_CONTEXTS)
-        def outline(token: int, temperature: float) -> tuple[int, float, np.ndarray | None]:
+        def outline(token: int, temperature: float) -> tuple[int, float, memoryview | None]:
             logits = self._logits(token)
             best = int(logits.argmax())
             if not temperature:
                 return best, logits[best], None
             masses = np.add.reduceat(np.exp((logits - logits[best]) / temperature), firsts)
-            return best, logits[best], np.concatenate([[0], masses.cumsum()])
+            return best, logits[best], np.concatenate([[0], masses.cumsum()]).data
+
+        @lru_cache(_REMEMBERED_BLOCKS)
+        def inside(token: int, temperature: float, peak: float, first: int) -> memoryview:
+            logits = self._logits(token, slice(first, first + _IDS_PER_BLOCK))
+            return np.exp((logits - peak) / temperature).cumsum()[:-1].data
 
         def draw(token: int, temperature: float, uniform: float) -> int:
             best, peak, bounds = outline(token, temperature)
             if bounds is None:
                 return best
             point = uniform * bounds[-1]
-            block = bounds.searchsorted(point, "right") - 1
-            ids = slice(firsts[block], firsts[block] + _IDS_PER_BLOCK)
-            mass = np.exp((self._logits(token, ids) - peak) / temperature).cumsum()
-            return int(ids.start + mass[:-1].searchsorted(point - bounds[block], "right"))
+            block = bisect_right(bounds, point) - 1
+            first, rest = block * _IDS_PER_BLOCK, point - bounds[block]
+            return first + bisect_right(inside(token, temperature, peak, first), rest)
 
         return draw
 

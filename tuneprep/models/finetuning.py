@@ -4,14 +4,17 @@ The stored steps are cut into *runs* of ``sync_steps``. In a *round*, each worke
 run, starts from the shared adapters, and makes one optimizer step for every stored step, with the
 gradient accumulated over the step's batches. Spark then averages the workers' changes. A round is
 one job, and only the adapters, whose size does not depend on the data, are collected.
+
+Where there are more workers than cores, a task does the runs of several, one after another, and
+passes on only the sum of their changes.
 """
 
 import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import groupby
+from functools import cached_property, partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,8 @@ from tuneprep.sources import scratch
 
 LOSS_CURVE = "step bigint, pairs bigint, learning_rate double, loss double"
 
-_BLOCK = 2**16
+_POINTS = f"points array<struct<{LOSS_CURVE}>>"
+_ROWS_PER_BLOCK = 2**12
 _FIXED_POINT = 2**30
 
 log = logging.getLogger(__name__)
@@ -83,22 +87,25 @@ def finetune(
     steps, interval = epochs * per_epoch, tuning.sync_steps
     workers = tuning.workers or max(math.isqrt(steps // interval), 8)
     full_rounds, rest = divmod(steps, workers * interval)
-    in_sequence = full_rounds * interval + min(rest, interval)
+    rounds, in_sequence = full_rounds + bool(rest), full_rounds * interval + min(rest, interval)
     schedule = Schedule(in_sequence, tuning.learning_rate, tuning.warmup_steps, tuning.weight_decay)
     dealt = (
         batched.withColumn("step", epoch.cast("bigint") * per_epoch + F.col("step"))
         .select("input_ids", "batch", "step", F.expr(f"step div {interval:d}").alias("run"))
-        .withColumn("round", F.expr(f"run div {workers:d}"))
+        .withColumn("round", F.expr(f"run div {workers:d}").cast("int"))
+        .repartitionById(rounds, "round")
+        .groupBy("round", "run")
+        .applyInArrow(_pack_run, "round int, run bigint, records binary")
     )
 
     trainer = _Trainer(base, tuning, schedule)
     shared, adapters = spark.sparkContext.broadcast(trainer), trainer.initial_adapters()
     log.info("Tuning %d parameters in %d steps on up to %d workers", adapters.size, steps, workers)
-    with scratch.staged(dealt.hint("rebalance", "round"), "rounds", ["round"]) as stored:
-        for number in range(full_rounds + bool(rest)):
+    with scratch.staged(dealt, "rounds", ["round"]) as stored:
+        for number in range(rounds):
             rows = stored.where(F.col("round") == number)
-            runs = rows.repartitionById(workers, (F.col("run") % workers).cast("int"))
-            adapters = adapters + _mean_change(runs, shared, adapters, curve)
+            tasks = min(workers, spark.sparkContext.defaultParallelism)
+            adapters = adapters + _mean_change(rows, tasks, shared, adapters, curve)
             done = min((number + 1) * workers * interval, steps)
             log.info("Finished %d of %d steps", done, steps)
     return trainer.merge(adapters), spark.read.schema(LOSS_CURVE).parquet(curve)
@@ -127,63 +134,69 @@ class _Trainer:
         down, up = (self._adapted(precise, side, ids) for side in (0, 1))
         return replace(self.base, down=down, up=up)
 
-    def train(self, adapters: np.ndarray, run: pa.Table) -> Iterator[dict]:
+    def train(self, adapters: np.ndarray, optimizer: RowAdamW, run: pa.Table) -> Iterator[dict]:
         """Change the adapters in place, step by step, and yield the points of the loss curve."""
-        optimizer, inclusion = RowAdamW(adapters, self.schedule.weight_decay), self._inclusion()
-        interval = self.tuning.sync_steps
-        records = sorted(run.to_pylist(), key=lambda r: (r["step"], r["batch"], r["input_ids"]))
-        for step, rows in groupby(records, lambda row: row["step"]):
-            batches = [_pairs(list(batch)) for _, batch in groupby(rows, lambda row: row["batch"])]
+        interval, number = self.tuning.sync_steps, run["round"][0].as_py()
+        draws = np.empty_like(self._inclusion)
+        for step, batches in _steps(run):
             pairs, loss = sum(batch.shape[1] for batch in batches), None
-            rate = self.schedule.rate(records[0]["round"] * interval + step % interval)
+            rate = self.schedule.rate(number * interval + step % interval)
             if pairs:
-                draws = np.random.default_rng([self.tuning.seed, step]).random(len(inclusion))
-                weights = (draws < inclusion) / inclusion
-                loss, touched, gradient = self._gradient(adapters, batches, weights)
+                np.random.default_rng([self.tuning.seed, step]).random(out=draws)
+                loss, touched, gradient = self._gradient(adapters, batches, draws < self._inclusion)
                 optimizer.step(touched, gradient, rate)
             yield {"step": step, "pairs": pairs, "learning_rate": rate, "loss": loss}
 
+    @cached_property
     def _inclusion(self) -> np.ndarray:
         """Each id's chance to be a step's negative: half by the model's bias, half uniform."""
         prior = np.exp(self.base.bias - np.logaddexp.reduce(self.base.bias))
         return np.minimum(self.tuning.negatives * (prior + 1 / len(prior)) / 2, 1)
 
     def _gradient(
-        self, adapters: np.ndarray, batches: Sequence[np.ndarray], weights: np.ndarray
+        self, adapters: np.ndarray, batches: Sequence[np.ndarray], drawn: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """A step's mean loss, the rows of the adapters that it depends on, and its derivatives."""
         tokens, successors = np.concatenate(batches, axis=1)
-        weights[successors] = 1
-        ids = contexts, candidates = np.unique(tokens), np.flatnonzero(weights)
+        contexts, context_of = _distinct(tokens, len(drawn))
+        candidates, column_of = _distinct(np.append(successors, drawn.nonzero()), len(drawn))
+        ids, weights = (contexts, candidates), 1 / self._inclusion[candidates]
+        weights[column_of[successors]] = 1
         down, up = (self._adapted(adapters, side, ids[side]).astype(np.float32) for side in (0, 1))
-        bias = (self.base.bias[candidates] + np.log(weights[candidates])).astype(np.float32)
+        bias = (self.base.bias[candidates] + np.log(weights)).astype(np.float32)
+        # With the bias as one more column, a single product gives the logits.
+        down_and_one = np.column_stack([down, np.ones(len(down), np.float32)])
+        up_and_bias = np.column_stack([up, bias])
 
         loss, by_down, by_up = 0.0, np.zeros_like(down), np.zeros_like(up)
         for batch in batches:
-            used, rows = np.unique(np.searchsorted(contexts, batch[0]), return_inverse=True)
-            columns = np.searchsorted(candidates, batch[1])
-            logits = down[used] @ up.T + bias
+            places = context_of[batch[0]]
+            used, row_of = _distinct(places, len(contexts))
+            rows = row_of[places]
+            cells = rows * len(candidates) + column_of[batch[1]]
+            logits = down_and_one.take(used, 0) @ up_and_bias.T
             logits -= logits.max(axis=1, keepdims=True)
-            excess = np.exp(logits)
+            observed = logits.take(cells)
+            excess = np.exp(logits, out=logits)
             normalizer = excess.sum(axis=1)
-            loss += np.sum(np.log(normalizer)[rows] - logits[rows, columns], dtype=np.float64)
+            loss += (np.log(normalizer)[rows] - observed).sum(dtype=np.float64)
             excess *= (np.bincount(rows) / normalizer).astype(np.float32)[:, None]
-            np.subtract.at(excess, (rows, columns), 1)
+            np.subtract.at(excess.ravel(), cells, np.float32(1))
             by_down[used] += excess @ up
-            by_up += excess.T @ down[used]
+            by_up += excess.T @ down.take(used, 0)
 
         touched, derivatives = [], []
         for side, by_adapted in enumerate([by_down, by_up]):
             left, right = self._rows(side, ids[side])
             touched += [left, right]
-            derivatives += [by_adapted @ adapters[right], by_adapted.T @ adapters[left]]
+            derivatives += [by_adapted @ adapters[right], by_adapted.T @ adapters.take(left, 0)]
         gradient = np.concatenate(derivatives) * (self._scale() / len(tokens))
         return float(loss / len(tokens)), np.concatenate(touched), gradient
 
     def _adapted(self, adapters: np.ndarray, side: int, ids: np.ndarray) -> np.ndarray:
         left, right = self._rows(side, ids)
         frozen = (self.base.down, self.base.up)[side]
-        return frozen[ids] + adapters[left] @ (self._scale() * adapters[right].T)
+        return frozen.take(ids, 0) + adapters.take(left, 0) @ (self._scale() * adapters[right].T)
 
     def _rows(self, side: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         size, width = self.base.down.shape
@@ -196,52 +209,112 @@ class _Trainer:
         return self.tuning.alpha / rank / math.sqrt(self.base.down.shape[1] + rank)
 
 
-def _pairs(records: Sequence[dict]) -> np.ndarray:
+def _steps(run: pa.Table) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each step of a run with the pairs of its batches, in an order that the content decides."""
+    lists = run["input_ids"].combine_chunks()
+    ids, bounds = lists.values.to_numpy(), list(pairwise(lists.offsets.to_pylist()))
+    # Big-endian bytes sort as the ids do.
+    contents = (ids[first:end].astype(">u4").tobytes() for first, end in bounds)
+    records = sorted(zip(run["step"].to_pylist(), run["batch"].to_pylist(), contents, bounds))
+    for step, rows in groupby(records, lambda row: row[0]):
+        batches = groupby(rows, lambda row: row[1])
+        yield step, [_pairs([ids[slice(*row[3])] for row in batch]) for _, batch in batches]
+
+
+def _pairs(sequences: Sequence[np.ndarray]) -> np.ndarray:
     """The first ids and the second ids of all pairs of neighbours."""
-    sequences = [np.array(record["input_ids"], np.int64) for record in records]
-    return np.concatenate([np.stack([ids[:-1], ids[1:]]) for ids in sequences], axis=1)
+    sides = [ids[:-1] for ids in sequences] + [ids[1:] for ids in sequences]
+    return np.concatenate(sides, dtype=np.int64).reshape(2, -1)
+
+
+def _distinct(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ids``, rising, and a table of their places among those; nothing is sorted."""
+    present, places = np.zeros(size, bool), np.empty(size, np.int64)
+    present[ids] = True
+    (distinct,) = present.nonzero()
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places
+
+
+def _pack_run(run: pa.Table) -> pa.Table:
+    """A run as one row, which a round can read and shuffle without handling each of its ids."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, run.schema, options=options) as stream:
+        stream.write_table(run)
+    records = [sink.getvalue().to_pybytes()]
+    return pa.table({"round": run["round"][:1], "run": run["run"][:1], "records": records})
 
 
 def _mean_change(
-    runs: DataFrame, trainer: Broadcast, adapters: np.ndarray, curve: str
+    runs: DataFrame, tasks: int, trainer: Broadcast, adapters: np.ndarray, curve: str
 ) -> np.ndarray:
     """Run one round: the workers' changes, weighted by their steps. Their losses join ``curve``."""
-    start = runs.sparkSession.sparkContext.broadcast(adapters)
-    schema = f"block int, change binary, steps bigint, points array<struct<{LOSS_CURVE}>>"
-    trained = runs.mapInArrow(partial(_train_run, trainer, start), schema)
-    with scratch.staged(trained, "round") as results:
-        results.select(F.inline("points")).write.mode("append").parquet(curve)
-        blocks = results.drop("points").groupBy("block")
-        means = blocks.applyInArrow(_weighted_mean, "block int, change binary").toArrow()
-    start.destroy()
-    content = b"".join(means.sort_by("block")["change"].to_pylist())
-    return np.frombuffer(content or bytes(adapters.nbytes), np.float32).reshape(adapters.shape)
-
-
-def _train_run(
+    start, rank = runs.sparkSession.sparkContext.broadcast(adapters), adapters.shape[1]
+    summed = f"block int, rows binary, sums binary, steps bigint, {_POINTS}"
+    averaged = f"rows binary, change binary, {_POINTS}"
+    results = (
+        runs.repartitionById(tasks, (F.col("run") % tasks).cast("int"))
+        .mapInArrow(partial(_train_runs, trainer, start), summed)
+        .repartitionById(tasks, "block")
+        .groupBy("block")
+        .applyInArrow(lambda block: _weighted_mean(block, rank), averaged)
+    )
+    try:
+        means = results.persist().drop("points").toArrow()
+        results.select(F.inline("points")).coalesce(1).write.mode("append").parquet(curve)
+    finally:
+        results.unpersist()
+        start.destroy()
+    change, rows = np.zeros_like(adapters), _joined(means["rows"], np.int64)
+    change[rows] = _joined(means["change"], np.float32).reshape(-1, rank)
+    return change
+
+
+def _train_runs(
     trainer: Broadcast, start: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    if not (rows := list(batches)):
+    """Train each run from ``start``, and sum the changes of the rows that any of them moved.
+
+    The sums are integers, so it does not matter which runs share a task, or in what order.
+    """
+    adapters, sums, points = start.value.copy(), np.zeros(start.value.shape, np.int64), []
+    optimizer = RowAdamW(adapters, trainer.value.schedule.weight_decay)
+    moved = np.zeros(len(adapters), bool)
+    for records in (records for batch in batches for records in batch["records"]):
+        run = pa.ipc.open_stream(records.as_buffer()).read_all()
+        steps = list(trainer.value.train(adapters, optimizer, run))
+        rows = optimizer.restart()
+        change = adapters[rows] - start.value[rows]
+        sums[rows] += (change * _FIXED_POINT).astype(np.int64) * len(steps)
+        adapters[rows], moved[rows] = start.value[rows], True
+        points += steps
+    if not points:
         return
-    adapters = start.value.copy()
-    points = list(trainer.value.train(adapters, pa.Table.from_batches(rows)))
-    change = (adapters - start.value).ravel()
-    blocks = [change[first : first + _BLOCK].tobytes() for first in range(0, len(change), _BLOCK)]
+    firsts = range(0, len(moved), _ROWS_PER_BLOCK)
+    blocks = [first + np.flatnonzero(moved[first : first + _ROWS_PER_BLOCK]) for first in firsts]
     point = pa.struct(zip(points[0], [pa.int64(), pa.int64(), pa.float64(), pa.float64()]))
     columns = {
         "block": pa.array(range(len(blocks)), pa.int32()),
-        "change": blocks,
+        "rows": [rows.tobytes() for rows in blocks],
+        "sums": [sums[rows].tobytes() for rows in blocks],
         "steps": [len(points)] * len(blocks),
         "points": pa.array([points] + [[]] * (len(blocks) - 1), pa.list_(point)),
     }
     yield pa.record_batch(columns)
 
 
-def _weighted_mean(block: pa.Table) -> pa.Table:
-    """Summed as integers, so that the order in which the workers' rows arrive does not matter."""
-    steps, total = block["steps"].to_pylist(), 0
-    for change, weight in zip(block["change"], steps, strict=True):
-        values = np.frombuffer(change.as_py(), np.float32)
-        total += (values * _FIXED_POINT).astype(np.int64) * weight
-    mean = (total / (_FIXED_POINT * sum(steps))).astype(np.float32)
-    return pa.table({"block": block["block"][:1], "change": [mean.tobytes()]})
+def _weighted_mean(block: pa.Table, rank: int) -> pa.Table:
+    """The mean change of a block's moved rows, from the sums of all tasks."""
+    moved = np.unique(_joined(block["rows"], np.int64))
+    total = np.zeros((len(moved), rank), np.int64)
+    for rows, sums in zip(block["rows"], block["sums"], strict=True):
+        places = moved.searchsorted(np.frombuffer(rows.as_py(), np.int64))
+        total[places] += np.frombuffer(sums.as_py(), np.int64).reshape(-1, rank)
+    mean = (total / (_FIXED_POINT * sum(block["steps"].to_pylist()))).astype(np.float32)
+    points = block["points"].combine_chunks().flatten()
+    together = pa.ListArray.from_arrays([0, len(points)], points)
+    return pa.table({"rows": [moved.tobytes()], "change": [mean.tobytes()], "points": together})
+
+
+def _joined(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(cells.to_pylist()), dtype)

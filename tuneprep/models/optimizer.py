@@ -64,9 +64,17 @@ class RowAdamW:
 
     def step(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         first, second = self._DECAYS
-        steps = self._steps[rows] = self._steps[rows] + 1
-        momentum = self._momentum[rows] = first * self._momentum[rows] + (1 - first) * gradient
-        scale = self._scale[rows] = second * self._scale[rows] + (1 - second) * gradient**2
+        state = self._matrix, self._momentum, self._scale, self._steps
+        values, momentum, scale, steps = (array.take(rows, 0) for array in state)
+        steps = self._steps[rows] = steps + 1
+        momentum = self._momentum[rows] = first * momentum + (1 - first) * gradient
+        scale = self._scale[rows] = second * scale + (1 - second) * gradient**2
         size = np.sqrt(scale / (1 - second**steps)) + self._EPSILON
         direction = momentum / (1 - first**steps) / size
-        self._matrix[rows] -= rate * (direction + self._weight_decay * self._matrix[rows])
+        self._matrix[rows] = values - rate * (direction + self._weight_decay * values)
+
+    def restart(self) -> np.ndarray:
+        """Forget all steps so far, and return the rows that they changed."""
+        rows = np.flatnonzero(self._steps)
+        self._momentum[rows] = self._scale[rows] = self._steps[rows] = 0
+        return rows

@@ -76,8 +76,8 @@ def continue_prompts(
 def _walk(
     draw: Callable, token: int, temperature: float, uniforms: np.ndarray, eos_id: int
 ) -> Iterator[int]:
-    for uniform in uniforms:
-        token = draw(token, temperature, uniform)
+    for uniform in uniforms.tolist():
+        token = draw(token, float(temperature), uniform)
         yield token
         if token == eos_id:
             return
