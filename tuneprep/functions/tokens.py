@@ -1,10 +1,11 @@
 """Text to token ids and back, and the continuation of ids by a model.
 
-These are the expressions that run Python on the executors. They work on whole Arrow batches, and
-a worker process builds its tokenizer only once.
+These are the expressions that run Python on the executors. They take Arrow batches and work
+through them slice by slice, and a worker process builds its tokenizer only once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ from tuneprep.models.vocabulary import Vocabulary
 
 _IDS = ArrayType(IntegerType())
 _ARROW_IDS = pa.list_(pa.int32())
+# As Python objects, rows take many times their size. A slice holds about this many bytes or ids.
+_SLICE_SIZE = 2**18
 
 
 def encode(text: Column | str, vocabulary: Vocabulary, parse_special: bool = True) -> Column:
@@ -46,11 +49,14 @@ def token_count(text: Column | str, vocabulary: Vocabulary, parse_special: bool
 def decode(ids: Column | str, vocabulary: Vocabulary, skip_special: bool = True) -> Column:
     """The text of the ids. Unknown ids are left out, and broken UTF-8 becomes U+FFFD."""
 
-    @F.arrow_udf(StringType())
-    def decode_ids(sequences: pa.Array) -> pa.Array:
+    def decode_slice(sequences: pa.Array) -> pa.Array:
         texts = vocabulary.decode(sequences.to_numpy(zero_copy_only=False), skip_special)
         return pa.array(texts, pa.string())
 
+    @F.arrow_udf(StringType())
+    def decode_ids(sequences: pa.Array) -> pa.Array:
+        return _in_slices(decode_slice, sequences, sequences.value_lengths())
+
     return decode_ids(ids)
 
 
@@ -108,7 +114,20 @@ def shared_prefix_length(left: Column | str, right: Column | str) -> Column:
 
 
 def _encode_batch(texts: pa.Array, vocabulary: Vocabulary, parse_special: bool) -> pa.ListArray:
-    """Repeated texts, such as a health check's prompt, are encoded once per batch."""
-    distinct = texts.dictionary_encode()
-    ids = vocabulary.encode(distinct.dictionary.to_pylist(), parse_special)
-    return pa.array(ids, _ARROW_IDS).take(distinct.indices)
+    """Repeated texts, such as a health check's prompt, are encoded once per slice."""
+
+    def encode_slice(part: pa.Array) -> pa.Array:
+        distinct = part.dictionary_encode()
+        ids = vocabulary.encode(distinct.dictionary.to_pylist(), parse_special)
+        return pa.array(ids, _ARROW_IDS).take(distinct.indices)
+
+    return _in_slices(encode_slice, texts, pc.binary_length(texts))
+
+
+def _in_slices(
+    function: Callable[[pa.Array], pa.Array], rows: pa.Array, sizes: pa.Array
+) -> pa.Array:
+    """``function(rows)``, computed for a few neighbouring rows at a time. No row is divided."""
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // _SLICE_SIZE)) + 1
+    return pa.concat_arrays([function(rows[a:b]) for a, b in pairwise([0, *cuts, len(rows)])])

@@ -9,6 +9,9 @@ import numpy as np
 from tuneprep.arguments import require_non_negative
 from tuneprep.defaults import MAX_NEW_TOKENS, SEED, TEMPERATURE
 
+# Room for every new id is set aside in advance, so this bounds the sequences continued together.
+_NEW_IDS_PER_BATCH = 2**18
+
 
 class NextTokenModel(Protocol):
     """A model that continues many sequences at once.
@@ -63,8 +66,9 @@ def continue_prompts(
 ) -> Iterator[np.ndarray]:
     """Yield each prompt's new ids. They end with the end marker, at the limit or at a dead end."""
     draw = model.sampler() if isinstance(model, LastIdModel) else None
-    for first in range(0, len(prompts), model.batch_rows):
-        part = slice(first, first + model.batch_rows)
+    batch_rows = min(model.batch_rows, _NEW_IDS_PER_BATCH // (max_new_tokens + 1) + 1)
+    for first in range(0, len(prompts), batch_rows):
+        part = slice(first, first + batch_rows)
         draws = _draws(seeds[part], temperatures[part], max_new_tokens)
         if draw is None:
             yield from _continue_batch(model, prompts[part], temperatures[part], draws)
