@@ -55,3 +55,14 @@ def test_many_prompts_are_continued_a_few_at_a_time():
     starts, peak = traced(lambda: [(int(ids[0]), len(ids)) for ids in generated])
     assert starts == [(n % 251, 200) for n in range(10_000)]
     assert peak < 10 * MB
+
+
+def test_counting_keeps_no_ids(direct, texts, vocabulary):
+    usual, watched = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(watched)
+    try:
+        counts, peak = traced(lambda: direct.token_count(texts, vocabulary).to_pylist())
+    finally:
+        pa.set_memory_pool(usual)
+    assert counts == direct.encode(texts, vocabulary).value_lengths().to_pylist()
+    assert peak + watched.max_memory() < texts.nbytes / 2

@@ -31,17 +31,17 @@ def encode(text: Column | str, vocabulary: Vocabulary, parse_special: bool = Tru
 
     @F.arrow_udf(_IDS)
     def encode_text(texts: pa.Array) -> pa.Array:
-        return _encode_batch(texts, vocabulary, parse_special)
+        return _map_texts(lambda some: vocabulary.encode(some, parse_special), texts, _ARROW_IDS)
 
     return encode_text(F.make_valid_utf8(text))
 
 
 def token_count(text: Column | str, vocabulary: Vocabulary, parse_special: bool = True) -> Column:
-    """``size(encode(text))``, without carrying the ids back from Python."""
+    """``size(encode(text))``, without keeping the ids or carrying them back from Python."""
 
     @F.arrow_udf(IntegerType())
     def count_ids(texts: pa.Array) -> pa.Array:
-        return _encode_batch(texts, vocabulary, parse_special).value_lengths()
+        return _map_texts(lambda some: vocabulary.count(some, parse_special), texts, pa.int32())
 
     return count_ids(F.make_valid_utf8(text))
 
@@ -113,15 +113,16 @@ def shared_prefix_length(left: Column | str, right: Column | str) -> Column:
     return (F.array_position(F.array_append(agreement, False), False) - 1).cast("int")
 
 
-def _encode_batch(texts: pa.Array, vocabulary: Vocabulary, parse_special: bool) -> pa.ListArray:
+def _map_texts(
+    function: Callable[[list[str]], list], texts: pa.Array, result: pa.DataType
+) -> pa.Array:
     """Repeated texts, such as a health check's prompt, are encoded once per slice."""
 
-    def encode_slice(part: pa.Array) -> pa.Array:
+    def map_slice(part: pa.Array) -> pa.Array:
         distinct = part.dictionary_encode()
-        ids = vocabulary.encode(distinct.dictionary.to_pylist(), parse_special)
-        return pa.array(ids, _ARROW_IDS).take(distinct.indices)
+        return pa.array(function(distinct.dictionary.to_pylist()), result).take(distinct.indices)
 
-    return _in_slices(encode_slice, texts, pc.binary_length(texts))
+    return _in_slices(map_slice, texts, pc.binary_length(texts))
 
 
 def _in_slices(

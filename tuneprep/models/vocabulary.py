@@ -185,6 +185,11 @@ class Vocabulary:
         file = self._file()
         return [file.encode(text, parse_special) for text in texts]
 
+    def count(self, texts: Iterable[str], parse_special: bool = True) -> list[int]:
+        """The number of ids of each text. Only one text's ids exist at a time."""
+        file = self._file()
+        return [len(file.encode(text, parse_special)) for text in texts]
+
     def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text, and for each the start and end of the code points that it touches."""
         return self._file().encode_with_offsets(text)
