@@ -1,16 +1,19 @@
 """Vocabularies of several kinds, against their own libraries."""
 
 import base64
+import io
 import os
+import random
 from collections import defaultdict
 from pathlib import Path
 
+import pytest
 import tiktoken
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows
-from tuneprep.models.vocabulary import Vocabulary
+from tuneprep.models.vocabulary import Vocabulary, _PieceFile, _WordCounts
 from tuneprep.queries.inputs import installed_file
 from tuneprep.queries.tokens import compare_vocabularies
 
@@ -48,3 +51,58 @@ def test_sources_are_measured_in_each_vocabulary(spark, tables):
             for key, ns in sizes.items()
         ],
     )
+
+
+def awkward_texts() -> list[str]:
+    """Texts made up for the test, full of the places where words could be divided wrongly."""
+    parts = [*"   \u2581\n\t\xa0\x00.7ab", "the", "of the", "<s>", "日本", "😀", " " * 17]
+    rng = random.Random(0)
+    return ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(20_000)]
+
+
+def test_a_piece_model_counts_exactly_and_encodes_a_repeated_word_once(monkeypatch):
+    encoded, encode = [], SentencePieceProcessor.encode
+    monkeypatch.setattr(
+        SentencePieceProcessor, "encode", lambda m, text: encoded.append(text) or encode(m, text)
+    )
+    file = _PieceFile(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
+    assert [file.count(text, True) for text in ("to be or not to be", "not to be")] == [6, 3]
+    assert encoded == ["to", "be", "or", "not"]
+    for text in awkward_texts():
+        assert file.count(text, True) == len(file.encode(text, True))
+
+
+@pytest.mark.parametrize(
+    "rules",
+    [
+        {},
+        {"model_type": "unigram"},
+        {"split_by_whitespace": False},
+        {"treat_whitespace_as_suffix": True},
+        {"add_dummy_prefix": False},
+        {"remove_extra_whitespaces": True},
+        {"normalization_rule_name": "nmt_nfkc"},
+        {"user_defined_symbols": ["of\u2581the"]},
+    ],
+)
+def test_piece_models_are_counted_by_their_own_rules(rules):
+    verbatim = {"normalization_rule_name": "identity", "remove_extra_whitespaces": False}
+    model = io.BytesIO()
+    SentencePieceTrainer.train(
+        sentence_iterator=iter(["a b of the b a of the"] * 50),
+        model_writer=model,
+        vocab_size=30,
+        hard_vocab_limit=False,
+        minloglevel=2,
+        **{"model_type": "bpe", **verbatim, **rules},
+    )
+    file = _PieceFile(model.getvalue())
+    for text in awkward_texts():
+        assert file.count(text, True) == len(file.encode(text, True))
+
+
+def test_remembered_words_are_few_and_short():
+    counts = _WordCounts(list)
+    assert all(counts[str(n)] == len(str(n)) for n in range(200_000))
+    assert counts["x" * 1000] == 1000
+    assert len(counts) <= 2**17 and "x" * 1000 not in counts

@@ -1,7 +1,8 @@
 """The caller's vocabulary file, shared with the executors."""
 
 import base64
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 
@@ -10,6 +11,7 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
 from tuneprep.defaults import EOS_TOKEN
@@ -25,6 +27,12 @@ BYTE_LEVEL_PATTERN = (
     r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|(?>\s{1,256}(?!\S))+|\s+"
 )
 
+# The first space after a word, unless it ends the text. SentencePiece writes a space as U+2581.
+_WORD_BREAK = re.compile(r" (?<=[^ \u2581] )(?!\Z)")
+_ACROSS_WORDS = re.compile(r" |[^\u2581]\u2581")
+_REMEMBERED_WORDS = 2**17
+_LONGEST_REMEMBERED_WORD = 40
+
 
 class _RankFile:
     """Byte-level BPE from a ``.tiktoken`` file. Special tokens take the first free ids."""
@@ -47,6 +55,9 @@ class _RankFile:
         ids = self._encoding.encode_to_numpy(text, allowed_special=allowed, disallowed_special=())
         return ids.view(np.int32)
 
+    def count(self, text: str, parse_special: bool) -> int:
+        return len(self.encode(text, parse_special))
+
     def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         ids = self.encode(text, parse_special=True)
         begun, continued = self._characters[ids].T
@@ -85,6 +96,9 @@ class _TokenizerFile:
         self._tokenizer.encode_special_tokens = not parse_special
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def count(self, text: str, parse_special: bool) -> int:
+        return len(self.encode(text, parse_special))
+
     def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         self._tokenizer.encode_special_tokens = False
         encoded = self._tokenizer.encode(text, add_special_tokens=False)
@@ -94,6 +108,21 @@ class _TokenizerFile:
         return self._tokenizer.decode(ids.tolist(), skip_special_tokens=skip_special)
 
 
+class _WordCounts(dict):
+    """Each word's number of ids, found on first use. It holds a bounded number of short words."""
+
+    def __init__(self, encode: Callable[[str], Sequence[int]]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> int:
+        count = len(self._encode(word))
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            if len(self) >= _REMEMBERED_WORDS:
+                self.clear()
+            self[word] = count
+        return count
+
+
 class _PieceFile:
     """A SentencePiece model. By its own rules, no text is ever encoded as a special token."""
 
@@ -102,10 +131,17 @@ class _PieceFile:
         self.size = self._model.vocab_size()
         controls = filter(self._model.is_control, range(self.size))
         self.special_ids = {self._model.id_to_piece(i): i for i in controls}
+        self._words = _WordCounts(self._model.encode) if _keeps_words_apart(content) else None
 
     def encode(self, text: str, parse_special: bool) -> Sequence[int]:
         return self._model.encode(text)
 
+    def count(self, text: str, parse_special: bool) -> int:
+        """Merging over a whole text is slow, so where it gives the same, words are looked up."""
+        if self._words is None:
+            return len(self.encode(text, parse_special))
+        return sum(map(self._words.__getitem__, _WORD_BREAK.split(text)))
+
     def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         raise ValueError("offsets need a rank file or a tokenizer.json")
 
@@ -113,6 +149,25 @@ class _PieceFile:
         return self._model.decode(ids.tolist())
 
 
+def _keeps_words_apart(content: bytes) -> bool:
+    """Whether a SentencePiece model gives each word of a text the ids that the word has alone.
+
+    It does if it merges pairs, changes nothing in a text but to put a space before it, and has no
+    piece that reaches from a word into the space after it.
+    """
+    model = ModelProto.FromString(content)
+    trainer, normalizer = model.trainer_spec, model.normalizer_spec
+    return (
+        trainer.model_type == TrainerSpec.BPE
+        and not trainer.treat_whitespace_as_suffix
+        and normalizer.add_dummy_prefix
+        and normalizer.escape_whitespaces
+        and not (normalizer.precompiled_charsmap or normalizer.remove_extra_whitespaces)
+        and any(p.piece == "\u2581" and p.type == p.NORMAL for p in model.pieces)
+        and not any(p.type == p.UNUSED or _ACROSS_WORDS.search(p.piece) for p in model.pieces)
+    )
+
+
 _File = _RankFile | _TokenizerFile | _PieceFile
 
 
@@ -188,7 +243,7 @@ class Vocabulary:
     def count(self, texts: Iterable[str], parse_special: bool = True) -> list[int]:
         """The number of ids of each text. Only one text's ids exist at a time."""
         file = self._file()
-        return [len(file.encode(text, parse_special)) for text in texts]
+        return [file.count(text, parse_special) for text in texts]
 
     def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text, and for each the start and end of the code points that it touches."""

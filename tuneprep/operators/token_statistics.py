@@ -39,9 +39,10 @@ def compare_vocabularies(
         F.struct(F.lit(name).alias("vocabulary"), (token_count("text", v) + 1).alias("n_tokens"))
         for name, v in vocabularies.items()
     ]
+    # For a plain inline, Spark adds a filter for empty arrays, which tokenizes every text again.
     return (
         texts.select(by, F.array(*costs).alias("costs"))
-        .select(by, F.inline("costs"))
+        .select(by, F.inline_outer("costs"))
         .groupBy("vocabulary", by)
         .agg(
             F.count("*").alias("records"),
