@@ -1,6 +1,7 @@
 """Fitting next-token models: counts against brute force, adapters by their held-out loss."""
 
 import logging
+import threading
 from collections import Counter
 from itertools import pairwise
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import plain
 from tests.support.compare import assert_same_rows, tuples
@@ -231,6 +233,49 @@ def test_more_workers_than_cores_train_every_step_even_across_a_gap(spark):
     assert losses[2 * workers] < losses[0]
 
 
+def before_writing_losses(monkeypatch, action) -> None:
+    write = DataFrameWriter.parquet
+
+    def parquet(writer, path):
+        if "loss-curve" in path:
+            action()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
+
+def test_tuning_goes_on_while_losses_are_written(spark, monkeypatch):
+    started, overlapped, went_on = [], [], threading.Event()
+    mean_change = finetuning._mean_change
+
+    def watched(*arguments):
+        if started:
+            went_on.set()
+        started.append(True)
+        return mean_change(*arguments)
+
+    monkeypatch.setattr(finetuning, "_mean_change", watched)
+    before_writing_losses(monkeypatch, lambda: overlapped.append(went_on.wait(10)))
+    training_set = frame(spark, [([1, 2, 3], step, step) for step in range(3)], BATCHED)
+    _, curve = finetune(training_set, random_model(9, 2), Tuning(sync_steps=1, workers=1))
+    assert overlapped == [True] * 3
+    assert_same_rows(curve.select("step", "pairs"), [(step, 2) for step in range(3)])
+
+
+@pytest.mark.parametrize("steps", [1, 3])
+def test_tuning_fails_if_losses_cannot_be_written(spark, monkeypatch, steps):
+    errors = [OSError("no space left")]
+
+    def fail_once():
+        if errors:
+            raise errors.pop()
+
+    before_writing_losses(monkeypatch, fail_once)
+    training_set = frame(spark, [([1, 2, 3], step, step) for step in range(steps)], BATCHED)
+    with pytest.raises(OSError, match="no space left"):
+        finetune(training_set, random_model(9, 2), Tuning(sync_steps=1, workers=1))
+
+
 def test_repeated_draws_do_not_score_the_same_ids_again(monkeypatch):
     scored, logits = [], FactorModel._logits
     monkeypatch.setattr(FactorModel, "_logits", lambda *args: scored.append(1) or logits(*args))

@@ -1,7 +1,8 @@
 """Submitting independent Spark actions side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -16,3 +17,23 @@ def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for run in runs:
         run.result()
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], object]], None]]:
+    """Give a function that runs actions one after another while the caller goes on.
+
+    They keep the caller's job group. Each call waits for the action of the call before, and the end
+    of the block for the last one, so that none pile up and no error is lost.
+    """
+    pending = []
+
+    def submit(action: Callable[[], object]) -> None:
+        pending.append(pool.submit(inheritable_thread_target(spark)(action)))
+        if len(pending) > 1:
+            pending.pop(0).result()
+
+    with ThreadPoolExecutor(1) as pool:
+        yield submit
+    for run in pending:
+        run.result()

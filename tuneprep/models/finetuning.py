@@ -11,7 +11,8 @@ passes on only the sum of their changes.
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import groupby, pairwise
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tuneprep.arguments import require_non_negative, require_positive
+from tuneprep.concurrency import in_background
 from tuneprep.defaults import ADAPTER_ALPHA, ADAPTER_RANK, SEED
 from tuneprep.models.factor_model import MAX_PARAMETERS, FactorModel, require_shareable
 from tuneprep.models.optimizer import RowAdamW, Schedule
@@ -101,11 +103,11 @@ def finetune(
     trainer = _Trainer(base, tuning, schedule)
     shared, adapters = spark.sparkContext.broadcast(trainer), trainer.initial_adapters()
     log.info("Tuning %d parameters in %d steps on up to %d workers", adapters.size, steps, workers)
-    with scratch.staged(dealt, "rounds", ["round"]) as stored:
+    with scratch.staged(dealt, "rounds", ["round"]) as stored, in_background(spark) as later:
         for number in range(rounds):
             rows = stored.where(F.col("round") == number)
             tasks = min(workers, spark.sparkContext.defaultParallelism)
-            adapters = adapters + _mean_change(rows, tasks, shared, adapters, curve)
+            adapters = adapters + _mean_change(rows, tasks, shared, adapters, curve, later)
             done = min((number + 1) * workers * interval, steps)
             log.info("Finished %d of %d steps", done, steps)
     return trainer.merge(adapters), spark.read.schema(LOSS_CURVE).parquet(curve)
@@ -246,9 +248,17 @@ def _pack_run(run: pa.Table) -> pa.Table:
 
 
 def _mean_change(
-    runs: DataFrame, tasks: int, trainer: Broadcast, adapters: np.ndarray, curve: str
+    runs: DataFrame,
+    tasks: int,
+    trainer: Broadcast,
+    adapters: np.ndarray,
+    curve: str,
+    later: Callable[[Callable[[], object]], None],
 ) -> np.ndarray:
-    """Run one round: the workers' changes, weighted by their steps. Their losses join ``curve``."""
+    """Run one round: the workers' changes, weighted by their steps.
+
+    Their losses join ``curve`` through ``later``, since the next round need not wait for them.
+    """
     start, rank = runs.sparkSession.sparkContext.broadcast(adapters), adapters.shape[1]
     summed = f"block int, rows binary, sums binary, steps bigint, {_POINTS}"
     averaged = f"rows binary, change binary, {_POINTS}"
@@ -259,17 +269,22 @@ def _mean_change(
         .groupBy("block")
         .applyInArrow(lambda block: _weighted_mean(block, rank), averaged)
     )
-    try:
+    with ExitStack() as held:
+        held.callback(start.destroy)
+        held.callback(results.unpersist)
         means = results.persist().drop("points").toArrow()
-        results.select(F.inline("points")).coalesce(1).write.mode("append").parquet(curve)
-    finally:
-        results.unpersist()
-        start.destroy()
+        later(partial(_append_losses, results, curve, held.pop_all()))
     change, rows = np.zeros_like(adapters), _joined(means["rows"], np.int64)
     change[rows] = _joined(means["change"], np.float32).reshape(-1, rank)
     return change
 
 
+def _append_losses(results: DataFrame, curve: str, held: ExitStack) -> None:
+    """Add a round's points to ``curve``, and free what was ``held`` for them."""
+    with held:
+        results.select(F.inline("points")).coalesce(1).write.mode("append").parquet(curve)
+
+
 def _train_runs(
     trainer: Broadcast, start: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
